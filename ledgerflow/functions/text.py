@@ -101,13 +101,17 @@ def csv_record(cells: Column | str, sep: str = ";") -> Column:
 
 # Splits one CSV record into raw fields: a quoted field (inner quotes doubled)
 # that runs to the next separator, or any run of non-separator characters.
-_CSV_TOKEN = '(?:^|;)("(?:[^"]|"")*"(?=;|$)|[^;]*)'
-_QUOTED = '^"(?:[^"]|"")*"$'
+# Written as an unrolled loop with possessive quantifiers, so the regex
+# engine does not recurse once per character on long fields.
+# Every match consumes its leading separator (the record is prefixed with
+# one), so an empty first field cannot make the matcher skip a separator.
+_CSV_TOKEN = ';("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*+)'
+_QUOTED = '^"[^"]*+(?:""[^"]*+)*+"$'
 
 
 def split_csv_record(line: Column | str) -> Column:
     """Array of raw field texts of a ``;`` record, honouring double quotes."""
-    return F.regexp_extract_all(_col(line), F.lit(_CSV_TOKEN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(";"), _col(line)), F.lit(_CSV_TOKEN), 1)
 
 
 def unquote_field(raw: Column) -> Column:
