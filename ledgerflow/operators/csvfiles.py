@@ -52,14 +52,32 @@ def clean_ledger_lines(lines: DataFrame) -> DataFrame:
 
     Line 0 (the header) is kept as it is after stripping.
     """
-    text = ustrip(latin1("raw"))
-    ledger = lines.where(is_ledger_file()).select("file_path", "line_no", text.alias("line"))
+    decoded = lines.where(is_ledger_file()).select("file_path", "line_no", latin1("raw").alias("line"))
+    return sanitize_lines(decoded)
+
+
+def sanitize_lines(text_lines: DataFrame) -> DataFrame:
+    """Strip decoded lines, drop blank data lines, fix the amount fields."""
+    stripped = text_lines.select("file_path", "line_no", ustrip("line").alias("line"))
     header = F.col("line_no") == 0
-    return (ledger.where(header | (F.col("line") != ""))
+    return (stripped.where(header | (F.col("line") != ""))
             .select("file_path", "line_no",
                     F.when(header, F.col("line")).otherwise(normalize_amount_fields("line")).alias("line")))
 
 
+def split_file_lines(files: DataFrame, name: str, content: str) -> DataFrame:
+    """Lines of whole-file contents as ``(file_path, line_no, line)``, decoded
+    as Latin-1 (byte for byte, so splitting on LF after decoding is exact).
+    A final newline does not make an extra line."""
+    text = latin1(content)
+    body = F.when(text.endswith("\n"), F.expr(f"substring(decode({content}, 'ISO-8859-1'), 1, "
+                                               f"length(decode({content}, 'ISO-8859-1')) - 1)")) \
+        .otherwise(text)
+    return files.select(F.col(name).alias("file_path"),
+                        F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")) \
+        .withColumn("line_no", F.col("line_no").cast("long"))
+
+
 def profile_files(lines: DataFrame) -> DataFrame:
     """Per file: lines, blank lines, UTF-8 validity, byte-order mark, CRLF
     line ends, stripped header and the greatest line number."""

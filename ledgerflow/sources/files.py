@@ -15,6 +15,7 @@ from __future__ import annotations
 import io
 import os
 import uuid
+import warnings
 import zipfile
 from collections.abc import Iterator
 
@@ -185,7 +186,10 @@ def write_zip_bundles(df: DataFrame, bundle: str, member: str, content: str, ord
                     state = [b, tmp, zipfile.ZipFile(tmp, "w", allowZip64=True), 0, final]
                 info = zipfile.ZipInfo(m, date_time=ZIP_EPOCH)
                 info.compress_type = compression
-                state[2].writestr(info, bytes(c))
+                with warnings.catch_warnings():
+                    # Two members may share a name on purpose; both are kept.
+                    warnings.simplefilter("ignore", UserWarning)
+                    state[2].writestr(info, bytes(c))
                 state[3] += 1
         if state is not None:
             close(state)
