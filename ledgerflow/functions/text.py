@@ -14,7 +14,10 @@ UNICODE_SPACE = (
     "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 
-_OUTER_SPACE = f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$"
+# The same characters as a plain set, for btrim (no regex on the hot path).
+PY_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                 + "".join(chr(c) for c in range(0x2000, 0x200B))
+                 + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +26,7 @@ def _col(c: Column | str) -> Column:
 
 def ustrip(c: Column | str) -> Column:
     """Strip outer Unicode whitespace, like ``str.strip()``; inner text stays."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(PY_WHITESPACE))
 
 
 def collapse_space(c: Column | str) -> Column:

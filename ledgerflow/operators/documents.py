@@ -101,7 +101,11 @@ def tabulate(cells: DataFrame, legend: dict[str, str] = LEGEND) -> tuple[DataFra
     the legend expanded. Returns ``(accepted, rejected)``; both keep ``page``
     for ordered export.
     """
-    stitched = stitch_pages(cells)
+    return tabulate_stitched(stitch_pages(cells), legend)
+
+
+def tabulate_stitched(stitched: DataFrame, legend: dict[str, str] = LEGEND) -> tuple[DataFrame, DataFrame]:
+    """:func:`tabulate` over rows already stitched by :func:`stitch_pages`."""
     widths = stitched.where(F.col("seq") == 0).select("doc", F.size("cells").alias("width"))
     data = stitched.where(F.col("seq") > 0).join(widths, "doc")
     too_long = F.size("cells") > F.col("width")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.tables import materialize
+
 
 def connected_components(edges: DataFrame, ids: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest id) per id.
@@ -21,14 +23,13 @@ def connected_components(edges: DataFrame, ids: DataFrame, max_rounds: int = 100
     ``edges`` has ``(id, key)`` rows, ``ids`` one ``id`` column with every
     record (records without edges are their own component).
     """
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    edges = edges.select("id", "key").distinct().checkpoint()
+    labels = materialize(ids.select("id", F.col("id").alias("label")))
+    edges = materialize(edges.select("id", "key").distinct())
     for _ in range(max_rounds):
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         via_keys = edges.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("nl"))
-        nxt = (labels.join(via_keys, "id", "left")
-               .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-               .checkpoint())
+        nxt = materialize(labels.join(via_keys, "id", "left")
+                          .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
         changed = nxt.join(labels, ["id", "label"], "left_anti").limit(1).count()
         labels = nxt
         if changed == 0:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import contains_any, ends_with_any_ci, resolve_url, ustrip
+from ledgerflow.sources.tables import materialize
 
 LINK_SCHEMA = "url string, fetched_at timestamp, pos int, href string, text string"
 
@@ -134,7 +135,7 @@ def crawl_two_levels(pages: DataFrame, seeds: DataFrame, terms: list[str]) -> tu
     ``(seed, url, ord)``.
     """
     readable = readable_pages(pages)
-    roles = classify_listing_links(extract_links(readable), terms)
+    roles = materialize(classify_listing_links(extract_links(readable), terms))
     level0 = seeds.join(roles, seeds["seed"] == roles["page_url"]).drop("page_url")
     files0 = level0.where(F.col("role") == "file").select(
         "seed", F.col("full_url").alias("url"), F.lit(0).alias("depth"), F.array("pos").alias("ord"))
@@ -158,15 +159,15 @@ def crawl_to_fixpoint(pages: DataFrame, seeds: DataFrame, terms: list[str],
     the state is checkpointed so lineage stays short.
     """
     readable = readable_pages(pages)
-    roles = classify_listing_links(extract_links(readable), terms).checkpoint()
+    roles = materialize(classify_listing_links(extract_links(readable), terms))
     edges = roles.where(F.col("role") == "folder").select("page_url", "pos", "full_url")
-    state = seeds.select("seed", F.col("seed").alias("url"),
-                         F.array().cast("array<int>").alias("ord")).checkpoint()
+    state = materialize(seeds.select("seed", F.col("seed").alias("url"),
+                                     F.array().cast("array<int>").alias("ord")))
     for _ in range(max_rounds):
         steps = (state.join(edges, state["url"] == edges["page_url"])
                  .select("seed", F.col("full_url").alias("url"),
                          F.concat(F.col("ord"), F.array("pos")).alias("ord")))
-        nxt = state.unionByName(steps).groupBy("seed", "url").agg(F.min("ord").alias("ord")).checkpoint()
+        nxt = materialize(state.unionByName(steps).groupBy("seed", "url").agg(F.min("ord").alias("ord")))
         changed = nxt.join(state, ["seed", "url", "ord"], "left_anti").limit(1).count()
         state = nxt
         if changed == 0:

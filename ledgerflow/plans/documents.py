@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import documents
 from ledgerflow.session import job_dir
 from ledgerflow.sources.files import write_text_files
-from ledgerflow.sources.tables import read_table, replace_and_read
+from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tabulate_annex_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean table rows of every document; over-long rows are quarantined."""
-    accepted, rejected = documents.tabulate(_cells(spark, data_dir))
+    stitched = materialize(documents.stitch_pages(_cells(spark, data_dir)))
+    accepted, rejected = documents.tabulate_stitched(stitched)
     replace_and_read(spark, job_dir(spark, "tabulate_annex_tables", "rejected"), rejected)
     return accepted.select("doc", "seq", "cells")
 
@@ -49,7 +50,7 @@ def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_annex_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV records of each clean table; also writes one BOM-prefixed UTF-8
     CSV per document and a deflated ZIP of it."""
-    records = documents.csv_records(_cells(spark, data_dir))
+    records = materialize(documents.csv_records(_cells(spark, data_dir)))
     write_annex_csv_files(records, job_dir(spark, "export_annex_csv", _run_id()))
     return records
 

@@ -15,7 +15,7 @@ from ledgerflow.functions.text import basename
 from ledgerflow.operators import archives, csvfiles
 from ledgerflow.session import job_dir
 from ledgerflow.sources.files import write_binary_files, write_zip_bundles
-from ledgerflow.sources.tables import read_table, replace_and_read
+from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def ledger_from_archives(files: DataFrame) -> DataFrame:
 
 
 def store_prepared_ledger(spark: SparkSession, parsed: DataFrame, root: str) -> DataFrame:
-    parsed = parsed.checkpoint()
+    parsed = materialize(parsed)
     accepted = parsed.where(F.col("ok")).select(
         *csvfiles.LEDGER_FIELDS, F.col("file_path").alias("source_file"),
         F.current_timestamp().alias("loaded_at"))

@@ -14,7 +14,7 @@ from ledgerflow.functions.text import basename
 from ledgerflow.operators import csvfiles
 from ledgerflow.session import job_dir
 from ledgerflow.sources.files import write_text_files
-from ledgerflow.sources.tables import read_table, replace_and_read
+from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
 LEDGER_TABLE_COLUMNS = csvfiles.LEDGER_FIELDS + ["source_file", "loaded_at"]
 
@@ -37,7 +37,7 @@ def clean_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     The files go to a new folder under the shared folder; inputs are never
     overwritten.
     """
-    clean = csvfiles.clean_ledger_lines(read_table(spark, data_dir, "csv_lines"))
+    clean = materialize(csvfiles.clean_ledger_lines(read_table(spark, data_dir, "csv_lines")))
     export_clean_ledger_files(clean, job_dir(spark, "clean_ledger_lines", _run_id()))
     return clean
 
@@ -63,7 +63,7 @@ def load_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_ledger_load(spark: SparkSession, parsed: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Write accepted rows as the ledger table and rejects as a quarantine table."""
-    parsed = parsed.checkpoint()
+    parsed = materialize(parsed)
     accepted = parsed.where(F.col("ok")).select(
         *csvfiles.LEDGER_FIELDS, basename("file_path").alias("source_file"),
         F.current_timestamp().alias("loaded_at"))
@@ -87,7 +87,7 @@ def load_registry_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_registry_load(spark: SparkSession, parsed: DataFrame, root: str) -> DataFrame:
     """Write the registry from the files that pass the primary-key check."""
-    parsed = parsed.checkpoint()
+    parsed = materialize(parsed)
     violations = csvfiles.registry_key_violations(parsed)
     good = parsed.where(F.col("ok")).join(violations.select("file_path").distinct(),
                                           on="file_path", how="left_anti")

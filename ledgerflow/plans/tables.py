@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit
 from ledgerflow.session import job_dir
-from ledgerflow.sources.tables import VersionedTable, read_table, replace_and_read
+from ledgerflow.sources.tables import VersionedTable, materialize, read_table, replace_and_read
 
 LEDGER_LAYOUT = {"partition_by": ["data_referencia"], "sort_within": ["registro_ans", "descricao"]}
 
@@ -73,8 +73,8 @@ def merge_new_loads(spark: SparkSession, table: VersionedTable, loads: DataFrame
     # One row per pending load (load metadata, not ledger rows), numbered in
     # time order; the steps are consecutive ranges of these numbers.
     order = Window.orderBy("loaded_at")
-    numbered = pending.select("loaded_at").distinct().withColumn("_i", F.row_number().over(order) - 1) \
-        .checkpoint()
+    numbered = materialize(
+        pending.select("loaded_at").distinct().withColumn("_i", F.row_number().over(order) - 1))
     n = numbered.count()
     step = max(1, -(-n // max(1, batches)))
     for lo in range(0, n, step):

@@ -15,7 +15,7 @@ from ledgerflow.operators import links
 from ledgerflow.operators.fetch import Fetcher, fetch_urls, split_errors
 from ledgerflow.session import job_dir
 from ledgerflow.sources.files import write_zip_bundles
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import materialize, read_table
 
 # Ledger listings and the years whose quarterly files the reports load.
 LEDGER_LISTING = "/FTP/PDA/demonstracoes_contabeis/"
@@ -97,7 +97,7 @@ def fetch_and_bundle_annexes(annexes: DataFrame, out_dir: str, fetcher: Fetcher
     before use, so each URL is fetched once.
     """
     absolute = annexes.where(F.col("absolute"))
-    fetched = fetch_urls(absolute, "href", fetcher).checkpoint()
+    fetched = materialize(fetch_urls(absolute, "href", fetcher))
     relative = annexes.where(~F.col("absolute")).select(
         *annexes.columns, F.lit(None).cast("int").alias("status"),
         F.lit(None).cast("binary").alias("content"), F.lit("relative link").alias("error"))

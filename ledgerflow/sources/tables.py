@@ -24,6 +24,26 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    The rows are persisted, then checkpointed to the session's checkpoint
+    folder (shared by the cluster, so a lost executor costs no recompute
+    from the source), then unpersisted. Checkpointing alone would compute
+    the input twice: once for the action, once for the checkpoint write.
+    """
+    from pyspark import StorageLevel
+
+    from ledgerflow.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 class VersionedTable:
     """A table folder whose content is replaced atomically.
 
