@@ -178,3 +178,12 @@ def registry_key_violations(parsed: DataFrame) -> DataFrame:
     ok = parsed.where(F.col("ok"))
     counts = ok.groupBy("file_path", "registro_ans").agg(F.count(F.lit(1)).alias("n_lines"))
     return counts.where(F.col("registro_ans").isNull() | (F.col("n_lines") > 1))
+
+
+def rejects_by_reason(parsed: DataFrame) -> DataFrame:
+    """Rejected lines of a typed load per file and reason, with the first
+    and last line number, so a data team can find and fix the source rows."""
+    bad = parsed.where(~F.col("ok"))
+    return bad.groupBy("file_path", "error").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"))

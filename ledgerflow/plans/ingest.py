@@ -104,6 +104,11 @@ def registry_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return csvfiles.registry_key_violations(parsed)
 
 
+def ledger_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why ledger lines fail the typed load: rejected lines per file and reason."""
+    return csvfiles.rejects_by_reason(csvfiles.load_ledger_lines(read_table(spark, data_dir, "csv_lines")))
+
+
 def _run_id() -> str:
     import time
     import uuid

@@ -233,3 +233,15 @@ def test_registry_edge_cases(spark):
     assert not parsed[3]["ok"] and parsed[3]["error"] == "field count 19"
     viol = [tuple(r) for r in csvfiles.registry_key_violations(csvfiles.parse_registry_lines(df)).collect()]
     assert viol == [("d/r1/Relatorio_cadop.csv", 9000123, 2)]
+
+
+def test_rejects_by_reason(spark, sf01):
+    lines = spark.read.parquet(os.path.join(sf01, "csv_lines.parquet"))
+    parsed = csvfiles.load_ledger_lines(lines)
+    got = csvfiles.rejects_by_reason(parsed).collect()
+    bad = parsed.where("NOT ok").collect()
+    assert sum(r["n_lines"] for r in got) == len(bad) > 0
+    for r in got:
+        lines_of_group = [b["line_no"] for b in bad if b["file_path"] == r["file_path"] and b["error"] == r["error"]]
+        assert (r["first_line"], r["last_line"], r["n_lines"]) == (min(lines_of_group), max(lines_of_group),
+                                                                   len(lines_of_group))
