@@ -39,6 +39,11 @@ def latin1(c: Column | str) -> Column:
     return F.decode(_col(c), "ISO-8859-1")
 
 
+def transcode(c: Column | str, encoding: str = "ISO-8859-1") -> Column:
+    """Bytes in ``encoding`` as text (Spark's ``decode``; ISO-8859-1 by default)."""
+    return F.decode(_col(c), encoding)
+
+
 def drop_one_cr(c: Column | str) -> Column:
     """Remove a single trailing carriage return."""
     return F.regexp_replace(_col(c), "\\r$", "")

@@ -180,6 +180,16 @@ def registry_key_violations(parsed: DataFrame) -> DataFrame:
     return counts.where(F.col("registro_ans").isNull() | (F.col("n_lines") > 1))
 
 
+def load_csv(spark, path: str, glob: str = "[1-4][Tt]20*.csv") -> DataFrame:
+    """Typed, validated ledger rows straight from quarterly CSV files
+    (``glob`` picks the quarter files whatever the case of ``T``)."""
+    from ledgerflow.sources.readers import read_lines
+
+    lines = read_lines(spark, path, glob)
+    decoded = lines.select("file_path", "line_no", latin1("raw").alias("line"))
+    return parse_ledger_lines(sanitize_lines(decoded))
+
+
 def rejects_by_reason(parsed: DataFrame) -> DataFrame:
     """Rejected lines of a typed load per file and reason, with the first
     and last line number, so a data team can find and fix the source rows."""

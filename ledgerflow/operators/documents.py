@@ -116,6 +116,19 @@ def tabulate_stitched(stitched: DataFrame, legend: dict[str, str] = LEGEND) -> t
     return accepted, rejected
 
 
+def tabulate_documents(files: DataFrame, extractor=None, legend: dict[str, str] = LEGEND
+                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents sharing a layout to clean tables: page tables are cut from
+    each PDF, stitched, padded, trimmed and the legend expanded. Returns
+    ``(accepted, long_rows, failed_documents)``."""
+    from ledgerflow.operators.pdf import extract_pdf_tables
+
+    cells = extract_pdf_tables(files, extractor)
+    failed = cells.where(F.col("error").isNotNull()).select("doc", "error")
+    accepted, rejected = tabulate(cells.where(F.col("error").isNull()).drop("error"), legend)
+    return accepted, rejected, failed
+
+
 def extraction_summary(cells: DataFrame) -> DataFrame:
     """Per doc: pages that gave rows and rows of the stitched table."""
     pages = cells.where(non_empty("cells")).groupBy("doc").agg(

@@ -72,6 +72,14 @@ def join_registry(totals: DataFrame, registry: DataFrame, columns: tuple[str, ..
     return totals.join(reg, on=key, how=how)
 
 
+def union_periods(*frames: DataFrame) -> DataFrame:
+    """Append period tables into one ledger, keeping every row (UNION ALL)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def top_k(df: DataFrame, by: str, k: int = 10, tie_break: str = KEY) -> DataFrame:
     """The k rows with the largest ``by``: descending, nulls first, ties by key."""
     return df.orderBy(F.col(by).desc_nulls_first(), F.col(tie_break).asc()).limit(k)

@@ -145,3 +145,25 @@ def test_export_writes_bom_csv_and_zip(spark, tmp_out):
         assert parsed[0] == names_ref(head)
         body = [["" if v is None else v for v in c] for d, s, c in sorted(tab, key=lambda t: t[1]) if d == m["key"]]
         assert parsed[1:] == body
+
+
+def test_tabulate_documents_with_injected_extractor(spark):
+    import json
+
+    # Made-up "documents" for the test: JSON pages stand in for PDF pages.
+    def extractor(content):
+        doc = json.loads(content)
+        if doc.get("broken"):
+            raise ValueError("cannot read")
+        for number, table in enumerate(doc["pages"], start=1):
+            yield number, table
+
+    good = {"pages": [[["A", "OD"], [" x ", "OD "]], None, [["A", "OD"], ["y", "AMB", "extra"], ["z", None]]]}
+    files = spark.createDataFrame([("d1.pdf", json.dumps(good).encode()),
+                                   ("d2.pdf", json.dumps({"broken": True}).encode())],
+                                  "path string, content binary")
+    accepted, long_rows, failed = documents.tabulate_documents(files, extractor)
+    assert sorted((r["seq"], list(r["cells"])) for r in accepted.collect()) == [
+        (1, ["x", "Seg. Odontológica"]), (3, ["z", None])]
+    assert [r["seq"] for r in long_rows.collect()] == [2]
+    assert [(r["doc"], r["error"]) for r in failed.collect()] == [("d2.pdf", "ValueError: cannot read")]
