@@ -118,8 +118,8 @@ def store_plan(files: DataFrame) -> DataFrame:
 
 def year_of_url(url: str = "url"):
     """The url path segment just before the file name, when it is four digits."""
-    path = F.expr(f"parse_url({url}, 'PATH')")
-    seg = F.element_at(F.split(path, "/"), -2)
+    path = F.expr(f"try_parse_url({url}, 'PATH')")
+    seg = F.try_element_at(F.split(path, "/"), F.lit(-2))
     return F.when(seg.rlike("^[0-9]{4}$"), seg)
 
 

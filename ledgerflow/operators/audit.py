@@ -223,14 +223,15 @@ def current_rows(ledger: DataFrame) -> DataFrame:
     """Rows of the latest load of each account key (nulls in the key match
     each other), with exact repeats collapsed.
 
-    The window partitions on the account key; the distinct that follows
-    groups on all columns, a superset of that key, so it reuses the same
-    partitioning and adds no shuffle.
+    The latest load per key is a map-side combined aggregation (one small row
+    per key and task, however many rows a key has); the rows are matched to
+    it with a null-safe join, which adaptive execution splits when a key is
+    hot; the distinct is combined map-side as well.
     """
-    w = Window.partitionBy(*ACCOUNT_KEY)
-    latest = ledger.withColumn("_latest", F.max("loaded_at").over(w))
-    return (latest.where(F.col("loaded_at") == F.col("_latest"))
-            .select(*LEDGER_COLUMNS).dropDuplicates(LEDGER_COLUMNS))
+    latest = ledger.groupBy(*ACCOUNT_KEY).agg(F.max("loaded_at").alias("_latest"))
+    cond = [ledger[k].eqNullSafe(latest[k]) for k in ACCOUNT_KEY] + [ledger["loaded_at"] == latest["_latest"]]
+    kept = ledger.join(latest, cond, "left_semi")
+    return kept.select(*LEDGER_COLUMNS).dropDuplicates(LEDGER_COLUMNS)
 
 
 def merge_loads(current: DataFrame | None, loads: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit
 from ledgerflow.session import job_dir
-from ledgerflow.sources.tables import VersionedTable, materialize, read_table, replace_and_read
+from ledgerflow.sources.tables import VersionedTable, layout_by, materialize, read_table, replace_and_read
 
 LEDGER_LAYOUT = {"partition_by": ["data_referencia"], "sort_within": ["registro_ans", "descricao"]}
 
@@ -27,9 +27,9 @@ def replace_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_ledger(spark: SparkSession, ledger: DataFrame, root: str) -> DataFrame:
-    # Hash-partition on the date so each date's rows land in few files
-    # instead of one small file per task and date.
-    laid_out = ledger.repartition("data_referencia")
+    # A few files per date instead of one small file per task and date,
+    # without sending a whole date to one task.
+    laid_out = layout_by(ledger, "data_referencia")
     return replace_and_read(spark, root, laid_out, **LEDGER_LAYOUT)
 
 
@@ -38,7 +38,7 @@ def ledger_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by reporting date and read back."""
     ledger = read_table(spark, data_dir, "ledger")
     registry = read_table(spark, data_dir, "operadoras")
-    joined = audit.ledger_with_registry(ledger, registry).repartition("data_referencia")
+    joined = layout_by(audit.ledger_with_registry(ledger, registry), "data_referencia")
     return replace_and_read(spark, job_dir(spark, "ledger_with_registry"), joined,
                             partition_by=["data_referencia"])
 
@@ -81,7 +81,7 @@ def merge_new_loads(spark: SparkSession, table: VersionedTable, loads: DataFrame
         group = numbered.where((F.col("_i") >= lo) & (F.col("_i") < lo + step)).select("loaded_at")
         current = table.read() if table.exists() else None
         batch = pending.join(group, "loaded_at", "left_semi")
-        merged = audit.merge_loads(current, batch).repartition("data_referencia")
+        merged = layout_by(audit.merge_loads(current, batch), "data_referencia")
         table.replace(merged, partition_by=["data_referencia"], sort_within=["registro_ans"])
         record = group if recorded is None else recorded.unionByName(group)
         done.replace(record.coalesce(1))

@@ -24,6 +24,20 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def layout_by(df: DataFrame, column: str, files_per_value: int = 8) -> DataFrame:
+    """Shuffle rows for a table partitioned by ``column``: rows of one value
+    are spread over ``files_per_value`` tasks by a hash of the whole row.
+
+    The hash is deterministic (a retried task gets the same rows) and does
+    not follow any key, so a value dominated by one insurer still splits
+    evenly; identical rows land together, which costs nothing.
+    """
+    from pyspark.sql import functions as F
+
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
+    return df.repartition(F.col(column), spread)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
