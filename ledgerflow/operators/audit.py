@@ -43,11 +43,13 @@ def claims_pattern_misses(ledger: DataFrame, pattern: str = CLAIMS_PATTERN,
     """Descriptions the strict pattern misses only through accents, spacing or case.
 
     The ledger is first reduced to one row per distinct description inside
-    the JVM; only those distinct texts cross to Python for Unicode folding.
+    the JVM (combined map-side); the pattern is then tested once per
+    distinct text, and only those texts cross to Python for Unicode folding.
     """
-    per_desc = (ledger.where(F.col("descricao").isNotNull() & ~matches_claims("descricao", pattern))
+    per_desc = (ledger.where(F.col("descricao").isNotNull())
                 .groupBy("descricao")
-                .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(AMOUNT).alias("total_saldo_final")))
+                .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(AMOUNT).alias("total_saldo_final"))
+                .where(~matches_claims("descricao", pattern)))
     folded = per_desc.withColumn("_folded", fold_text_udf("descricao"))
     return folded.where(F.col("_folded").like(folded_pattern)).drop("_folded")
 
@@ -152,6 +154,17 @@ def claims_by_account_latest_quarter(ledger: DataFrame, registry: DataFrame,
         F.sum("t").cast("decimal(28,2)").alias("total"))
 
 
+def claims_by_account_history(ledger: DataFrame, pattern: str = CLAIMS_PATTERN) -> DataFrame:
+    """Claims per account code and reporting date over the whole history:
+    rows, distinct insurers and the exact closing-balance total."""
+    rows = claims_rows(ledger.select(DATE, KEY, "cd_conta_contabil", "descricao", AMOUNT), pattern)
+    per_ins = rows.where(F.col(DATE).isNotNull()).groupBy("cd_conta_contabil", DATE, KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(AMOUNT).alias("t"))
+    return per_ins.groupBy("cd_conta_contabil", DATE).agg(
+        F.sum("n").alias("n_rows"), F.count(KEY).alias("n_insurers"),
+        F.sum("t").cast("decimal(28,2)").alias("total"))
+
+
 def claims_quarter_over_quarter(ledger: DataFrame, pattern: str = CLAIMS_PATTERN) -> DataFrame:
     """Each insurer's claims total against the quarter exactly three months earlier."""
     totals = claims_by_insurer_quarter(ledger, pattern).drop("n_rows")

@@ -167,6 +167,20 @@ GROUP BY cd_conta_contabil
 """
 
 
+def claims_by_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which account codes carry the claims, date by date, over the whole ledger."""
+    return audit.claims_by_account_history(read_table(spark, data_dir, "ledger"))
+
+
+CLAIMS_BY_ACCOUNT_HISTORY_SQL = f"""
+SELECT cd_conta_contabil, data_referencia, count(*) AS n_rows, count(DISTINCT registro_ans) AS n_insurers,
+       sum(saldo_final) AS total
+FROM ledger
+WHERE descricao ILIKE {_LIKE} AND data_referencia IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def claims_quarter_over_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insurer's claims total against the previous quarter."""
     return audit.claims_quarter_over_quarter(read_table(spark, data_dir, "ledger"))

@@ -1,4 +1,4 @@
-"""Ledger reports against their reference SQL on DuckDB, on two data sets:
+"""Ledger reports against the SQL stating their results, run on DuckDB, on two data sets:
 the regular sample and a copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
