@@ -10,8 +10,11 @@ executors at once instead of walking one listing at a time.
 
 from __future__ import annotations
 
+import html
+import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html.entities import html5 as html5_entities
+from html.parser import HTMLParser, attrfind_tolerant
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,6 +31,48 @@ _ANCHOR_SCOPE_ENDS = {"td", "th", "caption", "table", "tr", "tbody", "thead", "t
                       "applet", "object", "marquee", "template", "html", "body"}
 
 
+# A character reference as the HTML tokenizer sees it.
+_TAG_NAME = re.compile(r"<[a-zA-Z][^\t\n\r\f />\x00]*")
+_CHARREF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)")
+
+
+def unescape_attribute(value: str) -> str:
+    """Decode character references in an attribute value by the HTML rules
+    for attributes: a named reference without ``;`` that is followed by
+    ``=`` or a letter or digit stays as written (so ``?a=1&reg=2`` keeps
+    ``&reg``); everything else decodes as in text."""
+
+    def repl(m):
+        ref = m.group(1)
+        if ref.startswith("#") or (ref.endswith(";") and ref in html5_entities):
+            return html.unescape(m.group(0))
+        for cut in range(len(ref.rstrip(";")), 0, -1):
+            name = ref[:cut]
+            if name in html5_entities:
+                after = ref[cut:cut + 1] or value[m.end():m.end() + 1]
+                if after == "=" or after.isalnum():
+                    return m.group(0)
+                return html5_entities[name] + ref[cut:]
+        return m.group(0)
+
+    return _CHARREF.sub(repl, value)
+
+
+def _raw_href(starttag: str) -> str | None:
+    """The raw (still escaped) value of the first ``href`` attribute of a start tag."""
+    name_end = _TAG_NAME.match(starttag)
+    for m in attrfind_tolerant.finditer(starttag, name_end.end() if name_end else len(starttag)):
+        name, rest, value = m.group(1, 2, 3)
+        if name is None or name.lower() != "href":
+            continue
+        if not rest:
+            return ""
+        if value[:1] == value[-1:] and value[:1] in ("'", '"') and len(value) >= 2:
+            value = value[1:-1]
+        return value
+    return None
+
+
 class _AnchorParser(HTMLParser):
     """Collects ``(href, text)`` for every ``<a>`` with an ``href``, in order.
 
@@ -51,6 +96,10 @@ class _AnchorParser(HTMLParser):
         if tag == "a":
             self._close()
             href = next((v if v is not None else "" for k, v in attrs if k == "href"), None)
+            if href is not None:
+                raw = _raw_href(self.get_starttag_text() or "")
+                if raw is not None:
+                    href = unescape_attribute(raw)
             self.open = [href, []]
 
     def handle_startendtag(self, tag, attrs):

@@ -54,6 +54,30 @@ def shared_dir(spark: SparkSession) -> str:
     return path.removeprefix("file:")
 
 
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable on every executor.
+
+    The Python functions run inside tasks (HTML, ZIP, PDF and HTTP work)
+    live in this package, so executors must import it. The package is
+    zipped into the shared folder once per call and added to the session's
+    Python path. Not needed where the package is installed on every node.
+    """
+    import zipfile
+
+    package_root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_dir(spark), "ledgerflow", "python",
+                          f"ledgerflow-{os.getpid()}-{id(spark)}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_root)))
+    spark.sparkContext.addPyFile(target)
+    return target
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder, for one job's tables and files."""
     path = os.path.join(shared_dir(spark), "ledgerflow", *parts)

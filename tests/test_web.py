@@ -194,3 +194,10 @@ def test_fetch_urls_keeps_going_after_failures(spark):
     df = spark.createDataFrame([("file:///nonexistent/x",), ("relative/path",), (None,)], "url string")
     rows = fetch_urls(df).collect()
     assert len(rows) == 3 and all(r["error"] for r in rows) and all(r["content"] is None for r in rows)
+
+
+def test_attribute_references_follow_html_rules():
+    # In attributes a reference without ";" before "=" or a letter stays as written.
+    got = L.parse_anchors('<a href="?a=1&reg=2&amp;b=3&copy;x&lt">t</a><a\nhref="n&amp;o">m</a>'
+                          '<a href="&notin;&notit;&reg">z</a>')
+    assert got == [("?a=1&reg=2&b=3©x<", "t"), ("n&o", "m"), ("∉&notit;®", "z")]
