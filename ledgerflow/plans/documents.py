@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import documents
 from ledgerflow.session import job_dir
-from ledgerflow.sources.files import write_text_files
+from ledgerflow.sources.files import store_manifest, write_text_files
 from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
 
@@ -55,14 +55,15 @@ def export_annex_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
-def write_annex_csv_files(records: DataFrame, out_dir: str) -> list:
+def write_annex_csv_files(records: DataFrame, out_dir: str) -> DataFrame:
     """One ``<doc>.csv`` (with ``.zip``) per document that has records."""
     from pyspark.sql import functions as F
 
     named = records.withColumn("_name", F.concat(F.regexp_replace("doc", "[^A-Za-z0-9._-]", "_"),
                                                  F.lit(".csv")))
-    return write_text_files(named, key="doc", order=["record_no"], text="record", out_dir=out_dir,
-                            name="_name", bom=True, zip_members=True).collect()
+    manifest = write_text_files(named, key="doc", order=["record_no"], text="record", out_dir=out_dir,
+                            name="_name", bom=True, zip_members=True)
+    return store_manifest(manifest, out_dir)
 
 
 def _run_id() -> str:

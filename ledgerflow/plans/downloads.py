@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import basename
 from ledgerflow.operators import archives, csvfiles
 from ledgerflow.session import job_dir
-from ledgerflow.sources.files import write_binary_files, write_zip_bundles
+from ledgerflow.sources.files import store_manifest, write_binary_files, write_zip_bundles
 from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
 
@@ -63,11 +63,12 @@ GROUP BY name
 """
 
 
-def write_stored_files(files: DataFrame, plan: DataFrame, out_dir: str) -> list:
+def write_stored_files(files: DataFrame, plan: DataFrame, out_dir: str) -> DataFrame:
     """Write the winning download of each name byte for byte."""
     winners = files.join(plan.select("path", "name"), "path", "left_semi") \
         .select("path", basename("path").alias("name"), "content")
-    return write_binary_files(winners, name="name", content="content", out_dir=out_dir).collect()
+    return store_manifest(write_binary_files(winners, name="name", content="content", out_dir=out_dir),
+                          out_dir)
 
 
 def bundle_downloads_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +79,12 @@ def bundle_downloads_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.drop("path")
 
 
-def write_year_bundles(files: DataFrame, plan: DataFrame, out_dir: str) -> list:
+def write_year_bundles(files: DataFrame, plan: DataFrame, out_dir: str) -> DataFrame:
     """Write each year's ZIP with stored members in position order."""
     members = plan.join(files.select("path", "content"), "path")
-    return write_zip_bundles(members, bundle="bundle", member="member", content="content",
-                             order=["position"], out_dir=out_dir,
-                             compression=zipfile.ZIP_STORED).collect()
+    return store_manifest(write_zip_bundles(members, bundle="bundle", member="member", content="content",
+                                            order=["position"], out_dir=out_dir,
+                                            compression=zipfile.ZIP_STORED), out_dir)
 
 
 def prepare_ledger_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import basename
 from ledgerflow.operators import csvfiles
 from ledgerflow.session import job_dir
-from ledgerflow.sources.files import write_text_files
+from ledgerflow.sources.files import store_manifest, write_text_files
 from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
 LEDGER_TABLE_COLUMNS = csvfiles.LEDGER_FIELDS + ["source_file", "loaded_at"]
@@ -42,11 +42,11 @@ def clean_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
-def export_clean_ledger_files(clean: DataFrame, out_dir: str) -> list:
+def export_clean_ledger_files(clean: DataFrame, out_dir: str) -> DataFrame:
     """Write each cleaned file, lines in ``line_no`` order, LF-terminated."""
     manifest = write_text_files(clean, key="file_path", order=["line_no"], text="line",
                                 out_dir=out_dir)
-    return manifest.collect()
+    return store_manifest(manifest, out_dir)
 
 
 def load_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:

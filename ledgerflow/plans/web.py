@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import links
 from ledgerflow.operators.fetch import Fetcher, fetch_urls, split_errors
 from ledgerflow.session import job_dir
-from ledgerflow.sources.files import write_zip_bundles
+from ledgerflow.sources.files import store_manifest, write_zip_bundles
 from ledgerflow.sources.tables import materialize, read_table
 
 # Ledger listings and the years whose quarterly files the reports load.
@@ -88,7 +88,7 @@ def harvest_annexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_and_bundle_annexes(annexes: DataFrame, out_dir: str, fetcher: Fetcher | None = None
-                             ) -> tuple[DataFrame, list]:
+                             ) -> tuple[DataFrame, DataFrame]:
     """Fetch each absolute annex link and write one stored ZIP per page with
     its files under their labels, in first-appearance order.
 
@@ -103,9 +103,9 @@ def fetch_and_bundle_annexes(annexes: DataFrame, out_dir: str, fetcher: Fetcher
         F.lit(None).cast("binary").alias("content"), F.lit("relative link").alias("error"))
     ok, failed = split_errors(fetched)
     bundle = F.concat(F.regexp_replace("url", "[^A-Za-z0-9._-]", "_"), F.lit(".zip"))
-    manifest = write_zip_bundles(ok.withColumn("bundle", bundle), bundle="bundle", member="label",
-                                 content="content", order=["first_pos"], out_dir=out_dir,
-                                 compression=zipfile.ZIP_STORED).collect()
+    manifest = store_manifest(write_zip_bundles(ok.withColumn("bundle", bundle), bundle="bundle",
+                                                member="label", content="content", order=["first_pos"],
+                                                out_dir=out_dir, compression=zipfile.ZIP_STORED), out_dir)
     return failed.unionByName(relative), manifest
 
 

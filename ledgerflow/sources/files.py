@@ -198,6 +198,14 @@ def write_zip_bundles(df: DataFrame, bundle: str, member: str, content: str, ord
     return prepared.mapInPandas(run, MANIFEST_SCHEMA)
 
 
+def store_manifest(manifest: DataFrame, out_dir: str) -> DataFrame:
+    """Run a sink by storing its manifest as a table in ``out_dir/_manifest``
+    (one action; no per-file rows pass through the driver) and return it."""
+    from ledgerflow.sources.tables import replace_and_read
+
+    return replace_and_read(manifest.sparkSession, os.path.join(out_dir, "_manifest"), manifest)
+
+
 def read_zip_member_names(path: str) -> list[str]:
     """Member names of a ZIP on the shared file system, in directory order."""
     with zipfile.ZipFile(path) as zf:

@@ -80,9 +80,9 @@ def test_store_plan_matches_sql_and_writes_bytes(spark, folder, tmp_out):
     got = plan.toPandas()
     exp = duck(d).execute(downloads.STORE_DOWNLOADS_SQL).df()
     assert diff(got, exp) is None, diff(got, exp)
-    manifest = downloads.write_stored_files(files, plan, tmp_out)
+    manifest = downloads.write_stored_files(files, plan, tmp_out).collect()
     content = dict(files_of(folder)[["path", "content"]].itertuples(index=False))
-    assert sorted(os.listdir(tmp_out)) == sorted(got["name"])
+    assert sorted(n for n in os.listdir(tmp_out) if n != "_manifest") == sorted(got["name"])
     for name, path in got[["name", "path"]].itertuples(index=False):
         assert open(os.path.join(tmp_out, name), "rb").read() == bytes(content[path])
     assert all(m["error"] is None for m in manifest)
@@ -103,8 +103,8 @@ def test_bundles_are_stored_and_reproducible(spark, tmp_out):
     for r in sorted(rows, key=lambda r: (r["bundle"], r["position"])):
         got.setdefault(r["bundle"][len("downloads_"):-4], []).append(r["member"])
     assert got == ref
-    first = downloads.write_year_bundles(files, plan, os.path.join(tmp_out, "a"))
-    second = downloads.write_year_bundles(files, plan, os.path.join(tmp_out, "b"))
+    first = downloads.write_year_bundles(files, plan, os.path.join(tmp_out, "a")).collect()
+    second = downloads.write_year_bundles(files, plan, os.path.join(tmp_out, "b")).collect()
     for m in first:
         with zipfile.ZipFile(m["path"]) as zf:
             assert [i.filename for i in zf.infolist()] == ref[os.path.basename(m["path"])[10:14]]

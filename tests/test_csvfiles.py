@@ -126,7 +126,7 @@ def test_clean_lines(spark, folder):
 
 def test_clean_lines_writes_one_file_per_input(spark, sf001, tmp_out):
     clean = csvfiles.clean_ledger_lines(spark.read.parquet(os.path.join(sf001, "csv_lines.parquet")))
-    manifest = ingest.export_clean_ledger_files(clean, tmp_out)
+    manifest = ingest.export_clean_ledger_files(clean, tmp_out).collect()
     ref = clean_ref(lines_of("sf0.001"))
     by_file = {}
     for p, n, s in sorted(ref, key=lambda r: (r[0], r[1])):

@@ -130,7 +130,7 @@ def test_export_writes_bom_csv_and_zip(spark, tmp_out):
 
     cells = spark_cells(spark, "sf0.001")
     records = documents.csv_records(cells)
-    manifest = plans.write_annex_csv_files(records, tmp_out)
+    manifest = plans.write_annex_csv_files(records, tmp_out).collect()
     tab = tab_ref(load("sf0.001"))
     st = stitch_ref(load("sf0.001"))
     assert manifest

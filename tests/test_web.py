@@ -183,7 +183,7 @@ def test_fetch_and_bundle_with_injected_fetcher(spark, tmp_out):
     rows = annexes.collect()
     assert errors.count() == sum(1 for r in rows if not r["absolute"] or "anexo-ii" in r["href"]
                                  or "Anexo_II" in r["href"])
-    for m in manifest:
+    for m in manifest.collect():
         with zipfile.ZipFile(m["path"]) as zf:
             names = zf.namelist()
             assert all(i.compress_type == zipfile.ZIP_STORED for i in zf.infolist())
