@@ -184,14 +184,18 @@ def crawl_two_levels(pages: DataFrame, seeds: DataFrame, terms: list[str]) -> tu
     ``(seed, url, ord)``.
     """
     readable = readable_pages(pages)
-    roles = materialize(classify_listing_links(extract_links(readable), terms))
-    level0 = seeds.join(roles, seeds["seed"] == roles["page_url"]).drop("page_url")
+    # Only pages the crawl reads are parsed: the seeds, then the folders
+    # followed from them; each such page once, however often it is linked.
+    seed_pages = readable.join(seeds.select(F.col("seed").alias("url")).distinct(), "url", "left_semi")
+    roles0 = materialize(classify_listing_links(extract_links(seed_pages), terms))
+    level0 = seeds.join(roles0, seeds["seed"] == roles0["page_url"]).drop("page_url")
     files0 = level0.where(F.col("role") == "file").select(
         "seed", F.col("full_url").alias("url"), F.lit(0).alias("depth"), F.array("pos").alias("ord"))
     followed = level0.where(F.col("role") == "folder").select(
         "seed", F.col("full_url").alias("url"), F.array("pos").alias("ord"))
-    level1 = followed.join(roles.where(F.col("role") == "file"),
-                           followed["url"] == roles["page_url"])
+    folder_pages = readable.join(followed.select("url").distinct(), "url", "left_semi")
+    roles1 = classify_listing_links(extract_links(folder_pages), terms).where(F.col("role") == "file")
+    level1 = followed.join(roles1, followed["url"] == roles1["page_url"])
     files1 = level1.select("seed", F.col("full_url").alias("url"), F.lit(1).alias("depth"),
                            F.concat(F.col("ord"), F.array("pos")).alias("ord"))
     return files0.unionByName(files1), followed
