@@ -149,3 +149,45 @@ def test_unpack_size_cap(spark):
     df = spark.createDataFrame([("a.zip", buf.getvalue())], "path string, content binary")
     got = sorted(archives.unpack(df, max_unpacked=1500).collect(), key=lambda r: r["member_index"])
     assert got[0]["ok"] and not got[1]["ok"] and "cap" in got[1]["error"]
+
+
+def test_prepare_ledger_matches_python(spark):
+    from test_csvfiles import bigint, amount, date, parse_fields
+
+    d = os.path.join(data_root(), "sf0.1")
+    files = spark.read.parquet(os.path.join(d, "archives.parquet"))
+    got = downloads.ledger_from_archives(files).drop("error").toPandas()
+    pdf = files_of("sf0.1")
+    fetched = dict(pdf[["path", "fetched_at"]].itertuples(index=False))
+    best = {}
+    for path, i, m, c, ok in unpack_ref(pdf):
+        if not ok:
+            continue
+        name = m.split("/")[-1].lower()
+        if name.endswith(".csv"):
+            key = (fetched[path], path, i)
+            if name not in best or key > best[name][0]:
+                best[name] = (key, m.split("/")[-1], c)
+    rows = []
+    for _, source, content in best.values():
+        text = content.decode("latin-1")
+        if text.endswith("\n"):
+            text = text[:-1]
+        for n, line in enumerate(text.split("\n")):
+            s = line.strip()
+            if n == 0 or s == "":
+                continue
+            parts = s.split(";")
+            if len(parts) >= 3:
+                parts[-2:] = [p.replace('"', "").replace(",", ".") for p in parts[-2:]]
+            f = parse_fields(";".join(parts))
+            ok = len(f) == 6
+            vals = [None] * 6
+            if ok:
+                checks = [date(f[0]), bigint(f[1]), (f[2] is None or len(f[2]) <= 50, f[2]), (True, f[3]),
+                          amount(f[4]), amount(f[5])]
+                ok = all(c[0] for c in checks)
+                vals = [c[1] for c in checks] if ok else vals
+            rows.append((source, n, *vals, ok))
+    exp = pd.DataFrame(rows, columns=list(got.columns))
+    assert len(exp) > 0 and diff(got, exp) is None, diff(got, exp)
