@@ -16,9 +16,6 @@ from ledgerflow.session import job_dir
 from ledgerflow.sources.files import store_manifest, write_text_files
 from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
-LEDGER_TABLE_COLUMNS = csvfiles.LEDGER_FIELDS + ["source_file", "loaded_at"]
-
-
 def decode_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded line's bytes as Latin-1 text, as the loader reads them."""
     return csvfiles.decode_lines(read_table(spark, data_dir, "csv_lines"))

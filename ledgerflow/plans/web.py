@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import links
 from ledgerflow.operators.fetch import Fetcher, fetch_urls, split_errors
-from ledgerflow.session import job_dir
 from ledgerflow.sources.files import store_manifest, write_zip_bundles
 from ledgerflow.sources.tables import materialize, read_table
 
@@ -119,14 +118,3 @@ def fetch_urls_of_pages(spark: SparkSession, data_dir: str, fetcher: Fetcher | N
     else:
         urls = urls.withColumn("fetch_url", F.col("url"))
     return fetch_urls(urls, "fetch_url", fetcher)
-
-
-def _run_id() -> str:
-    import time
-    import uuid
-
-    return f"run-{time.time_ns()}-{uuid.uuid4().hex[:6]}"
-
-
-def harvest_dir(spark: SparkSession) -> str:
-    return job_dir(spark, "harvest_annexes", _run_id())

@@ -12,7 +12,6 @@ same path (the shared folder of the cluster).
 
 from __future__ import annotations
 
-import io
 import os
 import uuid
 import warnings
@@ -54,6 +53,41 @@ def _tmp_name(path: str) -> str:
     return f"{path}.tmp-{uuid.uuid4().hex}"
 
 
+class _TextFile:
+    """One output text file being written under a temporary name."""
+
+    def __init__(self, key, final: str, bom: bool):
+        self.key, self.final, self.count = key, final, 0
+        os.makedirs(os.path.dirname(final), exist_ok=True)
+        self.tmp = _tmp_name(final)
+        self.handle = open(self.tmp, "w", encoding="utf-8", newline="")
+        if bom:
+            self.handle.write("\ufeff")
+
+    def write(self, text: str | None, line_end: str) -> None:
+        self.handle.write(("" if text is None else text) + line_end)
+        self.count += 1
+
+    def publish(self, zip_member: bool) -> tuple:
+        """Close, optionally pack as the single deflated member of ``<final>.zip``,
+        and move into place; returns the manifest row."""
+        self.handle.close()
+        if zip_member:
+            zpath = self.final + ".zip"
+            ztmp = _tmp_name(zpath)
+            info = zipfile.ZipInfo(os.path.basename(self.final), date_time=ZIP_EPOCH)
+            info.compress_type = zipfile.ZIP_DEFLATED
+            with zipfile.ZipFile(ztmp, "w") as zf, open(self.tmp, "rb") as src, \
+                    zf.open(info, "w", force_zip64=True) as dst:
+                while chunk := src.read(1 << 20):
+                    dst.write(chunk)
+            _publish(self.tmp, self.final)
+            _publish(ztmp, zpath)
+        else:
+            _publish(self.tmp, self.final)
+        return (self.key, self.final, self.count, os.path.getsize(self.final), None)
+
+
 def write_text_files(df: DataFrame, key: str, order: list[str], text: str, out_dir: str,
                      name: str | None = None, bom: bool = False, line_end: str = "\n",
                      zip_members: bool = False) -> DataFrame:
@@ -73,50 +107,25 @@ def write_text_files(df: DataFrame, key: str, order: list[str], text: str, out_d
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
-        current = None  # (key, name, tmp, handle, count, final)
-
-        def close(state):
-            k, n, tmp, handle, count, final = state
-            handle.close()
-            if zip_members:
-                zpath = final + ".zip"
-                ztmp = _tmp_name(zpath)
-                info = zipfile.ZipInfo(os.path.basename(final), date_time=ZIP_EPOCH)
-                info.compress_type = zipfile.ZIP_DEFLATED
-                with zipfile.ZipFile(ztmp, "w") as zf, open(tmp, "rb") as src, \
-                        zf.open(info, "w", force_zip64=True) as dst:
-                    while chunk := src.read(1 << 20):
-                        dst.write(chunk)
-                _publish(tmp, final)
-                _publish(ztmp, zpath)
-            else:
-                _publish(tmp, final)
-            out.append((k, final, count, os.path.getsize(final), None))
-
+        current = None       # the file being written
+        skipped = object()   # key of a refused name, whose rows are dropped
         for batch in batches:
             for k, n, t in zip(batch["_k"], batch["_n"], batch["_t"]):
-                if current is None or current[0] != k:
+                if k == skipped:
+                    continue
+                if current is None or current.key != k:
                     if current is not None:
-                        close(current)
+                        out.append(current.publish(zip_members))
                         current = None
                     try:
-                        final = safe_join(out_dir, n)
+                        current = _TextFile(k, safe_join(out_dir, n), bom)
                     except UnsafeName:
                         out.append((k, None, 0, 0, f"unsafe name {n!r}"))
-                        current = (k, None, None, None, 0, None)
+                        skipped = k
                         continue
-                    os.makedirs(os.path.dirname(final), exist_ok=True)
-                    tmp = _tmp_name(final)
-                    handle = open(tmp, "w", encoding="utf-8", newline="")
-                    if bom:
-                        handle.write("\ufeff")
-                    current = (k, n, tmp, handle, 0, final)
-                if current[3] is None:
-                    continue
-                current[3].write(("" if t is None else t) + line_end)
-                current = current[:4] + (current[4] + 1,) + current[5:]
-        if current is not None and current[3] is not None:
-            close(current)
+                current.write(t, line_end)
+        if current is not None:
+            out.append(current.publish(zip_members))
         yield pd.DataFrame(out, columns=["key", "path", "n_records", "n_bytes", "error"])
 
     return prepared.mapInPandas(run, MANIFEST_SCHEMA)
@@ -204,20 +213,3 @@ def store_manifest(manifest: DataFrame, out_dir: str) -> DataFrame:
     from ledgerflow.sources.tables import replace_and_read
 
     return replace_and_read(manifest.sparkSession, os.path.join(out_dir, "_manifest"), manifest)
-
-
-def read_zip_member_names(path: str) -> list[str]:
-    """Member names of a ZIP on the shared file system, in directory order."""
-    with zipfile.ZipFile(path) as zf:
-        return zf.namelist()
-
-
-def zip_bytes(members: list[tuple[str, bytes]], compression: int = zipfile.ZIP_STORED) -> bytes:
-    """A ZIP archive in memory with fixed timestamps (small archives only)."""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        for name, data in members:
-            info = zipfile.ZipInfo(name, date_time=ZIP_EPOCH)
-            info.compress_type = compression
-            zf.writestr(info, data)
-    return buf.getvalue()

@@ -65,3 +65,14 @@ def test_read_files(spark, tmp_out):
         fh.write(b"no")
     rows = read_files(spark, tmp_out, "*.zip").collect()
     assert len(rows) == 1 and bytes(rows[0]["content"]).startswith(b"PK")
+
+
+def test_text_sink_refuses_escaping_names(spark, tmp_out):
+    from ledgerflow.sources.files import write_text_files
+
+    df = spark.createDataFrame([("a", 0, "x", "ok/a.txt"), ("a", 1, "y", "ok/a.txt"),
+                                ("b", 0, "z", "../b.txt")], "k string, i int, t string, n string")
+    rows = {r["key"]: r for r in write_text_files(df, "k", ["i"], "t", tmp_out, name="n").collect()}
+    assert rows["a"]["error"] is None and open(rows["a"]["path"], "rb").read() == b"x\ny\n"
+    assert rows["b"]["path"] is None and "unsafe" in rows["b"]["error"]
+    assert not os.path.exists(os.path.join(os.path.dirname(tmp_out), "b.txt"))
