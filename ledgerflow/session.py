@@ -8,9 +8,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: adaptive execution (coalescing and skew
-# splitting), UTC timestamps and Arrow batches small enough for whole-file
-# binary cells.
+# splitting), UTC timestamps, and Arrow batches capped in bytes, so a batch
+# of whole-file cells (archives, documents, pages) stays bounded in memory.
 DEFAULT_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
