@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import documents
-from ledgerflow.session import job_dir
+from ledgerflow.session import job_dir, run_id
 from ledgerflow.sources.files import store_manifest, write_text_files
 from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
@@ -51,7 +51,7 @@ def export_annex_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV records of each clean table; also writes one BOM-prefixed UTF-8
     CSV per document and a deflated ZIP of it."""
     records = materialize(documents.csv_records(_cells(spark, data_dir)))
-    write_annex_csv_files(records, job_dir(spark, "export_annex_csv", _run_id()))
+    write_annex_csv_files(records, job_dir(spark, "export_annex_csv", run_id()))
     return records
 
 
@@ -64,10 +64,3 @@ def write_annex_csv_files(records: DataFrame, out_dir: str) -> DataFrame:
     manifest = write_text_files(named, key="doc", order=["record_no"], text="record", out_dir=out_dir,
                             name="_name", bom=True, zip_members=True)
     return store_manifest(manifest, out_dir)
-
-
-def _run_id() -> str:
-    import time
-    import uuid
-
-    return f"run-{time.time_ns()}-{uuid.uuid4().hex[:6]}"

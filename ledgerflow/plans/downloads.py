@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import basename
 from ledgerflow.operators import archives, csvfiles
-from ledgerflow.session import job_dir
+from ledgerflow.session import job_dir, run_id
 from ledgerflow.sources.files import store_manifest, write_binary_files, write_zip_bundles
 from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
@@ -51,7 +51,7 @@ def store_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each base name's latest download in one folder and report it."""
     files = _files(spark, data_dir)
     plan = archives.store_plan(files)
-    write_stored_files(files, plan, job_dir(spark, "store_downloads", _run_id()))
+    write_stored_files(files, plan, job_dir(spark, "store_downloads", run_id()))
     return plan
 
 
@@ -75,7 +75,7 @@ def bundle_downloads_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored ZIP per reporting-year folder; returns the member list."""
     files = _files(spark, data_dir)
     plan = archives.bundle_plan(files)
-    write_year_bundles(files, plan, job_dir(spark, "bundle_downloads_by_year", _run_id()))
+    write_year_bundles(files, plan, job_dir(spark, "bundle_downloads_by_year", run_id()))
     return plan.drop("path")
 
 
@@ -119,10 +119,3 @@ def store_prepared_ledger(spark: SparkSession, parsed: DataFrame, root: str) ->
                      parsed.where(~F.col("ok")).select("file_path", "line_no", "error"))
     return replace_and_read(spark, f"{root}/ledger", accepted,
                             partition_by=["data_referencia"], sort_within=["registro_ans"])
-
-
-def _run_id() -> str:
-    import time
-    import uuid
-
-    return f"run-{time.time_ns()}-{uuid.uuid4().hex[:6]}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import basename
 from ledgerflow.operators import csvfiles
-from ledgerflow.session import job_dir
+from ledgerflow.session import job_dir, run_id
 from ledgerflow.sources.files import store_manifest, write_text_files
 from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
@@ -35,7 +35,7 @@ def clean_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     overwritten.
     """
     clean = materialize(csvfiles.clean_ledger_lines(read_table(spark, data_dir, "csv_lines")))
-    export_clean_ledger_files(clean, job_dir(spark, "clean_ledger_lines", _run_id()))
+    export_clean_ledger_files(clean, job_dir(spark, "clean_ledger_lines", run_id()))
     return clean
 
 
@@ -104,10 +104,3 @@ def registry_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why ledger lines fail the typed load: rejected lines per file and reason."""
     return csvfiles.rejects_by_reason(csvfiles.load_ledger_lines(read_table(spark, data_dir, "csv_lines")))
-
-
-def _run_id() -> str:
-    import time
-    import uuid
-
-    return f"run-{time.time_ns()}-{uuid.uuid4().hex[:6]}"

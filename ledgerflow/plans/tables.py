@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit
-from ledgerflow.session import job_dir
+from ledgerflow.session import job_dir, source_key
 from ledgerflow.sources.tables import VersionedTable, layout_by, materialize, read_table, replace_and_read
 
 LEDGER_LAYOUT = {"partition_by": ["data_referencia"], "sort_within": ["registro_ans", "descricao"]}
@@ -46,11 +46,12 @@ def ledger_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_ledger_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current ledger: each account key keeps only its latest load.
 
-    Loads are merged into the stored table in ``loaded_at`` order, one
-    batch of loads per merge; see :func:`merge_new_loads`.
+    Loads are merged into a table kept per input folder, in ``loaded_at``
+    order; a rerun merges only the loads not merged yet, so a stopped run
+    resumes. See :func:`merge_new_loads`.
     """
     ledger = read_table(spark, data_dir, "ledger")
-    table = VersionedTable(spark, job_dir(spark, "current_ledger", _run_id()))
+    table = VersionedTable(spark, job_dir(spark, "current_ledger", source_key(data_dir)))
     return merge_new_loads(spark, table, ledger)
 
 
@@ -90,10 +91,3 @@ def merge_new_loads(spark: SparkSession, table: VersionedTable, loads: DataFrame
         return loads.select(*audit.LEDGER_COLUMNS).limit(0)
     schema = loads.select(*audit.LEDGER_COLUMNS).schema
     return spark.read.schema(schema).parquet(table.current_path()).select(*audit.LEDGER_COLUMNS)
-
-
-def _run_id() -> str:
-    import time
-    import uuid
-
-    return f"run-{time.time_ns()}-{uuid.uuid4().hex[:6]}"

@@ -79,6 +79,21 @@ def ship_package(spark: SparkSession) -> str:
     return target
 
 
+def source_key(path: str) -> str:
+    """A short stable name for an input folder, to key state kept across runs."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
+def run_id() -> str:
+    """A fresh, time-ordered folder name for one run of a job."""
+    import time
+    import uuid
+
+    return f"run-{time.time_ns()}-{uuid.uuid4().hex[:6]}"
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder, for one job's tables and files."""
     path = os.path.join(shared_dir(spark), "ledgerflow", *parts)

@@ -17,16 +17,13 @@ the same folders neither loses nor repeats input.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.claims import CLAIMS_PATTERN, matches_claims
 from ledgerflow.operators import archives, csvfiles
 from ledgerflow.operators.ledger import DATE, KEY, top_k
-from ledgerflow.session import job_dir
+from ledgerflow.session import job_dir, source_key
 from ledgerflow.sources.tables import VersionedTable, read_table
 
 
@@ -52,8 +49,7 @@ def _run(query) -> None:
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """Per-job, per-source folder for checkpoints and outputs, stable across
     runs so that a restart resumes where the last run stopped."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return job_dir(spark, "streams", job, digest)
+    return job_dir(spark, "streams", job, source_key(source))
 
 
 def load_ledger_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
