@@ -23,3 +23,16 @@ def test_ship_package_zips_importable_modules(spark):
     pages = spark.createDataFrame([("u", 200, '<a href="x">y</a>')], "url string, status int, html string") \
         .selectExpr("url", "current_timestamp() AS fetched_at", "html")
     assert [tuple(r)[2:] for r in extract_links(pages).collect()] == [(0, "x", "y")]
+
+
+def test_command_line_resolves_jobs():
+    import pytest
+
+    from ledgerflow.__main__ import resolve
+    from ledgerflow.plans import reports
+    from ledgerflow.streaming import jobs
+
+    assert resolve("reports.top_expenses_latest_quarter") is reports.top_expenses_latest_quarter
+    assert resolve("streaming.streaming_claims_history") is jobs.streaming_claims_history
+    with pytest.raises(SystemExit):
+        resolve("reports._tables")
