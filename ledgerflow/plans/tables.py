@@ -14,6 +14,10 @@ from ledgerflow.operators import audit
 from ledgerflow.session import job_dir, source_key
 from ledgerflow.sources.tables import VersionedTable, layout_by, materialize, read_table, replace_and_read
 
+# Version of the merged ledger's stored layout, kept across runs; bump it
+# when the layout changes so a rerun starts a new table.
+MERGED_LAYOUT_VERSION = 1
+
 LEDGER_LAYOUT = {"partition_by": ["data_referencia"], "sort_within": ["registro_ans", "descricao"]}
 
 
@@ -51,7 +55,8 @@ def upsert_ledger_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     resumes. See :func:`merge_new_loads`.
     """
     ledger = read_table(spark, data_dir, "ledger")
-    table = VersionedTable(spark, job_dir(spark, "current_ledger", source_key(data_dir)))
+    table = VersionedTable(spark, job_dir(spark, f"current_ledger-v{MERGED_LAYOUT_VERSION}",
+                                          source_key(data_dir)))
     return merge_new_loads(spark, table, ledger)
 
 

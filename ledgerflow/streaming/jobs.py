@@ -46,10 +46,16 @@ def _run(query) -> None:
         raise query.exception()
 
 
+# Version of the streams' state and output layout. Checkpointed state only
+# fits the query that wrote it, so a change to a stream's plan bumps this and
+# the stream starts over in new folders.
+STATE_VERSION = 1
+
+
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """Per-job, per-source folder for checkpoints and outputs, stable across
     runs so that a restart resumes where the last run stopped."""
-    return job_dir(spark, "streams", job, source_key(source))
+    return job_dir(spark, "streams", f"{job}-v{STATE_VERSION}", source_key(source))
 
 
 def load_ledger_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
