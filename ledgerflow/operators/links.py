@@ -208,21 +208,28 @@ def crawl_to_fixpoint(pages: DataFrame, seeds: DataFrame, terms: list[str],
     Each folder is read once per seed, at its occurrence with the smallest
     ``ord`` (element-wise, prefix first). That occurrence is a lexicographic
     shortest path, found by relaxing ``ord`` over the folder link graph
-    until no folder changes; each round is one join and one aggregation and
-    the state is checkpointed so lineage stays short.
+    until no folder changes. Each round parses only the pages reached for
+    the first time (every page at most once, unreached pages never), then
+    relaxes with one join and one aggregation; state is checkpointed so
+    lineage stays short.
     """
     readable = readable_pages(pages)
-    roles = materialize(classify_listing_links(extract_links(readable), terms))
-    edges = roles.where(F.col("role") == "folder").select("page_url", "pos", "full_url")
     state = materialize(seeds.select("seed", F.col("seed").alias("url"),
                                      F.array().cast("array<int>").alias("ord")))
+    previous = None
     for _ in range(max_rounds):
+        # Every URL of the previous state was parsed then; parse the rest.
+        reached = state.select("url").distinct()
+        new = reached if previous is None else reached.join(previous.select("url"), "url", "left_anti")
+        fresh = classify_listing_links(extract_links(readable.join(new, "url", "left_semi")), terms)
+        roles = materialize(fresh if previous is None else roles.unionByName(fresh))
+        edges = roles.where(F.col("role") == "folder").select("page_url", "pos", "full_url")
         steps = (state.join(edges, state["url"] == edges["page_url"])
                  .select("seed", F.col("full_url").alias("url"),
                          F.concat(F.col("ord"), F.array("pos")).alias("ord")))
         nxt = materialize(state.unionByName(steps).groupBy("seed", "url").agg(F.min("ord").alias("ord")))
         changed = nxt.join(state, ["seed", "url", "ord"], "left_anti").limit(1).count()
-        state = nxt
+        previous, state = state, nxt
         if changed == 0:
             break
     else:
