@@ -101,7 +101,12 @@ def prepare_ledger_from_archives(spark: SparkSession, data_dir: str) -> DataFram
 def ledger_from_archives(files: DataFrame) -> DataFrame:
     """Parsed lines of the surviving ``.csv`` members of all archives, plus
     bare ``.csv`` downloads, with ``source_file`` set to the member name."""
-    members = archives.unpack(files).where(F.col("ok"))
+    unpacked = archives.unpack(files).where(F.col("ok"))
+    # A bare CSV download counts as a member of itself, named by its path.
+    bare = files.where(F.lower("path").endswith(".csv")).select(
+        "path", F.lit(0).alias("member_index"), basename("path").alias("member"), "content",
+        F.lit(True).alias("ok"), F.lit(None).cast("string").alias("error"))
+    members = unpacked.unionByName(bare)
     csv_members = members.where(F.lower("member").endswith(".csv"))
     winners = archives.latest_members(files, members).where(F.col("name").endswith(".csv"))
     chosen = csv_members.join(winners.select("path", "member_index"), ["path", "member_index"], "left_semi")

@@ -160,7 +160,9 @@ def test_prepare_ledger_matches_python(spark):
     pdf = files_of("sf0.1")
     fetched = dict(pdf[["path", "fetched_at"]].itertuples(index=False))
     best = {}
-    for path, i, m, c, ok in unpack_ref(pdf):
+    bare = [(p, 0, p.split("/")[-1], bytes(c), True) for p, c in pdf[["path", "content"]].itertuples(index=False)
+            if p.lower().endswith(".csv")]
+    for path, i, m, c, ok in unpack_ref(pdf) + bare:
         if not ok:
             continue
         name = m.split("/")[-1].lower()
@@ -191,3 +193,23 @@ def test_prepare_ledger_matches_python(spark):
             rows.append((source, n, *vals, ok))
     exp = pd.DataFrame(rows, columns=list(got.columns))
     assert len(exp) > 0 and diff(got, exp) is None, diff(got, exp)
+
+
+def test_prepare_ledger_takes_bare_csv_and_latest_copy(spark):
+    import datetime as dt
+
+    # Made-up downloads for the test: the same quarter as a bare CSV (fetched
+    # later) and inside a ZIP (fetched earlier), plus another quarter.
+    old = "DT;REG;C;D;I;F\n2024-01-01;1;\"411\";\"x\";\"1,00\";\"2,00\"\n".encode("latin-1")
+    new = "DT;REG;C;D;I;F\r\n2024-01-01;1;\"411\";\"S\xe3o\";\"1,50\";\"2,50\"\r\n".encode("latin-1")
+    other = b"DT;REG;C;D;I;F\n2024-04-01;2;1;y;3;4"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("dados/1T2024.csv", old)
+        zf.writestr("2T2024.CSV", other)
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [("d/r1/a.zip", "u", t0, buf.getvalue()), ("d/r2/1T2024.csv", "u", t0 + dt.timedelta(days=1), new)]
+    files = spark.createDataFrame(rows, "path string, url string, fetched_at timestamp, content binary")
+    got = sorted((r["file_path"], r["registro_ans"], r["descricao"], str(r["saldo_final"]), r["ok"])
+                 for r in downloads.ledger_from_archives(files).collect())
+    assert got == [("1T2024.csv", 1, "S\xe3o", "2.50", True), ("2T2024.CSV", 2, "y", "4.00", True)]
