@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import (
-    basename, drop_one_cr, latin1, normalize_amount_fields, parse_csv_fields, ustrip,
+    basename, drop_one_cr, latin1, normalize_amount_fields, parse_csv_fields, transcode, ustrip,
 )
 
 LEDGER_FIELDS = ["data_referencia", "registro_ans", "cd_conta_contabil", "descricao",
@@ -46,13 +46,15 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", "line_no", latin1("raw").alias("line"))
 
 
-def clean_ledger_lines(lines: DataFrame) -> DataFrame:
-    """Sanitize ledger files: Latin-1 decode, strip, drop blank data lines,
-    and turn decimal commas into points in the two amount fields.
+def clean_ledger_lines(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Sanitize ledger files: decode (Latin-1 unless told otherwise), strip,
+    drop blank data lines, and turn decimal commas into points in the two
+    amount fields.
 
     Line 0 (the header) is kept as it is after stripping.
     """
-    decoded = lines.where(is_ledger_file()).select("file_path", "line_no", latin1("raw").alias("line"))
+    decoded = lines.where(is_ledger_file()).select("file_path", "line_no",
+                                                   transcode("raw", encoding).alias("line"))
     return sanitize_lines(decoded)
 
 
@@ -95,8 +97,19 @@ def profile_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _date(v: Column) -> Column:
-    return F.when(v.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(v, "yyyy-MM-dd"))
+# Dates are ISO unless other formats are named explicitly.
+ISO_DATE = ("yyyy-MM-dd",)
+
+
+def _date(v: Column, formats: tuple[str, ...] = ISO_DATE) -> Column:
+    """The date of ``v`` in the first of ``formats`` it is written in exactly
+    (formatting the date back must give ``v``, so ``2023-1-5`` is not ISO)."""
+    out = None
+    for fmt in formats:
+        parsed = F.try_to_date(v, fmt)
+        exact = F.when(F.date_format(parsed, fmt) == v, parsed)
+        out = exact if out is None else F.coalesce(out, exact)
+    return out
 
 
 def _bigint(v: Column) -> Column:
@@ -137,12 +150,12 @@ def _validated(parsed: DataFrame, specs: list[tuple[str, Column]], width: int,
         ok.alias("ok"), "error")
 
 
-def parse_ledger_lines(clean: DataFrame) -> DataFrame:
+def parse_ledger_lines(clean: DataFrame, date_formats: tuple[str, ...] = ISO_DATE) -> DataFrame:
     """Typed ledger rows from cleaned data lines, rejects flagged with a reason."""
     data = clean.where(F.col("line_no") > 0).select(
         "file_path", "line_no", parse_csv_fields("line").alias("fields"))
     specs = [
-        ("data_referencia", _date),
+        ("data_referencia", lambda v: _date(v, date_formats)),
         ("registro_ans", _bigint),
         ("cd_conta_contabil", lambda v: _short(v, 50)),
         ("descricao", lambda v: v),
@@ -152,22 +165,25 @@ def parse_ledger_lines(clean: DataFrame) -> DataFrame:
     return _validated(data, specs, len(LEDGER_FIELDS), ["file_path", "line_no"])
 
 
-def load_ledger_lines(lines: DataFrame) -> DataFrame:
+def load_ledger_lines(lines: DataFrame, encoding: str = "ISO-8859-1",
+                      date_formats: tuple[str, ...] = ISO_DATE) -> DataFrame:
     """Typed, validated load of every ledger file line (see :func:`parse_ledger_lines`)."""
-    return parse_ledger_lines(clean_ledger_lines(lines))
+    return parse_ledger_lines(clean_ledger_lines(lines, encoding), date_formats)
 
 
-def parse_registry_lines(lines: DataFrame) -> DataFrame:
-    """Typed registry rows from raw export lines: Latin-1, one trailing CR
-    dropped, no other cleaning; over-long values and bad types flagged."""
+def parse_registry_lines(lines: DataFrame, encoding: str = "ISO-8859-1",
+                         date_formats: tuple[str, ...] = ISO_DATE) -> DataFrame:
+    """Typed registry rows from raw export lines: decoded (Latin-1 unless told
+    otherwise), one trailing CR dropped, no other cleaning; over-long values
+    and bad types flagged."""
     data = lines.where(is_registry_export() & (F.col("line_no") > 0)).select(
-        "file_path", "line_no", parse_csv_fields(drop_one_cr(latin1("raw"))).alias("fields"))
+        "file_path", "line_no", parse_csv_fields(drop_one_cr(transcode("raw", encoding))).alias("fields"))
     specs = []
     for name, limit in REGISTRY_FIELDS:
         if name == "registro_ans":
             specs.append((name, _bigint))
         elif name == "data_registro_ans":
-            specs.append((name, _date))
+            specs.append((name, lambda v: _date(v, date_formats)))
         else:
             specs.append((name, lambda v, lim=limit: _short(v, lim)))
     return _validated(data, specs, len(REGISTRY_FIELDS), ["file_path", "line_no"])

@@ -85,32 +85,36 @@ def document_headers(cells: DataFrame) -> DataFrame:
     return named.select("doc", "names", F.size("names").alias("width"))
 
 
-def clean_cell(c: Column, legend: dict[str, str] = LEGEND) -> Column:
-    """Null stays null; otherwise strip outer whitespace and expand a legend mark."""
+def clean_cell(c: Column, legend: dict[str, str] = LEGEND, null_as: str | None = None) -> Column:
+    """Strip outer whitespace and expand a legend mark. A null cell stays
+    null, or becomes the text ``null_as`` when one is given (``"None"``
+    reproduces exports that wrote missing cells as that word)."""
     s = ustrip(c)
     out = s
     for mark, label in legend.items():
         out = F.when(s == mark, F.lit(label)).otherwise(out)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(out)
+    return F.when(c.isNull(), F.lit(null_as).cast("string")).otherwise(out)
 
 
-def tabulate(cells: DataFrame, legend: dict[str, str] = LEGEND) -> tuple[DataFrame, DataFrame]:
+def tabulate(cells: DataFrame, legend: dict[str, str] = LEGEND,
+             null_as: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Clean data rows of every document, and the rows longer than the header.
 
     Rows are padded with nulls to the header's width, each cell stripped and
     the legend expanded. Returns ``(accepted, rejected)``; both keep ``page``
     for ordered export.
     """
-    return tabulate_stitched(stitch_pages(cells), legend)
+    return tabulate_stitched(stitch_pages(cells), legend, null_as)
 
 
-def tabulate_stitched(stitched: DataFrame, legend: dict[str, str] = LEGEND) -> tuple[DataFrame, DataFrame]:
+def tabulate_stitched(stitched: DataFrame, legend: dict[str, str] = LEGEND,
+                      null_as: str | None = None) -> tuple[DataFrame, DataFrame]:
     """:func:`tabulate` over rows already stitched by :func:`stitch_pages`."""
     widths = stitched.where(F.col("seq") == 0).select("doc", F.size("cells").alias("width"))
     data = stitched.where(F.col("seq") > 0).join(widths, "doc")
     too_long = F.size("cells") > F.col("width")
     padded = F.transform(F.sequence(F.lit(0), F.col("width") - 1),
-                         lambda i: clean_cell(F.get(F.col("cells"), i), legend))
+                         lambda i: clean_cell(F.get(F.col("cells"), i), legend, null_as))
     accepted = data.where(~too_long).select("doc", "seq", "page", padded.alias("cells"))
     rejected = data.where(too_long).select("doc", "seq", "page", "row_no", "cells", "width")
     return accepted, rejected

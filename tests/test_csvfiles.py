@@ -245,3 +245,18 @@ def test_rejects_by_reason(spark, sf01):
         lines_of_group = [b["line_no"] for b in bad if b["file_path"] == r["file_path"] and b["error"] == r["error"]]
         assert (r["first_line"], r["last_line"], r["n_lines"]) == (min(lines_of_group), max(lines_of_group),
                                                                    len(lines_of_group))
+
+
+def test_named_date_formats_and_encoding(spark):
+    # Made-up ledger lines for the test: a day-first date and a UTF-8 file.
+    rows = [("a/demonstracoes_contabeis/1T2024.csv", 0, b"h"),
+            ("a/demonstracoes_contabeis/1T2024.csv", 1, '01/10/2023;1;"1";"Saúde";1;2'.encode("utf-8")),
+            ("a/demonstracoes_contabeis/1T2024.csv", 2, b'2023-1-05;1;"1";"x";1;2'),
+            ("a/demonstracoes_contabeis/1T2024.csv", 3, b'2023-10-01;1;"1";"x";1;2')]
+    df = spark.createDataFrame(rows, "file_path string, line_no long, raw binary")
+    iso = {r["line_no"]: r for r in csvfiles.load_ledger_lines(df).collect()}
+    assert not iso[1]["ok"] and not iso[2]["ok"] and iso[3]["ok"]
+    named = {r["line_no"]: r for r in csvfiles.load_ledger_lines(
+        df, encoding="UTF-8", date_formats=("yyyy-MM-dd", "dd/MM/yyyy")).collect()}
+    assert str(named[1]["data_referencia"]) == "2023-10-01" and named[1]["descricao"] == "Saúde"
+    assert not named[2]["ok"]

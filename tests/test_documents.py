@@ -167,3 +167,13 @@ def test_tabulate_documents_with_injected_extractor(spark):
         (1, ["x", "Seg. Odontológica"]), (3, ["z", None])]
     assert [r["seq"] for r in long_rows.collect()] == [2]
     assert [(r["doc"], r["error"]) for r in failed.collect()] == [("d2.pdf", "ValueError: cannot read")]
+
+
+def test_null_cells_can_be_written_as_text(spark):
+    # Made-up page rows for the test.
+    cells = spark.createDataFrame([("d", 1, 0, ["A", "B"]), ("d", 1, 1, [None, " AMB "]), ("d", 1, 2, ["x"])],
+                                  "doc string, page int, row_no int, cells array<string>")
+    kept, _ = documents.tabulate(cells)
+    assert sorted(list(r["cells"]) for r in kept.collect()) == [[None, "Seg. Ambulatorial"], ["x", None]]
+    shown, _ = documents.tabulate(cells, null_as="None")
+    assert sorted(list(r["cells"]) for r in shown.collect()) == [["None", "Seg. Ambulatorial"], ["x", "None"]]
