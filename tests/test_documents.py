@@ -174,6 +174,8 @@ def test_null_cells_can_be_written_as_text(spark):
     cells = spark.createDataFrame([("d", 1, 0, ["A", "B"]), ("d", 1, 1, [None, " AMB "]), ("d", 1, 2, ["x"])],
                                   "doc string, page int, row_no int, cells array<string>")
     kept, _ = documents.tabulate(cells)
-    assert sorted(list(r["cells"]) for r in kept.collect()) == [[None, "Seg. Ambulatorial"], ["x", None]]
+    assert [list(r["cells"]) for r in sorted(kept.collect(), key=lambda r: r["seq"])] == [
+        [None, "Seg. Ambulatorial"], ["x", None]]
     shown, _ = documents.tabulate(cells, null_as="None")
-    assert sorted(list(r["cells"]) for r in shown.collect()) == [["None", "Seg. Ambulatorial"], ["x", "None"]]
+    assert [list(r["cells"]) for r in sorted(shown.collect(), key=lambda r: r["seq"])] == [
+        ["None", "Seg. Ambulatorial"], ["x", "None"]]
