@@ -176,8 +176,16 @@ def parse_registry_lines(lines: DataFrame, encoding: str = "ISO-8859-1",
     """Typed registry rows from raw export lines: decoded (Latin-1 unless told
     otherwise), one trailing CR dropped, no other cleaning; over-long values
     and bad types flagged."""
-    data = lines.where(is_registry_export() & (F.col("line_no") > 0)).select(
-        "file_path", "line_no", parse_csv_fields(drop_one_cr(transcode("raw", encoding))).alias("fields"))
+    decoded = lines.where(is_registry_export()).select(
+        "file_path", "line_no", transcode("raw", encoding).alias("line"))
+    return parse_registry_text(decoded, date_formats)
+
+
+def parse_registry_text(text_lines: DataFrame, date_formats: tuple[str, ...] = ISO_DATE) -> DataFrame:
+    """Typed registry rows from decoded export lines ``(file_path, line_no,
+    line)``: line 0 is the header; one trailing CR is dropped."""
+    data = text_lines.where(F.col("line_no") > 0).select(
+        "file_path", "line_no", parse_csv_fields(drop_one_cr(F.col("line"))).alias("fields"))
     specs = []
     for name, limit in REGISTRY_FIELDS:
         if name == "registro_ans":

@@ -108,6 +108,40 @@ def fetch_and_bundle_annexes(annexes: DataFrame, out_dir: str, fetcher: Fetcher
     return failed.unionByName(relative), manifest
 
 
+def prepare_registry(spark: SparkSession, pages: DataFrame, out_dir: str,
+                     fetcher: Fetcher | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Registry preparation: find each registry listing's export link, fetch
+    it, store the bytes, and load it typed and validated.
+
+    Returns ``(registry, rejected_lines, failed)``: the rows of exports that
+    pass the primary-key check, the lines set aside, and the fetch errors
+    and key violations that kept a file out.
+    """
+    from ledgerflow.functions.text import basename
+    from ledgerflow.operators import csvfiles
+    from ledgerflow.sources.files import write_binary_files
+
+    found, _ = links.crawl_two_levels(pages, links.seeds_of(pages, REGISTRY_LISTING), REGISTRY_TERMS)
+    latest = found.groupBy("seed").agg(F.max(F.struct("ord", "url")).alias("m")) \
+        .select("seed", F.col("m.url").alias("url"))
+    fetched = materialize(fetch_urls(latest, "url", fetcher))
+    ok, failed = split_errors(fetched)
+    named = ok.select(F.concat(F.sha2("seed", 256).substr(1, 12), F.lit("/"), basename("url")).alias("file_path"),
+                      "content")
+    store_manifest(write_binary_files(named, "file_path", "content", out_dir), out_dir)
+    lines = csvfiles.split_file_lines(named, "file_path", "content")
+    parsed = materialize(csvfiles.parse_registry_text(lines))
+    violations = csvfiles.registry_key_violations(parsed)
+    registry = parsed.where(F.col("ok")).join(violations.select("file_path").distinct(), "file_path", "left_anti")
+    names = [n for n, _ in csvfiles.REGISTRY_FIELDS]
+    problems = failed.select("url", F.col("error").alias("reason")).unionByName(
+        violations.select(F.col("file_path").alias("url"),
+                          F.concat(F.lit("key violation: "), F.coalesce(F.col("registro_ans").cast("string"),
+                                                                       F.lit("null"))).alias("reason")))
+    return (registry.select("file_path", *names),
+            parsed.where(~F.col("ok")).select("file_path", "line_no", "error"), problems)
+
+
 def fetch_urls_of_pages(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None,
                         url_map=None) -> DataFrame:
     """Fetch every distinct URL of the pages table (``url_map`` may rewrite

@@ -201,3 +201,27 @@ def test_attribute_references_follow_html_rules():
     got = L.parse_anchors('<a href="?a=1&reg=2&amp;b=3&copy;x&lt">t</a><a\nhref="n&amp;o">m</a>'
                           '<a href="&notin;&notit;&reg">z</a>')
     assert got == [("?a=1&reg=2&b=3©x<", "t"), ("n&o", "m"), ("∉&notit;®", "z")]
+
+
+def test_prepare_registry_with_injected_fetcher(spark, tmp_out):
+    lines = pd.read_parquet(os.path.join(data_root(), "sf0.1", "csv_lines.parquet"))
+    export = lines[lines.file_path.str.endswith("Relatorio_cadop.csv")].sort_values("line_no")
+    body = b"\n".join(bytes(r) for r in export.raw)
+
+    def fake(url):
+        # Made-up server for the test: every registry export link serves the same export.
+        return 200, body, None
+
+    pages = spark.read.parquet(os.path.join(data_root(), "sf0.01", "web_pages.parquet"))
+    registry, rejected, problems = web.prepare_registry(spark, pages, tmp_out, fake)
+    from ledgerflow.operators import csvfiles
+
+    expected = csvfiles.parse_registry_lines(spark.createDataFrame(
+        [(p, int(n), bytes(r)) for p, n, r in export[["file_path", "line_no", "raw"]].itertuples(index=False)],
+        "file_path string, line_no long, raw binary"))
+    n_seeds = web.latest_registry_export_link(spark, os.path.join(data_root(), "sf0.01")).count()
+    n_ok = expected.where("ok").count()
+    has_violation = csvfiles.registry_key_violations(expected).count() > 0
+    assert rejected.count() == n_seeds * expected.where("NOT ok").count()
+    assert registry.count() == (0 if has_violation else n_seeds * n_ok)
+    assert problems.count() == (n_seeds * csvfiles.registry_key_violations(expected).count())
