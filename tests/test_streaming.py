@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from compare import diff
 from conftest import data_root
