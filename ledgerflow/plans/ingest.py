@@ -14,7 +14,7 @@ from ledgerflow.functions.text import basename
 from ledgerflow.operators import csvfiles
 from ledgerflow.session import job_dir, run_id
 from ledgerflow.sources.files import store_manifest, write_text_files
-from ledgerflow.sources.tables import materialize, read_table, replace_and_read
+from ledgerflow.sources.tables import layout_by, materialize, read_table, replace_and_read
 
 def decode_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded line's bytes as Latin-1 text, as the loader reads them."""
@@ -54,21 +54,21 @@ def load_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every parsed line with ``ok`` and ``error``.
     """
     parsed = csvfiles.load_ledger_lines(read_table(spark, data_dir, "csv_lines"))
-    store_ledger_load(spark, parsed, job_dir(spark, "load_ledger_files"))
-    return parsed
+    lines, _ = store_ledger_load(spark, parsed, job_dir(spark, "load_ledger_files"))
+    return lines
 
 
 def store_ledger_load(spark: SparkSession, parsed: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted rows as the ledger table and rejects as a quarantine table."""
-    parsed = materialize(parsed)
-    accepted = parsed.where(F.col("ok")).select(
+    """Store every parsed line once, partitioned by ``ok`` (the ``ok=false``
+    partition is the quarantine, with reasons), then write the accepted rows
+    as the ledger table. Returns ``(lines, ledger)``, both read back."""
+    lines = replace_and_read(spark, f"{root}/lines", parsed, partition_by=["ok"])
+    accepted = lines.where(F.col("ok")).select(
         *csvfiles.LEDGER_FIELDS, basename("file_path").alias("source_file"),
         F.current_timestamp().alias("loaded_at"))
-    rejected = parsed.where(~F.col("ok")).select("file_path", "line_no", "error")
-    table = replace_and_read(spark, f"{root}/ledger", accepted,
+    table = replace_and_read(spark, f"{root}/ledger", layout_by(accepted, "data_referencia"),
                              partition_by=["data_referencia"], sort_within=["registro_ans"])
-    quarantine = replace_and_read(spark, f"{root}/rejected", rejected)
-    return table, quarantine
+    return lines, table
 
 
 def load_registry_exports(spark: SparkSession, data_dir: str) -> DataFrame:
