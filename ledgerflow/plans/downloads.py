@@ -15,7 +15,8 @@ from ledgerflow.functions.text import basename
 from ledgerflow.operators import archives, csvfiles
 from ledgerflow.session import job_dir, run_id
 from ledgerflow.sources.files import store_manifest, write_binary_files, write_zip_bundles
-from ledgerflow.sources.tables import materialize, read_table, replace_and_read
+from ledgerflow.plans.ingest import store_ledger_load
+from ledgerflow.sources.tables import read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,9 @@ def prepare_ledger_from_archives(spark: SparkSession, data_dir: str) -> DataFram
     Returns the stored ledger table; rejected lines go to a quarantine table.
     """
     files = _files(spark, data_dir)
-    prepared = ledger_from_archives(files)
-    return store_prepared_ledger(spark, prepared, job_dir(spark, "prepare_ledger_from_archives"))
+    _, ledger = store_ledger_load(spark, ledger_from_archives(files),
+                                  job_dir(spark, "prepare_ledger_from_archives"))
+    return ledger
 
 
 def ledger_from_archives(files: DataFrame) -> DataFrame:
@@ -113,14 +115,3 @@ def ledger_from_archives(files: DataFrame) -> DataFrame:
     named = chosen.select(basename("member").alias("source_file"), "content")
     lines = csvfiles.split_file_lines(named, "source_file", "content")
     return csvfiles.parse_ledger_lines(csvfiles.sanitize_lines(lines))
-
-
-def store_prepared_ledger(spark: SparkSession, parsed: DataFrame, root: str) -> DataFrame:
-    parsed = materialize(parsed)
-    accepted = parsed.where(F.col("ok")).select(
-        *csvfiles.LEDGER_FIELDS, F.col("file_path").alias("source_file"),
-        F.current_timestamp().alias("loaded_at"))
-    replace_and_read(spark, f"{root}/rejected",
-                     parsed.where(~F.col("ok")).select("file_path", "line_no", "error"))
-    return replace_and_read(spark, f"{root}/ledger", accepted,
-                            partition_by=["data_referencia"], sort_within=["registro_ans"])

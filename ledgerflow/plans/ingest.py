@@ -83,14 +83,13 @@ def load_registry_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_registry_load(spark: SparkSession, parsed: DataFrame, root: str) -> DataFrame:
-    """Write the registry from the files that pass the primary-key check."""
-    parsed = materialize(parsed)
-    violations = csvfiles.registry_key_violations(parsed)
-    good = parsed.where(F.col("ok")).join(violations.select("file_path").distinct(),
-                                          on="file_path", how="left_anti")
-    replace_and_read(spark, f"{root}/rejected",
-                     parsed.where(~F.col("ok")).select("file_path", "line_no", "error"))
-    replace_and_read(spark, f"{root}/failed_files", violations)
+    """Store every parsed line once, partitioned by ``ok`` (the quarantine is
+    ``ok=false``), record the key violations, and write the registry from
+    the files that pass the primary-key check."""
+    lines = replace_and_read(spark, f"{root}/lines", parsed, partition_by=["ok"])
+    violations = replace_and_read(spark, f"{root}/failed_files", csvfiles.registry_key_violations(lines))
+    good = lines.where(F.col("ok")).join(violations.select("file_path").distinct(),
+                                         on="file_path", how="left_anti")
     names = [n for n, _ in csvfiles.REGISTRY_FIELDS]
     return replace_and_read(spark, f"{root}/operadoras", good.select(*names))
 
