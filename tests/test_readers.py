@@ -76,3 +76,22 @@ def test_text_sink_refuses_escaping_names(spark, tmp_out):
     assert rows["a"]["error"] is None and open(rows["a"]["path"], "rb").read() == b"x\ny\n"
     assert rows["b"]["path"] is None and "unsafe" in rows["b"]["error"]
     assert not os.path.exists(os.path.join(os.path.dirname(tmp_out), "b.txt"))
+
+
+def test_write_csv_reads_back(spark, tmp_out):
+    import csv
+    import io
+
+    from ledgerflow.sources.files import write_csv
+
+    # Made-up rows for the test: separators, quotes, newlines and nulls in values.
+    rows = [("a", 2, 'x;y'), ("a", 1, 'say "hi"'), ("b", 1, None), ("a", 3, "two\nlines")]
+    df = spark.createDataFrame(rows, "k string, n int, v string")
+    manifest = {r["key"]: r for r in write_csv(df, tmp_out, key="k", order=["n"]).collect()}
+    raw = open(manifest["a"]["path"], "rb").read()
+    assert raw.startswith(b"\xef\xbb\xbf") and raw.endswith(b"\n")
+    parsed = list(csv.reader(io.StringIO(raw.decode("utf-8-sig"), newline=""), delimiter=";"))
+    assert parsed == [["n", "v"], ["1", 'say "hi"'], ["2", "x;y"], ["3", "two\nlines"]]
+    parsed_b = list(csv.reader(io.StringIO(open(manifest["b"]["path"], encoding="utf-8-sig").read()),
+                               delimiter=";"))
+    assert parsed_b == [["n", "v"], ["1", ""]]
