@@ -80,6 +80,19 @@ def bundle_downloads_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.drop("path")
 
 
+BUNDLE_DOWNLOADS_BY_YEAR_SQL = """
+WITH y AS (
+  SELECT path, fetched_at, octet_length(content) AS size,
+         string_split(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1), '/') AS segs
+  FROM archives),
+d AS (SELECT *, CASE WHEN len(segs) >= 2 AND regexp_full_match(segs[-2], '[0-9]{4}') THEN segs[-2] END AS year
+      FROM y)
+SELECT 'downloads_' || year || '.zip' AS bundle, regexp_extract(path, '[^/]*$') AS member,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY fetched_at, path) - 1 AS INTEGER) AS position, size
+FROM d WHERE year IS NOT NULL
+"""
+
+
 def write_year_bundles(files: DataFrame, plan: DataFrame, out_dir: str) -> DataFrame:
     """Write each year's ZIP with stored members in position order."""
     members = plan.join(files.select("path", "content"), "path")

@@ -37,6 +37,9 @@ def store_ledger(spark: SparkSession, ledger: DataFrame, root: str) -> DataFrame
     return replace_and_read(spark, root, laid_out, **LEDGER_LAYOUT)
 
 
+REPLACE_LEDGER_TABLE_SQL = "SELECT * FROM ledger"
+
+
 def ledger_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row with the insurer's name, kind and state, stored
     partitioned by reporting date and read back."""
@@ -47,6 +50,11 @@ def ledger_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
                             partition_by=["data_referencia"])
 
 
+LEDGER_WITH_REGISTRY_SQL = """
+SELECT l.*, o.razao_social, o.modalidade, o.uf FROM ledger l LEFT JOIN operadoras o USING (registro_ans)
+"""
+
+
 def upsert_ledger_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current ledger: each account key keeps only its latest load.
 
@@ -60,6 +68,14 @@ def upsert_ledger_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_new_loads(spark, table, ledger)
 
 
+UPSERT_LEDGER_LOADS_SQL = """
+WITH m AS (SELECT *, max(loaded_at) OVER (PARTITION BY data_referencia, registro_ans, cd_conta_contabil) AS mx
+           FROM ledger)
+SELECT DISTINCT data_referencia, registro_ans, cd_conta_contabil, descricao, saldo_inicial, saldo_final,
+       source_file, loaded_at FROM m WHERE loaded_at = mx
+"""
+
+
 def merge_new_loads(spark: SparkSession, table: VersionedTable, loads: DataFrame,
                     batches: int = 1) -> DataFrame:
     """Merge the loads not yet in ``table``, oldest first, in up to

@@ -213,3 +213,11 @@ def test_prepare_ledger_takes_bare_csv_and_latest_copy(spark):
     got = sorted((r["file_path"], r["registro_ans"], r["descricao"], str(r["saldo_final"]), r["ok"])
                  for r in downloads.ledger_from_archives(files).collect())
     assert got == [("1T2024.csv", 1, "S\xe3o", "2.50", True), ("2T2024.CSV", 2, "y", "4.00", True)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_bundle_plan_matches_sql(spark, folder):
+    d = os.path.join(data_root(), folder)
+    got = downloads.bundle_downloads_by_year(spark, d).toPandas()
+    exp = duck(d).execute(downloads.BUNDLE_DOWNLOADS_BY_YEAR_SQL).df()
+    assert len(got) > 0 and diff(got, exp) is None, diff(got, exp)

@@ -14,16 +14,8 @@ from ledgerflow.sources.tables import VersionedTable
 
 COLS = audit.LEDGER_COLUMNS
 
-UPSERT_SQL = """
-WITH m AS (SELECT *, max(loaded_at) OVER (PARTITION BY data_referencia, registro_ans, cd_conta_contabil) AS mx
-           FROM ledger)
-SELECT DISTINCT data_referencia, registro_ans, cd_conta_contabil, descricao, saldo_inicial, saldo_final,
-       source_file, loaded_at FROM m WHERE loaded_at = mx
-"""
-
-WITH_REGISTRY_SQL = """
-SELECT l.*, o.razao_social, o.modalidade, o.uf FROM ledger l LEFT JOIN operadoras o USING (registro_ans)
-"""
+UPSERT_SQL = tables.UPSERT_LEDGER_LOADS_SQL
+WITH_REGISTRY_SQL = tables.LEDGER_WITH_REGISTRY_SQL
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
