@@ -9,12 +9,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.functions.text import PY_WHITESPACE
 from ledgerflow.operators import documents
 from ledgerflow.session import job_dir, run_id
 from ledgerflow.sources.files import store_manifest, write_text_files
 from ledgerflow.sources.tables import materialize, read_table, replace_and_read
 
 
+# SQL stating the results of the stitching jobs over a ``page_cells`` table.
+_NON_EMPTY_ROWS = """
+ne AS (
+  SELECT doc, page, row_no, cells FROM page_cells
+  WHERE coalesce(list_bool_or(list_transform(cells, lambda c: c IS NOT NULL AND c <> '')), false)),
+h AS (SELECT doc, arg_min(cells, (page, row_no)) AS head, min(page) AS head_page FROM ne GROUP BY doc),
+f AS (SELECT doc, page, min(row_no) AS first_row FROM ne GROUP BY doc, page),
+kept AS (
+  SELECT ne.* FROM ne JOIN h USING (doc) JOIN f USING (doc, page)
+  WHERE NOT (ne.page > h.head_page AND ne.row_no = f.first_row AND ne.cells IS NOT DISTINCT FROM h.head))
+"""
+
+STITCH_PAGES_SQL = f"""
+WITH {_NON_EMPTY_ROWS}
+SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY page, row_no) - 1 AS seq, page, row_no, cells
+FROM kept
+"""
+
+EXTRACTION_SUMMARY_SQL = f"""
+WITH {_NON_EMPTY_ROWS},
+p AS (SELECT doc, count(DISTINCT page) AS n_pages FROM ne GROUP BY doc),
+r AS (SELECT doc, count(*) AS n_rows FROM kept GROUP BY doc)
+SELECT doc, n_pages, n_rows FROM p JOIN r USING (doc)
+"""
+
+# The characters Python's str.strip() removes, as a DuckDB expression.
+_STRIP_CHARS = " || ".join(f"chr({ord(c)})" for c in PY_WHITESPACE)
+
+DOCUMENT_HEADERS_SQL = f"""
+WITH {_NON_EMPTY_ROWS},
+b AS (
+  SELECT doc, list_transform(head, lambda c, i: CASE WHEN c IS NULL OR c = '' THEN 'col_' || (i - 1)::VARCHAR
+                                                 ELSE trim(replace(c, chr(10), ' '), {_STRIP_CHARS}) END) AS base
+  FROM h)
+SELECT doc,
+       list_transform(base, lambda n, i: CASE WHEN list_contains(base[1:i - 1], n)
+                                              THEN n || '_' || (i - 1)::VARCHAR ELSE n END) AS names,
+       len(base)::INTEGER AS width
+FROM b
+"""
+
+
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_cells")
 

@@ -179,3 +179,14 @@ def test_null_cells_can_be_written_as_text(spark):
     shown, _ = documents.tabulate(cells, null_as="None")
     assert [list(r["cells"]) for r in sorted(shown.collect(), key=lambda r: r["seq"])] == [
         ["None", "Seg. Ambulatorial"], ["x", "None"]]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job", ["stitch_pages", "extraction_summary", "document_headers"])
+def test_page_jobs_match_sql(spark, folder, job):
+    from conftest import duck
+
+    d = os.path.join(data_root(), folder)
+    got = getattr(plans, job)(spark, d).toPandas()
+    exp = duck(d).execute(getattr(plans, job.upper() + "_SQL")).df()
+    assert len(got) > 0 and diff(got, exp) is None, diff(got, exp)
