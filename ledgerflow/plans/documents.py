@@ -44,17 +44,69 @@ SELECT doc, n_pages, n_rows FROM p JOIN r USING (doc)
 # The characters Python's str.strip() removes, as a DuckDB expression.
 _STRIP_CHARS = " || ".join(f"chr({ord(c)})" for c in PY_WHITESPACE)
 
-DOCUMENT_HEADERS_SQL = f"""
-WITH {_NON_EMPTY_ROWS},
+_HEADER_NAMES = f"""
 b AS (
   SELECT doc, list_transform(head, lambda c, i: CASE WHEN c IS NULL OR c = '' THEN 'col_' || (i - 1)::VARCHAR
                                                  ELSE trim(replace(c, chr(10), ' '), {_STRIP_CHARS}) END) AS base
-  FROM h)
-SELECT doc,
-       list_transform(base, lambda n, i: CASE WHEN list_contains(base[1:i - 1], n)
-                                              THEN n || '_' || (i - 1)::VARCHAR ELSE n END) AS names,
-       len(base)::INTEGER AS width
-FROM b
+  FROM h),
+hdr AS (
+  SELECT doc,
+         list_transform(base, lambda n, i: CASE WHEN list_contains(base[1:i - 1], n)
+                                                THEN n || '_' || (i - 1)::VARCHAR ELSE n END) AS names,
+         len(base)::INTEGER AS width
+  FROM b)
+"""
+
+DOCUMENT_HEADERS_SQL = f"""
+WITH {_NON_EMPTY_ROWS}, {_HEADER_NAMES}
+SELECT doc, names, width FROM hdr
+"""
+
+_CLEAN_ROWS = f"""
+s AS (SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY page, row_no) - 1 AS seq, cells FROM kept),
+w AS (SELECT doc, len(cells) AS width FROM s WHERE seq = 0),
+tab AS (
+  SELECT doc, seq,
+         list_transform(list_resize(cells, width), lambda c: CASE
+             WHEN c IS NULL THEN NULL
+             WHEN trim(c, {_STRIP_CHARS}) = 'OD' THEN 'Seg. Odontológica'
+             WHEN trim(c, {_STRIP_CHARS}) = 'AMB' THEN 'Seg. Ambulatorial'
+             ELSE trim(c, {_STRIP_CHARS}) END) AS cells
+  FROM s JOIN w USING (doc)
+  WHERE seq > 0 AND len(cells) <= width)
+"""
+
+TABULATE_ANNEX_TABLES_SQL = f"""
+WITH {_NON_EMPTY_ROWS}, {_CLEAN_ROWS}
+SELECT doc, seq, cells FROM tab
+"""
+
+COVERAGE_COUNTS_SQL = f"""
+WITH {_NON_EMPTY_ROWS}, {_HEADER_NAMES}, {_CLEAN_ROWS},
+named AS (SELECT doc, names, unnest(generate_series(1, len(names))) AS i FROM hdr),
+cols AS (SELECT doc, (i - 1)::INTEGER AS col, names[i] AS name FROM named),
+vals AS (SELECT doc, cells, unnest(generate_series(1, len(cells))) AS i FROM tab),
+agg AS (
+  SELECT doc, (i - 1)::INTEGER AS col, count(*) AS n_rows, count(*) FILTER (WHERE cells[i] IS NULL) AS n_null,
+         count(*) FILTER (WHERE cells[i] = 'Seg. Odontológica') AS n_odonto,
+         count(*) FILTER (WHERE cells[i] = 'Seg. Ambulatorial') AS n_ambul
+  FROM vals GROUP BY doc, i)
+SELECT doc, col, name, coalesce(n_rows, 0) AS n_rows, coalesce(n_null, 0) AS n_null,
+       coalesce(n_odonto, 0) AS n_odonto, coalesce(n_ambul, 0) AS n_ambul
+FROM cols LEFT JOIN agg USING (doc, col)
+"""
+
+_CSV_FIELD = ("CASE WHEN c IS NULL THEN '' WHEN contains(c, ';') OR contains(c, '\"') OR contains(c, chr(13)) "
+              "OR contains(c, chr(10)) THEN '\"' || replace(c, '\"', '\"\"') || '\"' ELSE c END")
+
+EXPORT_ANNEX_CSV_SQL = f"""
+WITH {_NON_EMPTY_ROWS}, {_HEADER_NAMES}, {_CLEAN_ROWS}
+SELECT doc, 0::BIGINT AS record_no, array_to_string(list_transform(names, lambda c: {_CSV_FIELD}), ';') AS record
+FROM hdr
+UNION ALL
+SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY seq) AS record_no,
+       array_to_string(list_transform(cells, lambda c: {_CSV_FIELD}), ';') AS record
+FROM tab
 """
 
 

@@ -182,7 +182,8 @@ def test_null_cells_can_be_written_as_text(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("job", ["stitch_pages", "extraction_summary", "document_headers"])
+@pytest.mark.parametrize("job", ["stitch_pages", "extraction_summary", "document_headers",
+                                 "tabulate_annex_tables", "coverage_counts", "export_annex_csv"])
 def test_page_jobs_match_sql(spark, folder, job):
     from conftest import duck
 
