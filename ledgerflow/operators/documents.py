@@ -141,9 +141,20 @@ def extraction_summary(cells: DataFrame) -> DataFrame:
     return pages.join(rows, "doc")
 
 
+def headers_from_stitched(stitched: DataFrame) -> DataFrame:
+    """:func:`document_headers` from rows already stitched (the header is seq 0)."""
+    named = stitched.where(F.col("seq") == 0).select("doc", header_names("cells").alias("names"))
+    return named.select("doc", "names", F.size("names").alias("width"))
+
+
 def coverage_counts(cells: DataFrame, legend: dict[str, str] = LEGEND) -> DataFrame:
     """Per document and column: rows, nulls and each coverage mark."""
-    accepted, _ = tabulate(cells, legend)
+    return coverage_from_stitched(stitch_pages(cells), legend)
+
+
+def coverage_from_stitched(stitched: DataFrame, legend: dict[str, str] = LEGEND) -> DataFrame:
+    """:func:`coverage_counts` over rows already stitched."""
+    accepted, _ = tabulate_stitched(stitched, legend)
     odonto, ambul = legend["OD"], legend["AMB"]
     per_col = (accepted.select("doc", F.posexplode("cells").alias("col", "v"))
                .groupBy("doc", "col").agg(
@@ -151,7 +162,7 @@ def coverage_counts(cells: DataFrame, legend: dict[str, str] = LEGEND) -> DataFr
                    F.sum(F.when(F.col("v").isNull(), 1).otherwise(0)).cast("long").alias("n_null"),
                    F.sum(F.when(F.col("v") == odonto, 1).otherwise(0)).cast("long").alias("n_odonto"),
                    F.sum(F.when(F.col("v") == ambul, 1).otherwise(0)).cast("long").alias("n_ambul")))
-    names = document_headers(cells).select("doc", F.posexplode("names").alias("col", "name"))
+    names = headers_from_stitched(stitched).select("doc", F.posexplode("names").alias("col", "name"))
     out = names.join(per_col, ["doc", "col"], "left")
     return out.select("doc", F.col("col").cast("int").alias("col"), "name",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
@@ -161,10 +172,16 @@ def coverage_counts(cells: DataFrame, legend: dict[str, str] = LEGEND) -> DataFr
 def csv_records(cells: DataFrame, legend: dict[str, str] = LEGEND, sep: str = ";") -> DataFrame:
     """Per doc, CSV records of its clean table: record 0 is the header names,
     then the accepted rows in sequence order."""
-    accepted, _ = tabulate(cells, legend)
+    return csv_records_from_stitched(stitch_pages(cells), legend, sep)
+
+
+def csv_records_from_stitched(stitched: DataFrame, legend: dict[str, str] = LEGEND,
+                              sep: str = ";") -> DataFrame:
+    """:func:`csv_records` over rows already stitched."""
+    accepted, _ = tabulate_stitched(stitched, legend)
     numbered = position_in_doc(accepted, "doc", "page", "seq", "_pos")
     body = numbered.select("doc", (F.col("_pos") + 1).alias("record_no"),
                            csv_record("cells", sep).alias("record"))
-    head = document_headers(cells).select("doc", F.lit(0).cast("long").alias("record_no"),
+    head = headers_from_stitched(stitched).select("doc", F.lit(0).cast("long").alias("record_no"),
                                           csv_record("names", sep).alias("record"))
     return head.unionByName(body)

@@ -139,13 +139,15 @@ def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage marks per document column."""
-    return documents.coverage_counts(_cells(spark, data_dir))
+    stitched = materialize(documents.stitch_pages(_cells(spark, data_dir)))
+    return documents.coverage_from_stitched(stitched)
 
 
 def export_annex_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV records of each clean table; also writes one BOM-prefixed UTF-8
     CSV per document and a deflated ZIP of it."""
-    records = materialize(documents.csv_records(_cells(spark, data_dir)))
+    stitched = materialize(documents.stitch_pages(_cells(spark, data_dir)))
+    records = materialize(documents.csv_records_from_stitched(stitched))
     write_annex_csv_files(records, job_dir(spark, "export_annex_csv", run_id()))
     return records
 
