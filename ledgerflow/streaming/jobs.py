@@ -27,6 +27,12 @@ from ledgerflow.session import job_dir, source_key
 from ledgerflow.sources.tables import VersionedTable, read_table
 
 
+# Rows of the streamed ledger load, as the file sink stores them.
+LOADED_SCHEMA = ("file_path string, line_no bigint, data_referencia date, registro_ans bigint, "
+                 "cd_conta_contabil string, descricao string, saldo_inicial decimal(18,2), "
+                 "saldo_final decimal(18,2), error string, ok boolean")
+
+
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the Parquet files of ``folder`` (only files named
@@ -69,9 +75,9 @@ def load_ledger_stream(spark: SparkSession, lines: DataFrame, out_dir: str, chec
 
 
 def read_loaded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The file sink's committed rows; ``ok`` is a partition folder, so its
-    type is restored here."""
-    return spark.read.parquet(out_dir).withColumn("ok", F.col("ok").cast("boolean"))
+    """The file sink's committed rows (none yet gives an empty table); ``ok``
+    is a partition folder, typed by the schema."""
+    return spark.read.schema(LOADED_SCHEMA).parquet(out_dir)
 
 
 def unpack_stream(spark: SparkSession, files: DataFrame, out_dir: str, checkpoint: str,
@@ -173,7 +179,8 @@ def stream_archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive members unpacked once each as downloads arrive."""
     base = state_dir(spark, "archive_unpack", data_dir)
     _run(unpack_stream(spark, table_stream(spark, data_dir, "archives"), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out").select("path", "member_index", "member", "content", "ok")
+    return spark.read.schema(archives.UNPACK_SCHEMA).parquet(f"{base}/out").select(
+        "path", "member_index", "member", "content", "ok")
 
 
 def streaming_claims_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +188,9 @@ def streaming_claims_history(spark: SparkSession, data_dir: str) -> DataFrame:
     base = state_dir(spark, "claims_history", data_dir)
     table = VersionedTable(spark, f"{base}/totals")
     _run(claims_history_stream(spark, table_stream(spark, data_dir, "ledger"), table, f"{base}/checkpoint"))
+    if not table.exists():
+        return spark.createDataFrame([], "registro_ans bigint, data_referencia date, "
+                                         "total_despesas decimal(28,2), n_rows bigint")
     return table.read().select(KEY, DATE, "total_despesas", "n_rows")
 
 

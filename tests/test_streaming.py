@@ -96,3 +96,18 @@ def test_claims_history_and_top_expenses_resume(spark, tmp_out):
     got = [tuple(r) for r in jobs.read_report(spark, report).collect()]
     exp = [tuple(r) for r in top_expenses_latest_quarter(ledger, registry).collect()]
     assert got == exp
+
+
+def test_streams_over_empty_input_give_empty_results(spark, tmp_out):
+    import pyarrow as pa
+
+    # Made-up empty tables for the test, with the real schemas.
+    for name in ("csv_lines", "archives", "ledger"):
+        schema = pq.read_schema(os.path.join(data_root(), "sf0.001", f"{name}.parquet"))
+        pq.write_table(pa.Table.from_batches([], schema=schema), os.path.join(tmp_out, f"{name}.parquet"))
+    pq.write_table(pq.read_table(os.path.join(data_root(), "sf0.001", "operadoras.parquet")),
+                   os.path.join(tmp_out, "operadoras.parquet"))
+    assert jobs.stream_ledger_file_loads(spark, tmp_out).count() == 0
+    assert jobs.stream_archive_unpack(spark, tmp_out).count() == 0
+    assert jobs.streaming_claims_history(spark, tmp_out).count() == 0
+    assert jobs.streaming_top_expenses_latest_quarter(spark, tmp_out).count() == 0
