@@ -142,6 +142,7 @@ def test_unpack_made_up_archives(spark):
 
 
 def test_unpack_size_cap(spark):
+    # A made-up archive for the test.
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr("a.csv", "x" * 1000)

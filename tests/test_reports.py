@@ -34,6 +34,7 @@ def test_flagship_plan_is_jvm_only_and_top_k(spark, sf01):
 def test_top_k_nulls_first_then_key(spark):
     from ledgerflow.operators.ledger import top_expenses_latest_quarter
 
+    # Made-up ledger and registry rows for the test.
     ledger = spark.createDataFrame(
         [("2024-10-01", 3, "EVENTOS/ SINISTROS CONHECIDOS OU AVISADOS MEDICO HOSPITALAR", None),
          ("2024-10-01", 2, "eventos/ sinistros conhecidos ou avisados x medico hospitalar", "5.00"),

@@ -20,6 +20,7 @@ def test_ship_package_zips_importable_modules(spark):
     assert "ledgerflow/__init__.py" in names and "ledgerflow/operators/links.py" in names
     from ledgerflow.operators.links import extract_links
 
+    # A made-up page for the test.
     pages = spark.createDataFrame([("u", 200, '<a href="x">y</a>')], "url string, status int, html string") \
         .selectExpr("url", "current_timestamp() AS fetched_at", "html")
     assert [tuple(r)[2:] for r in extract_links(pages).collect()] == [(0, "x", "y")]

@@ -17,6 +17,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 
 def test_anchor_parsing_rules():
+    # Made-up markup for the test.
     html = ("<A HREF='a/'>x</A><a href=b.zip>B&amp;<span>Anexo</span> I &ndash; y</a>"
             "<a name=top>no href</a><a href=\"c\" href=\"d\">&nbsp;t </a>"
             "<a href=e>open<a href=f>next</a><table><tr><td><a href=g>cell</td><td>out</td></tr></table>"
@@ -191,6 +192,7 @@ def test_fetch_and_bundle_with_injected_fetcher(spark, tmp_out):
 
 
 def test_fetch_urls_keeps_going_after_failures(spark):
+    # Made-up URLs for the test: a missing local file, a relative path and a null.
     df = spark.createDataFrame([("file:///nonexistent/x",), ("relative/path",), (None,)], "url string")
     rows = fetch_urls(df).collect()
     assert len(rows) == 3 and all(r["error"] for r in rows) and all(r["content"] is None for r in rows)
