@@ -70,6 +70,7 @@ def test_read_files(spark, tmp_out):
 def test_text_sink_refuses_escaping_names(spark, tmp_out):
     from ledgerflow.sources.files import write_text_files
 
+    # Made-up rows for the test, one with a name that escapes the folder.
     df = spark.createDataFrame([("a", 0, "x", "ok/a.txt"), ("a", 1, "y", "ok/a.txt"),
                                 ("b", 0, "z", "../b.txt")], "k string, i int, t string, n string")
     rows = {r["key"]: r for r in write_text_files(df, "k", ["i"], "t", tmp_out, name="n").collect()}
