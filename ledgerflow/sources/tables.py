@@ -24,18 +24,18 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def layout_by(df: DataFrame, column: str, files_per_value: int = 8) -> DataFrame:
-    """Shuffle rows for a table partitioned by ``column``: rows of one value
-    are spread over ``files_per_value`` tasks by a hash of the whole row.
-
-    The hash is deterministic (a retried task gets the same rows) and does
-    not follow any key, so a value dominated by one insurer still splits
-    evenly; identical rows land together, which costs nothing.
+def layout_by(df: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows for a table partitioned by ``column``, into files of a
+    reasonable size.
+
+    A rebalance by the partition column keeps each value's rows together,
+    and adaptive execution then splits a large value over several tasks and
+    merges small ones (target ``spark.sql.adaptive.advisoryPartitionSizeInBytes``),
+    so a quarter holding a large share of the ledger is neither written by
+    one task nor scattered into tiny files. The split is deterministic, so a
+    retried task writes the same rows.
     """
-    from pyspark.sql import functions as F
-
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    return df.repartition(F.col(column), spread)
+    return df.hint("rebalance", column)
 
 
 def materialize(df: DataFrame) -> DataFrame:
