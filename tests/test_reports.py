@@ -52,3 +52,18 @@ def test_top_k_nulls_first_then_key(spark):
     # Accented MEDICO and a missing space after the slash do not match.
     assert [r[0] for r in rows] == [3, 1, 2]
     assert rows[0][2] is None
+
+
+def test_empty_or_undated_ledger(spark):
+    from ledgerflow.operators.ledger import max_date, top_expenses_latest_quarter, top_expenses_latest_year
+
+    schema = "data_referencia date, registro_ans long, descricao string, saldo_final decimal(18,2)"
+    registry = spark.createDataFrame([(1, "N1")], "registro_ans long, razao_social string")
+    # Made-up ledgers for the test: one empty, one whose only row has no date.
+    empty = spark.createDataFrame([], schema)
+    undated = spark.createDataFrame(
+        [(None, 1, "EVENTOS/ SINISTROS CONHECIDOS OU AVISADOS MEDICO HOSPITALAR", None)], schema)
+    for ledger in (empty, undated):
+        assert [tuple(r) for r in max_date(ledger).collect()] == [(None, None)]
+        assert top_expenses_latest_quarter(ledger, registry).count() == 0
+        assert top_expenses_latest_year(ledger, registry).count() == 0
