@@ -67,3 +67,16 @@ def test_empty_or_undated_ledger(spark):
         assert [tuple(r) for r in max_date(ledger).collect()] == [(None, None)]
         assert top_expenses_latest_quarter(ledger, registry).count() == 0
         assert top_expenses_latest_year(ledger, registry).count() == 0
+
+
+def test_missing_reports_need_a_latest_date(spark):
+    from ledgerflow.operators.audit import missing_reports_latest_quarter
+
+    registry = spark.createDataFrame([(1, "N1"), (2, "N2")], "registro_ans long, razao_social string")
+    # Made-up ledgers for the test.
+    undated = spark.createDataFrame([(None, 1)], "data_referencia date, registro_ans long")
+    assert missing_reports_latest_quarter(undated, registry).count() == 0
+    dated = spark.createDataFrame([("2024-10-01", 1), ("2024-07-01", 2)], "d string, registro_ans long") \
+        .selectExpr("cast(d as date) AS data_referencia", "registro_ans")
+    rows = [tuple(r) for r in missing_reports_latest_quarter(dated, registry).collect()]
+    assert [(k, n, str(d)) for k, n, d in rows] == [(2, "N2", "2024-07-01")]
