@@ -55,6 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.removeprefix("file:")
 
 
+def shared_uri(spark: SparkSession) -> str:
+    """The shared folder as the session names it, with its scheme if it has one."""
+    fallback = shared_dir(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or fallback).rstrip("/")
+
+
 def ship_package(spark: SparkSession) -> str:
     """Make this package importable on every executor.
 

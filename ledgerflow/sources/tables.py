@@ -58,6 +58,21 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared store and read it back.
+
+    Later steps then start from files that every executor can read, so the
+    work above is neither repeated nor lost with an executor. ``name`` only
+    labels the folder.
+    """
+    from ledgerflow.session import run_id, shared_uri
+
+    spark = df.sparkSession
+    path = f"{shared_uri(spark)}/ledgerflow/steps/{name}-{run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A table folder whose content is replaced atomically.
 
