@@ -164,7 +164,8 @@ def read_archives(files: DataFrame, size: int = RANGE) -> DataFrame:
                     if rows:
                         yield pd.DataFrame(rows, columns=names)
 
-    return ranges.repartition("path", "start").mapInPandas(read, RECORDS)
+    # A fixed number of partitions: the rows are tiny, and adaptive execution would merge them into one task.
+    return ranges.repartition(max(1, ranges.count())).mapInPandas(read, RECORDS)
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
