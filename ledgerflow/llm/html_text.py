@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.url_rules import host_of
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, stored
 
 # A subtree is template if it is on this share of a host's different pages, and on so many at least.
 SHARE, LEAST_PAGES = 0.5, 5
@@ -213,7 +213,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": text})
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(templates(rows), "host", "left").select("page_id", "url", "html", "template") \
+    # Stored, the templates have a known size: small ones are broadcast, others joined so that a large host can be split.
+    known = stored(templates(rows), "templates")
+    return rows.join(known, "host", "left").select("page_id", "url", "html", "template") \
         .mapInPandas(extract, f"page_id {kind}, url string, text string") \
         .withColumn("n_chars", F.length("text").cast("long"))
 
