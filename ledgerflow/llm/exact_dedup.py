@@ -36,7 +36,7 @@ def hash_key(body: Column) -> Column:
 
 def _slot(depth: int) -> Column:
     """The bucket number of ``key`` in a directory of ``2 ** depth``: its leading bits."""
-    return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned("key", 64 - depth)
 
 
 def grow_directory(keys: DataFrame, capacity: int = CAPACITY) -> tuple[int, DataFrame]:
@@ -46,11 +46,11 @@ def grow_directory(keys: DataFrame, capacity: int = CAPACITY) -> tuple[int, Data
     the next bit of its keys, unless all its entries share one key. Smaller
     directories than the first one tried have an overfull bucket in any case.
     """
-    depth = max(0, int(log2(max(1, keys.count()) / capacity)) if keys.count() > capacity else 0)
-    while depth < 64:
+    depth = max(1, int(log2(max(1, keys.count()) / capacity)))
+    while True:
         slots = keys.groupBy(_slot(depth).alias("slot")).agg(
             F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
-        if not slots.where((F.col("n") > capacity) & (F.col("low") < F.col("high"))).limit(1).count():
+        if depth == 64 or not slots.where((F.col("n") > capacity) & (F.col("low") < F.col("high"))).limit(1).count():
             break
         depth += 1
     # The shallowest prefix of a slot whose entries fit names its bucket.
