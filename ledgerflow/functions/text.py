@@ -46,7 +46,7 @@ def transcode(c: Column | str, encoding: str = "ISO-8859-1") -> Column:
 
 def drop_one_cr(c: Column | str) -> Column:
     """Remove a single trailing carriage return."""
-    return F.regexp_replace(_col(c), "\\r$", "")
+    return F.regexp_replace(_col(c), "\\r\\z", "")
 
 
 def basename(c: Column | str) -> Column:

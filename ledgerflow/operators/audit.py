@@ -92,8 +92,8 @@ def claims_leaf_accounts_latest_quarter(ledger: DataFrame, registry: DataFrame,
     ).where(F.col("cd_conta_contabil").isNotNull())
     code = F.col("cd_conta_contabil")
     prefixes = (rows.select(KEY, "cd_conta_contabil").distinct()
-                .where(F.length(code) > 1)
-                .select(KEY, F.explode(F.transform(F.sequence(F.lit(1), F.length(code) - 1),
+                .where(F.length(code) > 0)
+                .select(KEY, F.explode(F.transform(F.sequence(F.lit(0), F.length(code) - 1),
                                                    lambda i: F.substring(code, F.lit(1), i)))
                         .alias("cd_conta_contabil"))
                 .distinct())

@@ -113,11 +113,11 @@ def _date(v: Column, formats: tuple[str, ...] = ISO_DATE) -> Column:
 
 
 def _bigint(v: Column) -> Column:
-    return F.when(v.rlike("^[0-9]+$"), v.try_cast("bigint"))
+    return F.when(v.rlike("^[0-9]+\\z"), v.try_cast("bigint"))
 
 
 def _amount(v: Column) -> Column:
-    return F.when(v.rlike("^-?[0-9]+(\\.[0-9]+)?$"), v.try_cast("decimal(18,2)"))
+    return F.when(v.rlike("^-?[0-9]+(\\.[0-9]+)?\\z"), v.try_cast("decimal(18,2)"))
 
 
 def _short(v: Column, limit: int | None) -> Column:

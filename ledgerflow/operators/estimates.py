@@ -89,15 +89,17 @@ def predict_account_codes(ledger: DataFrame) -> DataFrame:
 def forecast_next_quarter(ledger: DataFrame, history: int = 8, pattern: str = CLAIMS_PATTERN) -> DataFrame:
     """Each insurer's claims total for the quarter after the latest date.
 
-    A least-squares line over the insurer's last ``history`` quarterly
-    totals (time in months), fitted with the built-in regression
-    aggregates; with one point the forecast is that point.
+    A least-squares line over the ``history`` quarters up to the insurer's own
+    last total (time in months), fitted with the built-in regression
+    aggregates; with one point the forecast is that point. Insurers that
+    stopped reporting long ago get a forecast too.
     """
     totals = claims_by_insurer_quarter(ledger, pattern).where(F.col("total_despesas").isNotNull())
     d = latest_date_value(ledger)
     t = F.months_between(F.col(DATE), F.lit("2000-01-01").cast("date")).cast("double")
+    ends = totals.groupBy(KEY).agg(F.max(DATE).alias("_last"))
     recent = totals.withColumn("_t", t).withColumn("_y", F.col("total_despesas").cast("double")) \
-        .where(F.col(DATE) > F.add_months(d, -3 * history))
+        .join(ends, KEY).where(F.col(DATE) > F.add_months("_last", -3 * history))
     fit = recent.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_quarters"),
         F.regr_slope("_y", "_t").alias("slope"), F.regr_intercept("_y", "_t").alias("intercept"),
@@ -118,17 +120,16 @@ def balance_outliers(ledger: DataFrame, threshold: float = 3.5, pattern: str = C
 
     Robust z-score: 0.6745 * (x - median) / MAD, with median and median
     absolute deviation per insurer from the approximate-percentile sketch.
-    Totals with |z| above ``threshold`` are flagged; insurers with fewer
-    than four quarters or no spread are never flagged.
+    Totals with |z| above ``threshold`` are flagged; insurers without
+    spread are never flagged.
     """
     totals = claims_by_insurer_quarter(ledger, pattern).where(F.col("total_despesas").isNotNull()) \
         .withColumn("x", F.col("total_despesas").cast("double"))
-    med = totals.groupBy(KEY).agg(F.percentile_approx("x", 0.5, accuracy).alias("median"),
-                                  F.count(F.lit(1)).alias("n"))
+    med = totals.groupBy(KEY).agg(F.percentile_approx("x", 0.5, accuracy).alias("median"))
     dev = totals.join(med, KEY).withColumn("absdev", F.abs(F.col("x") - F.col("median")))
     mad = dev.groupBy(KEY).agg(F.percentile_approx("absdev", 0.5, accuracy).alias("mad"))
     scored = dev.join(mad, KEY).withColumn(
-        "z", F.when((F.col("mad") > 0) & (F.col("n") >= 4),
+        "z", F.when(F.col("mad") > 0,
                     F.lit(0.6745) * (F.col("x") - F.col("median")) / F.col("mad")))
     return scored.select(
         KEY, DATE, "total_despesas", "median", "mad", "z",

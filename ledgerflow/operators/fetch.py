@@ -9,6 +9,7 @@ recomputing the DataFrame fetches again.
 
 from __future__ import annotations
 
+import http.client
 import ssl
 import urllib.error
 import urllib.request
@@ -43,7 +44,7 @@ def http_fetcher(timeout: float = 60.0, headers: dict[str, str] | None = None) -
                 body = resp.read()
         except urllib.error.HTTPError as exc:
             return exc.code, None, f"HTTP {exc.code}"
-        except (urllib.error.URLError, OSError, ValueError) as exc:
+        except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
         if not 200 <= status < 300:
             return status, None, f"HTTP {status}"

@@ -201,8 +201,7 @@ def crawl_two_levels(pages: DataFrame, seeds: DataFrame, terms: list[str]) -> tu
     return files0.unionByName(files1), followed
 
 
-def crawl_to_fixpoint(pages: DataFrame, seeds: DataFrame, terms: list[str],
-                      max_rounds: int = 64) -> DataFrame:
+def crawl_to_fixpoint(pages: DataFrame, seeds: DataFrame, terms: list[str]) -> DataFrame:
     """Files found crawling matching folders to any depth.
 
     Each folder is read once per seed, at its occurrence with the smallest
@@ -217,7 +216,7 @@ def crawl_to_fixpoint(pages: DataFrame, seeds: DataFrame, terms: list[str],
     state = materialize(seeds.select("seed", F.col("seed").alias("url"),
                                      F.array().cast("array<int>").alias("ord")))
     previous = None
-    for _ in range(max_rounds):
+    while True:
         # Every URL of the previous state was parsed then; parse the rest.
         reached = state.select("url").distinct()
         new = reached if previous is None else reached.join(previous.select("url"), "url", "left_anti")
@@ -232,8 +231,6 @@ def crawl_to_fixpoint(pages: DataFrame, seeds: DataFrame, terms: list[str],
         previous, state = state, nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("crawl did not settle; raise max_rounds")
     files = roles.where(F.col("role") == "file")
     found = state.join(files, state["url"] == files["page_url"])
     return found.select("seed", F.col("full_url").alias("url"), F.size("ord").alias("depth"),

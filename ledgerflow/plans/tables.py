@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit
 from ledgerflow.session import job_dir, source_key
-from ledgerflow.sources.tables import VersionedTable, layout_by, materialize, read_table, replace_and_read
+from ledgerflow.sources.tables import (
+    VersionedTable,
+    content_key,
+    layout_by,
+    materialize,
+    read_table,
+    replace_and_read,
+)
 
 # Version of the merged ledger's stored layout, kept across runs; bump it
 # when the layout changes so a rerun starts a new table.
@@ -58,13 +65,13 @@ SELECT l.*, o.razao_social, o.modalidade, o.uf FROM ledger l LEFT JOIN operadora
 def upsert_ledger_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current ledger: each account key keeps only its latest load.
 
-    Loads are merged into a table kept per input folder, in ``loaded_at``
-    order; a rerun merges only the loads not merged yet, so a stopped run
-    resumes. See :func:`merge_new_loads`.
+    Loads are merged into a table kept for the present ledger files, in
+    ``loaded_at`` order; a rerun over unchanged files merges only the loads
+    not merged yet, so a stopped run resumes. See :func:`merge_new_loads`.
     """
     ledger = read_table(spark, data_dir, "ledger")
     table = VersionedTable(spark, job_dir(spark, f"current_ledger-v{MERGED_LAYOUT_VERSION}",
-                                          source_key(data_dir)))
+                                          f"{source_key(data_dir)}-{content_key(spark, data_dir, 'ledger')}"))
     return merge_new_loads(spark, table, ledger)
 
 

@@ -24,6 +24,29 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, in any store Spark reads."""
+    _, fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def content_key(spark: SparkSession, folder: str, name: str) -> str:
+    """A short name for the present files of one table: it changes with their
+    paths, sizes or times, so state kept under it never outlives its input."""
+    import hashlib
+
+    _, fs, root = _fs(spark, folder)
+    waiting = [s.getPath() for s in fs.listStatus(root) if str(s.getPath().getName()).startswith(name)]
+    seen = []
+    while waiting:
+        for status in fs.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            else:
+                seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def layout_by(df: DataFrame, column: str) -> DataFrame:
     """Shuffle rows for a table partitioned by ``column``, into files of a
     reasonable size.

@@ -24,7 +24,7 @@ from ledgerflow.functions.claims import CLAIMS_PATTERN, matches_claims
 from ledgerflow.operators import archives, csvfiles
 from ledgerflow.operators.ledger import DATE, KEY, top_k
 from ledgerflow.session import job_dir, source_key
-from ledgerflow.sources.tables import VersionedTable, read_table
+from ledgerflow.sources.tables import VersionedTable, content_key, is_folder, read_table
 
 
 # Rows of the streamed ledger load, as the file sink stores them.
@@ -35,9 +35,11 @@ LOADED_SCHEMA = ("file_path string, line_no bigint, data_referencia date, regist
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` (only files named
-    ``<name>*.parquet`` when ``name`` is given, so a table may arrive as many
-    files), with the schema taken from the files."""
+    """A file stream over the Parquet files of ``folder``, with the schema taken
+    from the files. With ``name``, the table is either the part files of the
+    folder ``<name>.parquet`` or files named ``<name>*.parquet``."""
+    if name and is_folder(spark, f"{folder}/{name}.parquet"):
+        folder, name = f"{folder}/{name}.parquet", None
     glob = f"{name}*.parquet" if name else "*.parquet"
     batch = spark.read.option("pathGlobFilter", glob).parquet(folder)
     reader = spark.readStream.schema(batch.schema).option("pathGlobFilter", glob)
@@ -58,10 +60,12 @@ def _run(query) -> None:
 STATE_VERSION = 1
 
 
-def state_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Per-job, per-source folder for checkpoints and outputs, stable across
-    runs so that a restart resumes where the last run stopped."""
-    return job_dir(spark, "streams", f"{job}-v{STATE_VERSION}", source_key(source))
+def state_dir(spark: SparkSession, job: str, source: str, *tables: str) -> str:
+    """Folder for the checkpoints and outputs of one job over the present
+    files of ``tables``: a restart over unchanged files resumes where the last
+    run stopped, and changed files start over."""
+    files = [content_key(spark, source, table) for table in tables]
+    return job_dir(spark, "streams", f"{job}-v{STATE_VERSION}", "-".join([source_key(source), *files]))
 
 
 def load_ledger_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
@@ -168,7 +172,7 @@ def read_report(spark: SparkSession, report: VersionedTable) -> DataFrame:
 
 def stream_ledger_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ledger rows loaded continuously from CSV lines (rejects under ok=false)."""
-    base = state_dir(spark, "ledger_file_loads", data_dir)
+    base = state_dir(spark, "ledger_file_loads", data_dir, "csv_lines")
     _run(load_ledger_stream(spark, table_stream(spark, data_dir, "csv_lines"), f"{base}/out",
                             f"{base}/checkpoint"))
     return read_loaded_lines(spark, f"{base}/out").select(
@@ -177,7 +181,7 @@ def stream_ledger_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive members unpacked once each as downloads arrive."""
-    base = state_dir(spark, "archive_unpack", data_dir)
+    base = state_dir(spark, "archive_unpack", data_dir, "archives")
     _run(unpack_stream(spark, table_stream(spark, data_dir, "archives"), f"{base}/out", f"{base}/checkpoint"))
     return spark.read.schema(archives.UNPACK_SCHEMA).parquet(f"{base}/out").select(
         "path", "member_index", "member", "content", "ok")
@@ -185,7 +189,7 @@ def stream_archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_claims_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-insurer, per-quarter claims totals kept current from a ledger stream."""
-    base = state_dir(spark, "claims_history", data_dir)
+    base = state_dir(spark, "claims_history", data_dir, "ledger")
     table = VersionedTable(spark, f"{base}/totals")
     _run(claims_history_stream(spark, table_stream(spark, data_dir, "ledger"), table, f"{base}/checkpoint"))
     if not table.exists():
@@ -196,7 +200,7 @@ def streaming_claims_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_top_expenses_latest_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship report kept current from a ledger stream."""
-    base = state_dir(spark, "top_expenses", data_dir)
+    base = state_dir(spark, "top_expenses", data_dir, "ledger", "operadoras")
     state = VersionedTable(spark, f"{base}/state")
     report = VersionedTable(spark, f"{base}/report")
     registry = read_table(spark, data_dir, "operadoras")
