@@ -54,6 +54,14 @@ def basename(c: Column | str) -> Column:
     return F.substring_index(_col(c), "/", -1)
 
 
+def file_name(c: Column | str) -> Column:
+    """A name for the file of a key: URL-encoded, so different keys get
+    different names; the tail of a very long one is replaced by its hash."""
+    encoded = F.url_encode(_col(c))
+    return F.when(F.length(encoded) <= 180, encoded).otherwise(
+        F.concat(F.left(encoded, F.lit(140)), F.lit("-"), F.left(F.sha2(_col(c), 256), F.lit(32))))
+
+
 def resolve_url(base: Column | str, href: Column | str) -> Column:
     """``href`` when it starts with ``http``, else ``base`` followed by ``href``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.functions.text import PY_WHITESPACE
+from ledgerflow.functions.text import PY_WHITESPACE, file_name
 from ledgerflow.operators import documents
 from ledgerflow.session import job_dir, run_id
 from ledgerflow.sources.files import store_manifest, write_text_files
@@ -156,8 +156,7 @@ def write_annex_csv_files(records: DataFrame, out_dir: str) -> DataFrame:
     """One ``<doc>.csv`` (with ``.zip``) per document that has records."""
     from pyspark.sql import functions as F
 
-    named = records.withColumn("_name", F.concat(F.regexp_replace("doc", "[^A-Za-z0-9._-]", "_"),
-                                                 F.lit(".csv")))
+    named = records.withColumn("_name", F.concat(file_name("doc"), F.lit(".csv")))
     manifest = write_text_files(named, key="doc", order=["record_no"], text="record", out_dir=out_dir,
                             name="_name", bom=True, zip_members=True)
     return store_manifest(manifest, out_dir)

@@ -11,9 +11,10 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import basename, file_name
 from ledgerflow.operators import links
 from ledgerflow.operators.fetch import Fetcher, fetch_urls, split_errors
-from ledgerflow.sources.files import store_manifest, write_zip_bundles
+from ledgerflow.sources.files import store_manifest, write_binary_files, write_zip_bundles
 from ledgerflow.sources.tables import materialize, read_table
 
 # Ledger listings and the years whose quarterly files the reports load.
@@ -88,8 +89,8 @@ def harvest_annexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_and_bundle_annexes(annexes: DataFrame, out_dir: str, fetcher: Fetcher | None = None
                              ) -> tuple[DataFrame, DataFrame]:
-    """Fetch each absolute annex link and write one stored ZIP per page with
-    its files under their labels, in first-appearance order.
+    """Fetch each absolute annex link, save the files and bundle each page's
+    (see :func:`store_annexes`). Returns the errors and the list of the ZIPs.
 
     Relative links and failed replies become error rows and are not saved; a
     page without fetched files gets no archive. Responses are checkpointed
@@ -101,11 +102,19 @@ def fetch_and_bundle_annexes(annexes: DataFrame, out_dir: str, fetcher: Fetcher
         *annexes.columns, F.lit(None).cast("int").alias("status"),
         F.lit(None).cast("binary").alias("content"), F.lit("relative link").alias("error"))
     ok, failed = split_errors(fetched)
-    bundle = F.concat(F.regexp_replace("url", "[^A-Za-z0-9._-]", "_"), F.lit(".zip"))
-    manifest = store_manifest(write_zip_bundles(ok.withColumn("bundle", bundle), bundle="bundle",
-                                                member="label", content="content", order=["first_pos"],
-                                                out_dir=out_dir, compression=zipfile.ZIP_STORED), out_dir)
-    return failed.unionByName(relative), manifest
+    return failed.unionByName(relative), store_annexes(ok, out_dir)
+
+
+def store_annexes(files: DataFrame, out_dir: str) -> DataFrame:
+    """Save each annex file (``url, label, first_pos, content``) in its page's
+    folder, and each page's files as one stored ZIP, members in
+    first-appearance order. Returns the list of the ZIPs."""
+    page = file_name("url")
+    named = files.select(F.concat(page, F.lit("/"), "label").alias("name"), "content")
+    store_manifest(write_binary_files(named, "name", "content", f"{out_dir}/files"), f"{out_dir}/files")
+    return store_manifest(write_zip_bundles(
+        files.withColumn("bundle", F.concat(page, F.lit(".zip"))), bundle="bundle", member="label", content="content",
+        order=["first_pos"], out_dir=out_dir, compression=zipfile.ZIP_STORED), out_dir)
 
 
 def prepare_registry(spark: SparkSession, pages: DataFrame, out_dir: str,
@@ -117,9 +126,7 @@ def prepare_registry(spark: SparkSession, pages: DataFrame, out_dir: str,
     pass the primary-key check, the lines set aside, and the fetch errors
     and key violations that kept a file out.
     """
-    from ledgerflow.functions.text import basename
     from ledgerflow.operators import csvfiles
-    from ledgerflow.sources.files import write_binary_files
 
     found, _ = links.crawl_two_levels(pages, links.seeds_of(pages, REGISTRY_LISTING), REGISTRY_TERMS)
     latest = found.groupBy("seed").agg(F.max(F.struct("ord", "url")).alias("m")) \

@@ -6,14 +6,14 @@ members, files named after their source). Each task streams its sorted rows
 into the target files, writing under a temporary name and renaming at the
 end, so a retried or speculative task never leaves a partial file behind.
 
-The target folder must be on a file system every executor mounts at the
-same path (the shared folder of the cluster).
+The target is a folder every executor mounts at the same path, or the URI of
+an object store or HDFS (see :mod:`ledgerflow.sources.filestore`). A target
+in a store that tasks cannot write to fails the job.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 import warnings
 import zipfile
 from collections.abc import Iterator
@@ -22,6 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import file_name
+from ledgerflow.sources.filestore import OutputFile
+
 # Fixed member timestamp for ZIPs we write, so reruns give equal bytes.
 ZIP_EPOCH = (1980, 1, 1, 0, 0, 0)
 
@@ -39,53 +42,36 @@ def safe_join(root: str, name: str) -> str:
     parts = name.replace("\\", "/").split("/")
     if any(p in ("..", "") for p in parts) or parts[-1] == ".":
         raise UnsafeName(name)
-    path = os.path.normpath(os.path.join(root, *parts))
-    if os.path.commonpath([os.path.abspath(root), os.path.abspath(path)]) != os.path.abspath(root):
-        raise UnsafeName(name)
-    return path
-
-
-def _publish(tmp: str, final: str) -> None:
-    os.replace(tmp, final)
-
-
-def _tmp_name(path: str) -> str:
-    return f"{path}.tmp-{uuid.uuid4().hex}"
+    return "/".join([root.rstrip("/"), *(p for p in parts if p != ".")])
 
 
 class _TextFile:
     """One output text file being written under a temporary name."""
 
     def __init__(self, key, final: str, bom: bool):
-        self.key, self.final, self.count = key, final, 0
-        os.makedirs(os.path.dirname(final), exist_ok=True)
-        self.tmp = _tmp_name(final)
-        self.handle = open(self.tmp, "w", encoding="utf-8", newline="")
+        self.key, self.count = key, 0
+        self.file = OutputFile(final)
         if bom:
-            self.handle.write("\ufeff")
+            self.file.write("\ufeff".encode())
 
     def write(self, text: str | None, line_end: str) -> None:
-        self.handle.write(("" if text is None else text) + line_end)
+        self.file.write((("" if text is None else text) + line_end).encode())
         self.count += 1
 
     def publish(self, zip_member: bool) -> tuple:
-        """Close, optionally pack as the single deflated member of ``<final>.zip``,
-        and move into place; returns the manifest row."""
-        self.handle.close()
+        """Close, move into place and optionally pack as the single deflated
+        member of ``<final>.zip``; returns the manifest row."""
+        final, size = self.file.final, self.file.publish()
         if zip_member:
-            zpath = self.final + ".zip"
-            ztmp = _tmp_name(zpath)
-            info = zipfile.ZipInfo(os.path.basename(self.final), date_time=ZIP_EPOCH)
+            packed = OutputFile(f"{final}.zip")
+            info = zipfile.ZipInfo(final.rsplit("/", 1)[-1], date_time=ZIP_EPOCH)
             info.compress_type = zipfile.ZIP_DEFLATED
-            with zipfile.ZipFile(ztmp, "w") as zf, open(self.tmp, "rb") as src, \
+            with zipfile.ZipFile(packed.handle, "w") as zf, self.file.reopen() as src, \
                     zf.open(info, "w", force_zip64=True) as dst:
                 while chunk := src.read(1 << 20):
                     dst.write(chunk)
-            _publish(self.tmp, self.final)
-            _publish(ztmp, zpath)
-        else:
-            _publish(self.tmp, self.final)
-        return (self.key, self.final, self.count, os.path.getsize(self.final), None)
+            packed.publish()
+        return (self.key, final, self.count, size, None)
 
 
 def write_text_files(df: DataFrame, key: str, order: list[str], text: str, out_dir: str,
@@ -145,8 +131,7 @@ def write_csv(df: DataFrame, out_dir: str, key: str | None = None, order: list[s
 
     columns = [c for c in df.columns if c != key]
     order = list(order or [])
-    name = F.concat(F.regexp_replace(F.col(key).cast("string"), "[^A-Za-z0-9._-]", "_"), F.lit(".csv")) \
-        if key else F.lit("data.csv")
+    name = F.concat(file_name(F.col(key).cast("string")), F.lit(".csv")) if key else F.lit("data.csv")
     group = F.col(key).cast("string") if key else F.lit("data")
     header = csv_record(F.array(*[F.lit(c) for c in columns]), sep)
     body = csv_record(F.array(*[F.col(c).cast("string") for c in columns]), sep)
@@ -180,12 +165,9 @@ def write_binary_files(df: DataFrame, name: str, content: str, out_dir: str,
                 except UnsafeName:
                     out.append((k, None, 0, 0, f"unsafe name {n!r}"))
                     continue
-                os.makedirs(os.path.dirname(final), exist_ok=True)
-                tmp = _tmp_name(final)
-                with open(tmp, "wb") as fh:
-                    fh.write(bytes(c))
-                _publish(tmp, final)
-                out.append((k, final, 1, len(c), None))
+                file = OutputFile(final)
+                file.write(bytes(c))
+                out.append((k, final, 1, file.publish(), None))
             yield pd.DataFrame(out, columns=["key", "path", "n_records", "n_bytes", "error"])
 
     return prepared.mapInPandas(run, MANIFEST_SCHEMA)
@@ -206,23 +188,20 @@ def write_zip_bundles(df: DataFrame, bundle: str, member: str, content: str, ord
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
-        state = None  # [bundle, tmp, zipfile, count, final]
+        state = None  # [bundle, output file, archive, count]
 
         def close(st):
-            b, tmp, zf, count, final = st
+            b, file, zf, count = st
             zf.close()
-            _publish(tmp, final)
-            out.append((b, final, count, os.path.getsize(final), None))
+            out.append((b, file.final, count, file.publish(), None))
 
         for batch in batches:
             for b, m, c in zip(batch["_b"], batch["_m"], batch["_c"]):
                 if state is None or state[0] != b:
                     if state is not None:
                         close(state)
-                    final = safe_join(out_dir, b)
-                    os.makedirs(os.path.dirname(final), exist_ok=True)
-                    tmp = _tmp_name(final)
-                    state = [b, tmp, zipfile.ZipFile(tmp, "w", allowZip64=True), 0, final]
+                    file = OutputFile(safe_join(out_dir, b))
+                    state = [b, file, zipfile.ZipFile(file.handle, "w", allowZip64=True), 0]
                 info = zipfile.ZipInfo(m, date_time=ZIP_EPOCH)
                 info.compress_type = compression
                 with warnings.catch_warnings():

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyarrow import fs as pafs
 
@@ -27,3 +28,31 @@ def locate(uri: str) -> tuple[pafs.FileSystem, str]:
 def publish(store: pafs.FileSystem, temporary: str, final: str) -> None:
     """Give a finished file its name; a repeated task replaces its own file."""
     store.move(temporary, final)
+
+
+class OutputFile:
+    """A file written under a temporary name that ``publish`` makes final.
+
+    ``handle`` takes bytes. On mounted folders it can seek, elsewhere not.
+    """
+
+    def __init__(self, uri: str):
+        self.final = uri
+        self.store, self.path = locate(uri)
+        self.temporary = f"{self.path}.tmp-{uuid.uuid4().hex}"
+        self.store.create_dir(os.path.dirname(self.path), recursive=True)
+        self.handle = open(self.temporary, "wb") if isinstance(self.store, pafs.LocalFileSystem) \
+            else self.store.open_output_stream(self.temporary, compression=None)
+
+    def write(self, data: bytes) -> None:
+        self.handle.write(data)
+
+    def publish(self) -> int:
+        """Close the file, give it its name and return its size."""
+        self.handle.close()
+        publish(self.store, self.temporary, self.path)
+        return self.store.get_file_info(self.path).size
+
+    def reopen(self):
+        """The published file for reading."""
+        return self.store.open_input_stream(self.path, compression=None)

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables of the open-data service, one Parquet dataset each.
-TABLES = ("ledger", "operadoras", "csv_lines", "web_pages", "archives", "page_cells")
+TABLES = ("ledger", "operadoras", "csv_lines", "web_pages", "archives", "page_cells", "fetched_files")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
