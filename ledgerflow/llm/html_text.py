@@ -212,12 +212,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     for html, t in zip(batch["html"], batch["template"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": text})
 
-    kind = pages.schema["page_id"].dataType.simpleString()
     # Stored, the templates have a known size: small ones are broadcast, others joined so that a large host can be split.
     known = stored(templates(rows), "templates")
-    return rows.join(known, "host", "left").select("page_id", "url", "html", "template") \
-        .mapInPandas(extract, f"page_id {kind}, url string, text string") \
-        .withColumn("n_chars", F.length("text").cast("long"))
+    # Ids travel as text: a column of numbers with nulls would lose digits in pandas.
+    return rows.join(known, "host", "left").select(F.col("page_id").cast("string"), "url", "html", "template") \
+        .mapInPandas(extract, "page_id string, url string, text string") \
+        .withColumns({"page_id": F.col("page_id").cast(pages.schema["page_id"].dataType),
+                      "n_chars": F.length("text").cast("long")})
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ END_ID = 0
 RANKS = "byte_bpe_50k.tiktoken"
 
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "doc_id string, piece int, start long, length long, ids binary"
 
 
 @lru_cache(maxsize=2)
@@ -82,7 +82,9 @@ def tokenise(docs: DataFrame, ranks: str | None = None, capacity: int = SEQUENCE
             if rows:
                 yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    # Ids travel as text: a column of numbers with nulls would lose digits in pandas.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES) \
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def best_fit(bins: list[list[int]], items: list[int], lengths: list[int], capacity: int) -> list[list[int]]:

@@ -38,7 +38,7 @@ SAMPLE_PATHS = "demo doc docs example examples fixture fixtures mock sample samp
 PROVIDER_KEY = (r"^(?:AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36,}$|^AIza[0-9A-Za-z_-]{35}$"
                 r"|^xox[abprs]-[0-9A-Za-z-]{10,}$|^sk_live_[0-9A-Za-z]{16,}$")
 
-FINDINGS = ("doc_id long, text_key long, path string, start long, value string, before string, after string, "
+FINDINGS = ("doc_id string, text_key long, path string, start long, value string, before string, after string, "
             "features array<double>")
 _CLASS = np.zeros(256, dtype=np.int64)  # 0 for white space and all bytes outside printable ASCII
 _CLASS[33:127] = np.arange(1, 95)
@@ -123,11 +123,13 @@ def find_candidates(docs: DataFrame, ranks: str | None = None) -> DataFrame:
                     before, after = text[max(0, found.start() - 40): found.start()], text[found.end(): found.end() + 30]
                     rows.append((doc_id, key, path, found.start(), value, before, after,
                                  describe(value, before, after, path, transitions, words)))
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=names)
 
+    # Ids travel as text: a column of numbers with nulls would lose digits in pandas.
     return stored(docs.where(F.col("text").isNotNull())
-                  .select("doc_id", F.xxhash64("text").alias("text_key"), "path", "text")
-                  .mapInPandas(scan, FINDINGS), "findings")
+                  .select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_key"), "path", "text")
+                  .mapInPandas(scan, FINDINGS)
+                  .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "findings")
 
 
 def plain_labels(findings: DataFrame) -> DataFrame:

@@ -149,8 +149,10 @@ def encode_texts(docs: DataFrame, model: str | None = None) -> DataFrame:
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [np.array(i, dtype=np.int32) for i in ids],
                                     "decoded": [table.decode(i) for i in ids]})
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string"
-    return docs.select("doc_id", "text").mapInPandas(encode, schema)
+    # Ids travel as text: a column of numbers with nulls would lose digits in pandas.
+    return docs.select(F.col("doc_id").cast("string"), "text") \
+        .mapInPandas(encode, "doc_id string, ids array<int>, decoded string") \
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
