@@ -25,10 +25,12 @@ from ledgerflow.sources.tables import materialize
 
 LINK_SCHEMA = "url string, fetched_at timestamp, pos int, href string, text string"
 
-# Elements whose end closes an anchor still open inside them (table cells and
-# the other scope markers of the HTML parsing algorithm).
-_ANCHOR_SCOPE_ENDS = {"td", "th", "caption", "table", "tr", "tbody", "thead", "tfoot",
-                      "applet", "object", "marquee", "template", "html", "body"}
+# Table cells and other elements that hold anchors of their own, the ends of
+# table parts that end a cell, and elements whose tags are text.
+_CELLS = {"td", "th", "caption"}
+_HOLDERS = {"table", "object", "applet", "marquee", "template"}
+_ROWS = {"tr", "tbody", "thead", "tfoot"}
+_PLAIN_TEXT = {"textarea", "title"}
 
 
 # A character reference as the HTML tokenizer sees it.
@@ -78,44 +80,64 @@ class _AnchorParser(HTMLParser):
 
     Follows browsers where it matters for links: tag and attribute names are
     case-insensitive, character references are decoded in text and values,
-    the first of repeated attributes wins, a new ``<a>`` closes an open one,
-    and a table cell's end closes an anchor opened inside it.
+    the first of repeated attributes wins, a new ``<a>`` closes an open one.
+    A table cell is a scope of its own: its end closes the anchor opened in
+    it, and an anchor around the table stays open. Tags in a ``<textarea>``
+    or ``<title>`` are text.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.links: list[list] = []
-        self.open: list | None = None  # [href or None, [text parts]]
+        self.links: list[tuple[str, list[str]]] = []
+        # The open anchor's text parts, if any, in the page and each open holder and cell.
+        self.scopes: list[tuple[str, list[str] | None]] = [("page", None)]
+        self.plain: str | None = None  # the open element whose tags are text
 
-    def _close(self):
-        if self.open is not None and self.open[0] is not None:
-            self.links.append([self.open[0], "".join(self.open[1])])
-        self.open = None
+    def _set_open(self, parts: list[str] | None) -> None:
+        self.scopes[-1] = (self.scopes[-1][0], parts)
+
+    def _end_cell(self) -> None:
+        if self.scopes[-1][0] == "cell":
+            self.scopes.pop()
 
     def handle_starttag(self, tag, attrs):
-        if tag == "a":
-            self._close()
+        if self.plain:
+            self.handle_data(self.get_starttag_text() or "")
+        elif tag == "a":
             href = next((v if v is not None else "" for k, v in attrs if k == "href"), None)
+            parts: list[str] = []
             if href is not None:
                 raw = _raw_href(self.get_starttag_text() or "")
-                if raw is not None:
-                    href = unescape_attribute(raw)
-            self.open = [href, []]
+                self.links.append((href if raw is None else unescape_attribute(raw), parts))
+            self._set_open(parts)
+        elif tag in _PLAIN_TEXT:
+            self.plain = tag
+        elif tag in _HOLDERS:
+            self.scopes.append((tag, None))
+        elif tag in _CELLS:
+            self._end_cell()
+            if self.scopes[-1][0] == "table":
+                self.scopes.append(("cell", None))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag == "a" or (tag in _ANCHOR_SCOPE_ENDS and self.open is not None):
-            self._close()
+        if self.plain:
+            if tag == self.plain:
+                self.plain = None
+        elif tag == "a":
+            self._set_open(None)
+        elif tag in _CELLS or tag in _ROWS:
+            self._end_cell()
+        elif tag in _HOLDERS and any(tag == name for name, _ in self.scopes):
+            while self.scopes.pop()[0] != tag:
+                pass
 
     def handle_data(self, data):
-        if self.open is not None:
-            self.open[1].append(data)
-
-    def close(self):
-        super().close()
-        self._close()
+        for _, parts in self.scopes:
+            if parts is not None:
+                parts.append(data)
 
 
 def parse_anchors(html: str | None) -> list[tuple[str, str]]:
@@ -127,7 +149,7 @@ def parse_anchors(html: str | None) -> list[tuple[str, str]]:
     parser = _AnchorParser()
     parser.feed(text)
     parser.close()
-    return [(h, t) for h, t in parser.links]
+    return [(href, "".join(parts)) for href, parts in parser.links]
 
 
 def extract_links(pages: DataFrame) -> DataFrame:

@@ -205,6 +205,13 @@ def test_attribute_references_follow_html_rules():
     assert got == [("?a=1&reg=2&b=3©x<", "t"), ("n&o", "m"), ("∉&notit;®", "z")]
 
 
+def test_anchors_around_tables_and_in_text_elements():
+    assert L.parse_anchors("<a href=x><table><tr><td>cell</td></tr></table>tail</a>") == [("x", "celltail")]
+    assert L.parse_anchors("<table><td><a href=x>one<td>two<a href=y>three</table>four") == [("x", "one"), ("y", "three")]
+    assert L.parse_anchors("<a href=x>1<table><td><a href=y>2</a></table>3</a>4") == [("x", "123"), ("y", "2")]
+    assert L.parse_anchors("<title><a href=x>t</a></title><textarea><a href=y>u</a></textarea><a href=z>v</a>") == [("z", "v")]
+
+
 def test_prepare_registry_with_injected_fetcher(spark, tmp_out):
     lines = pd.read_parquet(os.path.join(data_root(), "sf0.1", "csv_lines.parquet"))
     export = lines[lines.file_path.str.endswith("Relatorio_cadop.csv")].sort_values("line_no")
