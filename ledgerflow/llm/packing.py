@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import random
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ ISLANDS = 2
 EPOCHS = 2
 END_ID = 0
 RANKS = "byte_bpe_50k.tiktoken"
+SPECIAL = {"<|endoftext|>": 50256}  # the vocabulary's ids beside its ranks
 
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id string, piece int, start long, length long, ids binary"
@@ -42,8 +43,8 @@ PIECES = "doc_id string, piece int, start long, length long, ids binary"
 def encoder(ranks: str) -> Callable[[str], list[int]]:
     """A function from a text to its ids; loaded once per worker process.
 
-    ``ranks`` is a byte-level BPE vocabulary in tiktoken's format. Strings of
-    special tokens inside a text are ordinary text.
+    ``ranks`` is a byte-level BPE vocabulary in tiktoken's format. The string of
+    a special token inside a text gives that token's id.
     """
     import base64
 
@@ -51,7 +52,8 @@ def encoder(ranks: str) -> Callable[[str], list[int]]:
 
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=table, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=table, special_tokens=SPECIAL)
+    return partial(encoding.encode, allowed_special="all")
 
 
 def default_ranks() -> str:

@@ -34,9 +34,9 @@ def test_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     encode = packing.encoder(packing.default_ranks())
-    assert all(library.encode(t, add_special_tokens=False).ids == encode(t) for t in ODD)
+    assert all(library.encode(t, add_special_tokens=False).ids == encode(t) for t in [*ODD, "a <|endoftext|>  b<|endoftext|>"])
+    assert encode("a<|endoftext|>b") == [64, 50256, 65]
 
 
 def test_packing_is_gapless_and_complete(spark):
