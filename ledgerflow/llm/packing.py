@@ -216,7 +216,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE, problem: int = PROBLEM, is
                                          .alias("best"))
     placed = dealt.join(winner, "problem").select("problem", F.explode(
         F.arrays_zip(F.col("rows").alias("row"), F.col("best.bins").alias("bin"), F.col("best.offsets").alias("offset")))
-        .alias("at")).select(F.col("at.row").alias("_row"), (F.col("problem") * problem + F.col("at.bin"))
+        .alias("at")).select(F.col("at.row").alias("_row"), (F.shiftleft("problem", 32) + F.col("at.bin"))
                              .alias("sequence_id"), F.col("at.offset").cast("long").alias("offset"))
     full = rows.where(F.col("length") >= capacity).withColumns(
         {"sequence_id": -1 - F.col("_row"), "offset": F.lit(0).cast("long")})

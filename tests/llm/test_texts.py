@@ -56,6 +56,12 @@ def test_packing_is_gapless_and_complete(spark):
     assert packing.pack_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_sequences_of_different_problems_stay_apart(spark):
+    pieces = spark.createDataFrame([(i, 1500) for i in range(80)], "doc_id long, length long")
+    got = packing.pack(pieces, problem=4, epochs=1).collect()
+    assert len({r.sequence_id for r in got}) == 80 and {r.offset for r in got} == {0}
+
+
 def test_pieces_equal_the_sentencepiece_library():
     table = sentencepieces.prefix_table(os.path.join(os.environ["TOKENIZER_DIR"], sentencepieces.MODEL))
     rng = random.Random(1)
