@@ -1,11 +1,10 @@
 """Main text of web pages, without the parts a site repeats on its pages.
 
-The elements that can hold a piece of page furniture are hashed as subtrees
-and counted per host in Spark. Subtrees found on at least half of a host's
-different pages belong to the site's template and are deleted. What is left
-is reduced to the article: its region if the page marks one, without the
-elements whose tag, role or class says that they are navigation, notices,
-adverts, forms, comments and the like.
+Pages are reduced to the article: its region if the page marks one, without
+the elements whose tag, role or class says that they are navigation, notices,
+adverts, forms, comments and the like. The elements around what is left are
+hashed as subtrees and counted per host in Spark. Subtrees found on several
+different pages of a host belong to the site's template and are deleted.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.url_rules import host_of
 from ledgerflow.sources.tables import read_table, stored
 
-# A subtree is template if it is on this share of a host's different pages, and on so many at least.
-SHARE, LEAST_PAGES = 0.5, 5
+LEAST_PAGES = 5  # a subtree on so many different pages of a host is template
+PARTS = ("page_id string, url string, host string, page long, blocks array<string>, subtree array<long>, "
+         "first array<int>, stop array<int>")
 
 CONTAINERS = set("div section aside nav header footer form ul ol dl table figure details dialog".split())
 BLOCKS = CONTAINERS | set("address article blockquote body caption center dd dt fieldset figcaption h1 h2 h3 h4 h5 h6 "
@@ -112,16 +112,6 @@ def subtree_hash(html: str, element: Element) -> int:
     return int(np.uint64(xxh64_intdigest(source.encode("utf-8", "surrogatepass"))).astype(np.int64))
 
 
-def containers(element: Element) -> Iterator[Element]:
-    """The elements whose subtrees may be template, in page order."""
-    waiting = [element]
-    while waiting:
-        current = waiting.pop()
-        if current.tag in CONTAINERS:
-            yield current
-        waiting += [e for e in reversed(current.inside) if isinstance(e, Element)]
-
-
 def _furniture(element: Element, in_article: bool) -> bool:
     if element.tag in DROPPED or element.tag == "header" and not in_article:
         return True
@@ -131,16 +121,17 @@ def _furniture(element: Element, in_article: bool) -> bool:
     return bool(words & FURNITURE or not in_article and words & OUTSIDE or _HIDDEN.search(element.attributes))
 
 
-def main_text(html: str | None, template: set[int] | frozenset[int] = frozenset()) -> str:
-    """The article's blocks, one per line; empty if there is none.
+def read_blocks(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """The article's blocks in page order, and the subtrees that may be template.
 
-    ``template`` holds the subtree hashes to delete.
+    A subtree is its hash, the number of its first block and that of the first block after it.
     """
+    blocks: list[str] = []
+    subtrees: list[tuple[int, int, int]] = []
     if not html:
-        return ""
+        return blocks, subtrees
     root = parse(html)
     has_article = bool(re.search(r"<(?:article|main)\b", html, re.I))
-    blocks: list[str] = []
     held: list[str] = []
 
     def end_block() -> None:
@@ -148,77 +139,76 @@ def main_text(html: str | None, template: set[int] | frozenset[int] = frozenset(
             blocks.append(line)
         held.clear()
 
-    # Elements are entered and left in page order; a marker leaves the block it names.
-    waiting: list[tuple[Element | str | None, bool]] = [(root, False)]
+    # Elements are entered and left in page order; an element with the number of its first block is left.
+    waiting: list[tuple[Element | str | tuple[Element, int], bool]] = [(root, False)]
     while waiting:
         item, inside = waiting.pop()
-        if item is None:
+        if isinstance(item, tuple):
             end_block()
+            element, first = item
+            if element.tag in CONTAINERS and len(blocks) > first:
+                subtrees.append((subtree_hash(html, element), first, len(blocks)))
         elif isinstance(item, str):
             if inside or not has_article:
                 held.append(item)
         elif item.tag == "br":
             held.append(" ")
-        elif not _furniture(item, inside) and not (
-                template and item.tag in CONTAINERS and subtree_hash(html, item) in template):
+        elif not _furniture(item, inside):
             now = inside or item.tag in ("article", "main")
             if item.tag in BLOCKS:
                 end_block()
-                waiting.append((None, inside))
+                waiting.append(((item, len(blocks)), inside))
             waiting += [(e, now) for e in reversed(item.inside)]
         elif item.tag in BLOCKS:
             end_block()
     end_block()
-    return "\n".join(blocks)
+    return blocks, subtrees
 
 
-def templates(pages: DataFrame, share: float = SHARE, least: int = LEAST_PAGES) -> DataFrame:
-    """``host, template``: the hashes of the subtrees each host repeats, over all ``pages`` (``host, html``).
+def main_text(html: str | None) -> str:
+    """The article's blocks, one per line; empty if there is none."""
+    return "\n".join(read_blocks(html)[0])
 
-    Pages with the same source count once. A host's list is short: pages hold
-    few subtrees, and each listed one is on a fixed share of them.
-    """
-    def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for host, html in zip(batch["host"], batch["html"]):
-                page = Element("html")
-                page.stop = len(html)
-                number = subtree_hash(html, page)
-                rows.append((host, number, None))
-                rows += [(host, number, h) for h in {subtree_hash(html, e) for e in containers(parse(html))}]
-            yield pd.DataFrame({"host": [r[0] for r in rows], "page": [r[1] for r in rows],
-                                "subtree": pd.array([r[2] for r in rows], dtype="Int64")})
 
-    rows = pages.where(F.col("html").isNotNull()).select("host", "html") \
-        .mapInPandas(seen, "host string, page long, subtree long").distinct()
-    counts = rows.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.where("subtree IS NULL").select("host", F.col("n").alias("pages"))
-    return counts.where(F.col("subtree").isNotNull() & (F.col("n") >= least)).join(total, "host") \
-        .where(F.col("n") >= share * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
+def template_parts(rows: DataFrame, least: int = LEAST_PAGES) -> DataFrame:
+    """``_row, template``: the block ranges of each row that its host repeats on ``least`` different pages.
+
+    ``rows`` are ``PARTS`` and ``_row``. Pages with the same source count once.
+    """
+    held = rows.select("_row", "host", "page", F.inline(F.arrays_zip("subtree", "first", "stop")))
+    repeated = held.select("host", "subtree", "page").distinct().groupBy("host", "subtree") \
+        .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    return held.join(repeated, ["host", "subtree"], "left_semi") \
+        .groupBy("_row").agg(F.collect_list(F.struct("first", "stop")).alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
     Null pages and pages without an article have an empty text. Pages
-    without a host are compared with each other.
+    without a host are compared with each other. A page that would lose all
+    its text as template keeps it.
     """
-    rows = pages.select("page_id", "url", "html", host_of().alias("host"))
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            text = [main_text(html, frozenset() if t is None else frozenset(map(int, t)))
-                    for html, t in zip(batch["html"], batch["template"])]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": text})
+            rows = []
+            for page_id, url, host, html in batch.itertuples(index=False):
+                page = Element("html")
+                page.stop = len(html or "")
+                blocks, subtrees = read_blocks(html)
+                rows.append((page_id, url, host, subtree_hash(html or "", page), blocks,
+                             *([found[k] for found in subtrees] for k in range(3))))
+            yield pd.DataFrame(rows, columns=[column.split()[0] for column in PARTS.split(", ")])
 
-    # Stored, the templates have a known size: small ones are broadcast, others joined so that a large host can be split.
-    known = stored(templates(rows), "templates")
     # Ids travel as text: a column of numbers with nulls would lose digits in pandas.
-    return rows.join(known, "host", "left").select(F.col("page_id").cast("string"), "url", "html", "template") \
-        .mapInPandas(extract, "page_id string, url string, text string") \
-        .withColumns({"page_id": F.col("page_id").cast(pages.schema["page_id"].dataType),
-                      "n_chars": F.length("text").cast("long")})
+    rows = stored(pages.select(F.col("page_id").cast("string"), "url", host_of().alias("host"), "html")
+                  .mapInPandas(read, PARTS).withColumn("_row", F.monotonically_increasing_id()), "page-blocks")
+    own = F.filter("blocks", lambda _, at: ~F.exists("template", lambda t: (t["first"] <= at) & (at < t["stop"])))
+    kept = F.when(F.col("template").isNull() | (F.size(own) == 0), F.col("blocks")).otherwise(own)
+    # Stored, the template parts have a known size: few are broadcast, and the texts then stay where they are.
+    return rows.join(stored(template_parts(rows), "templates"), "_row", "left") \
+        .select(F.col("page_id").cast(pages.schema["page_id"].dataType), "url", F.array_join(kept, "\n").alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,15 @@ def test_repeated_subtrees_of_a_site_are_deleted(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Page {i}" for i in range(8)} | {9: "", 10: "Our club"}
 
 
+def test_notices_on_a_part_of_a_large_site_are_deleted(spark):
+    notice = "<div>Closed on Monday</div>"
+    pages = [(i, "http://h.example/x", f"<body>{notice if i % 5 < 2 else ''}<p>Page {i}</p></body>") for i in range(30)]
+    pages += [(40 + i, "http://few.example/", f"<body>{notice}<p>Page {40 + i}</p></body>") for i in range(3)]
+    got = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Page {i}" for i in range(30)} | {
+        40 + i: f"Closed on Monday\nPage {40 + i}" for i in range(3)}
+
+
 def test_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
 
