@@ -28,10 +28,11 @@ PARTS = ("page_id string, url string, host string, page long, blocks array<strin
 CONTAINERS = set("div section aside nav header footer form ul ol dl table figure details dialog".split())
 BLOCKS = CONTAINERS | set("address article blockquote body caption center dd dt fieldset figcaption h1 h2 h3 h4 h5 h6 "
                           "hr html legend li main menu option p pre summary tbody td tfoot th thead tr".split())
-DROPPED = set("nav aside footer form head noscript template button select textarea input iframe object canvas svg "
+DROPPED = set("nav aside footer head noscript template button select textarea input iframe object canvas svg "
               "audio video map dialog menu title script style".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class, id or role that mark page furniture; those of the second set only outside the article.
+# Ids of headings, and all ids inside the article, are often made from titles and mark nothing.
 FURNITURE = set("ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner "
                 "cookie cookies consent gdpr notice notification alert newsletter subscribe subscription signup paywall "
                 "sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar comment comments "
@@ -43,6 +44,8 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|
                     r"|<(script|style)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*[^>]*>|$)"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)", re.S | re.I)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_ROLES = re.compile(_NAMES.pattern.replace("|id|", "|"), re.I)
+_TITLES = re.compile("h[1-6]")
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""",
                      re.I)
 
@@ -117,10 +120,40 @@ def _furniture(element: Element, in_article: bool) -> bool:
         return True
     if not element.attributes or element.tag in ("html", "body", "article", "main") and not in_article:
         return False
-    words = {w for names in _NAMES.findall(element.attributes) for w in re.split(r"[^a-z]+", names.lower())}
+    names_of = _ROLES if in_article or _TITLES.fullmatch(element.tag) else _NAMES
+    words = {w for names in names_of.findall(element.attributes) for w in re.split(r"[^a-z]+", names.lower())}
     return bool(words & FURNITURE or not in_article and words & OUTSIDE or _HIDDEN.search(element.attributes))
 
 
+def _layout(root: Element) -> tuple[bool, set[Element]]:
+    """Whether the page's marked regions (article, main) hold most of its text, and the forms that do.
+
+    Other forms are furniture. Regions with less, such as teasers, are not the article.
+    """
+    found: list[tuple[Element, int]] = []  # with the place of the element around it
+    waiting = [(root, 0, False)]
+    while waiting:
+        element, around, inside = waiting.pop()
+        if not _furniture(element, inside):
+            waiting += [(e, len(found), inside or element.tag in ("article", "main"))
+                        for e in element.inside if isinstance(e, Element)]
+            found.append((element, around))
+    own = [sum(len(text.strip()) for text in element.inside if isinstance(text, str)) for element, _ in found]
+    sizes = own.copy()
+    for at in range(len(found) - 1, 0, -1):
+        sizes[found[at][1]] += sizes[at]
+    forms = {element for (element, _), size in zip(found, sizes) if element.tag == "form" and 2 * size > sizes[0]}
+    sizes, marked = own, [0] * len(found)
+    for at in range(len(found) - 1, -1, -1):
+        element, around = found[at]
+        if element.tag in ("article", "main"):
+            marked[at] = sizes[at]
+        if at and (element.tag != "form" or element in forms):
+            sizes[around] += sizes[at]
+            marked[around] += marked[at]
+    return 0 < sizes[0] <= 2 * marked[0], forms
+
+
 def read_blocks(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
     """The article's blocks in page order, and the subtrees that may be template.
 
@@ -131,7 +164,7 @@ def read_blocks(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]
     if not html:
         return blocks, subtrees
     root = parse(html)
-    has_article = bool(re.search(r"<(?:article|main)\b", html, re.I))
+    has_article, forms = _layout(root)
     held: list[str] = []
 
     def end_block() -> None:
@@ -153,7 +186,7 @@ def read_blocks(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]
                 held.append(item)
         elif item.tag == "br":
             held.append(" ")
-        elif not _furniture(item, inside):
+        elif not _furniture(item, inside) and (item.tag != "form" or item in forms):
             now = inside or item.tag in ("article", "main")
             if item.tag in BLOCKS:
                 end_block()

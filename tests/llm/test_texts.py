@@ -23,6 +23,16 @@ def test_article_text():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_article_text_is_kept_whatever_its_ids_and_wrapping():
+    article = '<h2 id="search">Search</h2><section id="related-work"><p>Earlier studies of the lake</p></section>'
+    text = "Search\nEarlier studies of the lake"
+    assert html_text.main_text(f"<body><p>no<article>{article}</article></body>") == text
+    assert html_text.main_text(f"<body><form id=f><article>{article}</article></form><form>Find</form></body>") == text
+    assert html_text.main_text("<form><div>All of it</div></form>") == "All of it"
+    assert html_text.main_text("<!-- <main> --><script>'<article>'</script><div>All of it</div>") == "All of it"
+    assert html_text.main_text("<div>A long text about the lake</div><article>Teaser</article>").startswith("A long text")
+
+
 def test_repeated_subtrees_of_a_site_are_deleted(spark):
     pages = [(i, "http://h.example/x", f"<body><div>Our club</div><p>Page {i}</p></body>") for i in range(8)]
     pages += [(9, None, None), (10, "http://other.example", "<div>Our club</div>")]
