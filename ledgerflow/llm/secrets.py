@@ -1,6 +1,7 @@
 """Secret scans: candidate strings judged by a random forest.
 
-Every long run of key-like characters with a digit is a candidate. Most are
+Every long run of key-like characters with a digit is a candidate, and so is
+every value assigned to a credential's name, whatever it looks like. Most are
 harmless: mail addresses, numbers, checksums. A random forest tells them
 apart by their length, how unusual their character transitions are for this
 corpus, how much of them dictionary words cover, the path they come from and
@@ -21,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.tables import read_table, stored
@@ -32,6 +33,13 @@ MASK = "[secret removed]"
 
 CANDIDATE = re.compile(r"(?=[A-Za-z+/_.@-]*[0-9])[A-Za-z0-9][A-Za-z0-9+/_.@-]{10,}[A-Za-z0-9+/_]={0,2}")
 CREDENTIAL = "api apikey auth bearer credential credentials key passphrase passwd password private pwd secret token".split()
+# A credential's name before = or :, what stands between, and the quoted or unbroken value after it. An unbroken
+# value ends where the next name of a list or query begins.
+NAME = rf"(?:{'|'.join(CREDENTIAL)})[\"'\]]*\s*"
+_NAME = re.compile(NAME + "$", re.I)
+_SEPARATOR = re.compile(r"[=:]+>?[ \t]*(?:\r?\n[ \t]*)?")
+_VALUE = re.compile(rf"""(["'`])((?:\\.|(?!\1)[^\\\n])+)\1|["'`]?((?![\w.-]*{NAME}[=:])"""
+                    r"""(?:(?![&;,?]["']?[\w.-]+["']?[=:])(?:[^\s"'`]|["'`](?=\w)))+)""", re.I)
 HARMLESS = "build checksum commit digest etag id isbn issue md5 order phone revision sha sha1 sha256 uuid version".split()
 SAMPLE_PATHS = "demo doc docs example examples fixture fixtures mock sample samples test tests".split()
 # Formats that providers document for their keys.
@@ -90,21 +98,38 @@ def coverage(value: str, words: frozenset[str]) -> float:
 
 def describe(value: str, before: str, after: str, path: str, transitions: np.ndarray, words: frozenset[str]) -> list:
     """The numbers the forest judges a finding by."""
-    at = _CLASS[np.frombuffer(value.encode(), dtype=np.uint8)] - 1
+    at = _CLASS[np.frombuffer(value.encode("utf-8", "surrogatepass"), dtype=np.uint8)] - 1
+    inside = (at[:-1] >= 0) & (at[1:] >= 0)
+    steps = transitions[at[:-1][inside], at[1:][inside]] if inside.any() else np.zeros(1)
     near = re.findall(r"[a-z0-9]+", before.lower())[-4:]
     around = set(near) | set(re.findall(r"[a-z0-9]+", after.lower())[:3])
     folders = set(re.findall(r"[a-z]+", path.lower()))
     _, counts = np.unique(at, return_counts=True)
-    shares = counts / len(value)
-    return [len(value), float(transitions[at[:-1], at[1:]].mean()), float(transitions[at[:-1], at[1:]].min()),
+    shares = counts / len(at)
+    return [len(value), float(steps.mean()), float(steps.min()),
             coverage(value, words), float(-(shares * np.log2(shares)).sum()),
             sum(c.isdigit() for c in value) / len(value), sum(c.isupper() for c in value) / len(value),
             sum(not c.isalnum() for c in value) / len(value), float("@" in value),
             float(bool(near) and near[-1] in CREDENTIAL), float(len(around & set(CREDENTIAL))),
-            float(len(around & set(HARMLESS))), float(bool(re.search(r"[=:]\s*[\"']?$", before))),
+            float(len(around & set(HARMLESS))), float(bool(re.search(r"[=:]>?\s*[\"'`]?$", before))),
+            float(before.endswith(("'", '"', "`"))),
             float(len(folders & set(SAMPLE_PATHS))), float(len(path))]
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in ``text``; a long run inside an assigned value is one of its own."""
+    spans, last = {found.span() for found in CANDIDATE.finditer(text)}, 0
+    for between in _SEPARATOR.finditer(text):
+        at = between.start()
+        if at >= last and _NAME.search(text, max(0, at - 30), at) and (found := _VALUE.match(text, between.end())):
+            start, last = found.span(2) if found[2] else found.span(3)
+            if not found[2]:
+                last = start + len(found[3].rstrip(".,;:)]}>"))
+            if last > start:
+                spans.add((start, last))
+    return sorted(spans)
+
+
 def find_candidates(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Candidates in the whole texts of ``docs`` (``doc_id, text, path``), as stored rows ``FINDINGS``.
 
@@ -118,10 +143,10 @@ def find_candidates(docs: DataFrame, ranks: str | None = None) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, key, path, text in batch.itertuples(index=False):
-                for found in CANDIDATE.finditer(text or ""):
-                    value, path = found[0], path or ""
-                    before, after = text[max(0, found.start() - 40): found.start()], text[found.end(): found.end() + 30]
-                    rows.append((doc_id, key, path, found.start(), value, before, after,
+                for start, stop in candidates(text or ""):
+                    value, path = text[start:stop], path or ""
+                    before, after = text[max(0, start - 40): start], text[stop: stop + 30]
+                    rows.append((doc_id, key, path, start, value, before, after,
                                  describe(value, before, after, path, transitions, words)))
             yield pd.DataFrame(rows, columns=names)
 
@@ -133,12 +158,17 @@ def find_candidates(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 
 
 def plain_labels(findings: DataFrame) -> DataFrame:
-    """``findings`` plus ``label``: 1 or 0 where the nature of a finding is plain, else null."""
-    assigned = rf"(?i)(?:{'|'.join(CREDENTIAL)})\s*[=:]\s*[\"']?$"
-    plain_number = r"^[0-9.+/_-]+$"
-    return findings.withColumn("label", F.when(
-        F.col("value").rlike(PROVIDER_KEY) | F.col("before").rlike(assigned) & ~F.col("value").rlike(plain_number), 1.0)
-        .when(F.col("value").rlike(plain_number) | F.col("value").contains("@")
+    """``findings`` plus ``label``: 1 or 0 where the nature of a finding is plain, else null.
+
+    Numbers assigned to a credential's name are not plain; a bare dictionary word there is prose.
+    """
+    value, before = F.col("value"), F.col("before")
+    assigned = before.rlike(rf"(?i){NAME}[=:]+>?\s*[\"'`]?$")
+    number = value.rlike(r"^[0-9.+/_-]+$")
+    prose = ~before.rlike("[\"'`]$") & value.rlike(r"^\p{L}+$") & ((F.length(value) < 4) | (F.col("features")[3] > 0.99))
+    return findings.withColumn("label", F.when(value.rlike(PROVIDER_KEY) | assigned & ~number & ~prose, 1.0)
+        .when(assigned & number, None)
+        .when(assigned | number | value.contains("@")
               | F.lower("before").rlike(rf"(?:{'|'.join(HARMLESS)})\s*[=:#]?\s*$"), 0.0))
 
 
@@ -170,12 +200,25 @@ def remove_secrets(docs: DataFrame) -> DataFrame:
     The column ``source`` serves as path. All documents stay; null texts stay null.
     """
     judged = judge_findings(find_candidates(docs.select("doc_id", "text", F.col("source").alias("path"))))
+    # Values unlike words are masked wherever they recur in the text, others only where they were found.
+    recurs = (F.length("value") >= 6) & (F.col("value").rlike("[0-9]") | (F.col("features")[3] < 0.5))
     values = judged.where("is_secret").groupBy("text_key").agg(
-        F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("_secrets"))
+        F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.length("value")).alias("stop")))).alias("_spans"),
+        F.sort_array(F.collect_set(F.when(recurs, F.struct(F.length("value").alias("n"), "value"))), asc=False)
+        .alias("_secrets"))
     rows = docs.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("text_key")) \
         .join(values, "text_key", "left")
-    clean = F.when(F.col("_secrets").isNull(), F.col("_row.text")).otherwise(F.aggregate(
-        "_secrets", F.col("_row.text"), lambda text, found: F.replace(text, found["value"], F.lit(MASK))))
+    text = F.col("_row.text")
+
+    def mask(done: Column, span: Column) -> Column:
+        between = F.substr(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
+        return F.struct(F.when(span["start"] >= done["at"], F.concat(done["out"], between, F.lit(MASK)))
+                        .otherwise(done["out"]).alias("out"), F.greatest(done["at"], span["stop"]).alias("at"))
+
+    masked = F.aggregate("_spans", F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")), mask,
+                         lambda done: F.concat(done["out"], F.substr(text, (done["at"] + 1).cast("int"))))
+    clean = F.when(F.col("_spans").isNull(), text).otherwise(F.aggregate(
+        "_secrets", masked, lambda rest, found: F.replace(rest, found["value"], F.lit(MASK))))
     rows = rows.select("_row", clean.alias("_text"))
     size = F.length("_text").cast("long")
     changed = {"text": F.col("_text"), "n_chars": size}
@@ -183,8 +226,9 @@ def remove_secrets(docs: DataFrame) -> DataFrame:
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All candidates of all documents with the forest's verdict; values are shown by their ends only."""
+    """All candidates of all documents with the forest's verdict; long values are shown by their ends, short ones not at all."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.col("source").alias("path"))
     return judge_findings(find_candidates(docs)).select(
         "doc_id", "path", "start", F.length("value").alias("length"), "is_secret", "score",
-        F.concat(F.left("value", F.lit(4)), F.lit("..."), F.right("value", F.lit(2))).alias("shown"))
+        F.when(F.length("value") < 12, "...")
+        .otherwise(F.concat(F.left("value", F.lit(4)), F.lit("..."), F.right("value", F.lit(2)))).alias("shown"))

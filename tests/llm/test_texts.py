@@ -164,3 +164,19 @@ def test_secrets_are_masked_and_harmless_strings_stay(spark):
     got = {r.doc_id: r for r in secrets.remove_secrets(docs).collect()}
     assert len(got) == 81 and all(got[i].text == f'x token = "{secrets.MASK}" y' for i in range(40))
     assert all(got[r[0]].text == r[1] for r in rows[40:]) and got[0].n_chars == len(got[0].text) and got[0].value == "z"
+
+
+def test_values_after_a_credential_name_are_masked_whatever_they_look_like(spark):
+    # Made-up values, no real credentials.
+    letters = "qzxvkwjhgtrplmnbvcxzqwkjhgfdspwq"
+    assigned = ['password = "hunter2"', 'secret: "Tr0ub4dor&3"', f"token={letters}", '{"passwd": "a b;c"}']
+    rows = [(i, f"a hunter {text} and more", "s", 0) for i, text in enumerate(assigned * 10)]
+    rows += [(100 + i, f"mail a.b{i}@mail.example.com or 12345678901234{i:02d}", "s", 0) for i in range(40)]
+    got = secrets.remove_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long"))
+    texts = {r.doc_id: r.text for r in got.collect()}
+    m = secrets.MASK
+    assert [texts[i] for i in range(4)] == [f"a hunter {t} and more" for t in (
+        f'password = "{m}"', f'secret: "{m}"', f"token={m}", f'{{"passwd": "{m}"}}')]
+    assert all(texts[r[0]] == r[1] for r in rows[40:])
+    found = lambda text: [text[a:b] for a, b in secrets.candidates(text)]
+    assert found("?token=ab&key=c&x=1 monkeys: x, pwd: é!.") == ["ab", "c", "é!"]
