@@ -175,22 +175,30 @@ def plain_labels(findings: DataFrame) -> DataFrame:
 def judge_findings(findings: DataFrame, labelled: DataFrame | None = None, most: int = LABELLED) -> DataFrame:
     """``findings`` plus ``score`` (0 to 1) and ``is_secret``.
 
-    ``labelled`` has ``features, label``; at most ``most`` of its rows, chosen
-    by a hash of their features, train the forest. Labels of one kind only
-    cannot; then just the findings that are plainly secret count as such.
+    ``labelled`` has ``features, label``; at most ``most`` of its different
+    rows, chosen by a hash of their features, train the forest. Half of them
+    are of each label, or more where the other has fewer. Labels of one kind
+    only cannot train; then just the findings that are plainly secret count as
+    such. Keys in a provider's documented format are always secret.
     """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     known = (plain_labels(findings) if labelled is None else labelled).where("label IS NOT NULL")
-    sample = stored(known.select("features", "label").orderBy(F.xxhash64("features", "label")).limit(most), "labelled")
-    if sample.select("label").distinct().count() < 2:
+    known = stored(known.select("features", F.col("label").cast("double")).distinct(), "known")
+    sizes = dict(known.groupBy("label").count().collect())
+    no, yes = (known.where(F.col("label") == label).orderBy(F.xxhash64("features", "label")) for label in (0.0, 1.0))
+    n_no, n_yes = sizes.get(0.0, 0), sizes.get(1.0, 0)
+    if not n_no or not n_yes:
         return plain_labels(findings).withColumn("score", F.coalesce("label", F.lit(0.0))).drop("label") \
             .withColumn("is_secret", F.col("score") >= 0.5)
+    half = most // 2
+    sample = stored(no.limit(max(half, most - n_yes)).union(yes.limit(max(most - half, most - n_no))), "labelled")
     forest = RandomForestClassifier(featuresCol="_vector", numTrees=TREES, maxDepth=DEPTH, seed=7)
     model = forest.fit(sample.withColumn("_vector", array_to_vector("features")))
     judged = model.transform(findings.withColumn("_vector", array_to_vector("features")))
-    return judged.select(*findings.columns, vector_to_array("probability")[1].alias("score")) \
+    score = F.when(F.col("value").rlike(PROVIDER_KEY), 1.0).otherwise(vector_to_array("probability")[1])
+    return judged.select(*findings.columns, score.alias("score")) \
         .withColumn("is_secret", F.col("score") >= 0.5)
 
 

@@ -180,3 +180,12 @@ def test_values_after_a_credential_name_are_masked_whatever_they_look_like(spark
     assert all(texts[r[0]] == r[1] for r in rows[40:])
     found = lambda text: [text[a:b] for a, b in secrets.candidates(text)]
     assert found("?token=ab&key=c&x=1 monkeys: x, pwd: é!.") == ["ab", "c", "é!"]
+
+
+def test_copies_do_not_crowd_out_other_labelled_findings(spark):
+    labelled = [([float(label), float(i)], float(label)) for label in (0, 1) for i in range(10) for _ in range(50)]
+    # Made-up values; the last has a provider's format but is no real key.
+    findings = [("a", "", [1.0, 3.0]), ("b", "", [0.0, 3.0]), ("AKIA" + "Q7" * 8, "", [0.0, 3.0])]
+    got = secrets.judge_findings(spark.createDataFrame(findings, "value string, before string, features array<double>"),
+                                 spark.createDataFrame(labelled, "features array<double>, label double"), most=20)
+    assert {r.value[:4]: r.is_secret for r in got.collect()} == {"a": True, "b": False, "AKIA": True}
