@@ -1,4 +1,4 @@
-"""Exact deduplication over an extendible-hash index on the shared store.
+"""Exact deduplication by grouping, with an extendible-hash index on the shared store.
 
 Texts are equal when they are the same bytes once every run of ASCII white
 space is one space. One entry per distinct text goes into the index: copies
@@ -9,7 +9,8 @@ under one hash key.
 The index is a directory of buckets. Each bucket covers a range of hash keys
 and is written by the task that owns it. The directory doubles until no
 bucket holds more entries than its capacity; halves that fit together stay
-one bucket. Every document then looks up its entry.
+one bucket. Documents find their entry by a join on the text's hash, which does
+not need the directory.
 """
 
 from __future__ import annotations
