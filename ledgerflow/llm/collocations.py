@@ -3,7 +3,9 @@
 Texts are cut into shards whose words are numbered locally. Words of one
 language that are frequent enough get a global number, and every shard
 learns those of its own words by a join, so no task needs the whole
-dictionary. Phrases of two to four frequent words are then counted exactly:
+dictionary. Phrases of two to four frequent words are then counted exactly,
+first pairs, then longer phrases wherever each of their pairs may be frequent
+(a bit map of fixed size says so; it errs only towards counting more):
 
 * the word numbers of a phrase are packed into one wide number and permuted
   invertibly, which spreads phrases evenly and loses nothing;
@@ -35,11 +37,14 @@ BREAKS, MARK = b".,;:!?\n\x0b\x0c\r", b"."
 WORD_BYTES = byte_map(set(range(256)) - set(b" \t"), BREAKS, MARK[0])
 SHARD_WORDS, RANGE_PHRASES = 1 << 20, 1 << 21
 LONGEST = 4
+PAIR_BITS = 26
 
 
 def encode_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Rows ``lang, text`` as stored shards: ``tokens`` numbers the words of its
-    texts in order, and ``langs, words, counts`` say what the numbers mean."""
+    texts in order, and ``langs, words, counts`` say what the numbers mean.
+
+    The mark between pieces counts all words of its language."""
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         made, parts, numbers, size = 0, [], {}, 0
@@ -52,6 +57,9 @@ def encode_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
                 words += known
             tokens = np.concatenate([part + shift[lang] for lang, part in parts])
             counts = np.bincount(tokens, minlength=len(words))
+            for lang, known in numbers.items():
+                own, mark = slice(shift[lang], shift[lang] + len(known)), shift[lang] + known[MARK]
+                counts[mark] = counts[own].sum() - counts[mark]
             cells = [pa.array([first + made]), pa.array([langs], pa.list_(pa.string())), pa.array([words], pa.list_(pa.binary())),
                      pa.array([counts], pa.list_(pa.int64())), pa.array([tokens.astype("<i4").tobytes()], pa.binary())]
             return pa.record_batch(cells, names=names)
@@ -144,33 +152,73 @@ def unpack_filter(part: int, n: int, marks: bytes, remainders: bytes, lows: byte
     return high, _widen(lows, 2 * bits, n), total
 
 
-def _phrases(ids: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of two to four words of ``ids``, packed; no run crosses a zero."""
+def _pair_slot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return _mix(first << np.uint64(32) | second, 0) >> np.uint64(64 - PAIR_BITS)
+
+
+def pair_map(pairs: DataFrame) -> np.ndarray:
+    """Bit map of fixed size (8 MB) with a bit set for each row ``ids`` of two words."""
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = (batch.column(i).to_numpy().astype(np.uint64) for i in (0, 1))
+            yield pa.record_batch([pa.array(_pair_slot(first, second).astype(np.int64))], names=["slot"])
+
+    bits = pairs.select(F.get("ids", F.lit(0)), F.get("ids", F.lit(1))).mapInArrow(slots, "slot long") \
+        .groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 AS int)))").alias("bits"))
+    out = np.zeros(1 << PAIR_BITS - 6, "<i8")
+    found = bits.toPandas()
+    out[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return out.view(np.uint8)
+
+
+def _phrases(ids: np.ndarray, bits: int, pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of words of ``ids``, packed, or with a map of frequent pairs
+    all runs of three and four whose pairs are in it; no run crosses a zero."""
     a, b, c, d = (np.concatenate([ids[k:], np.zeros(k, np.uint64)]) for k in range(LONGEST))
-    two = (a > 0) & (b > 0)
-    three = two & (c > 0)
-    four = three & (d > 0)
-    width = np.uint64(bits)
-    pairs = a << width | b
-    return (np.concatenate([pairs[two], pairs[three], pairs[four]]),
-            np.concatenate([np.zeros(two.sum(), np.uint64), c[three] << width, (c << width | d)[four]]))
+    width, two = np.uint64(bits), (a > 0) & (b > 0)
+    if pairs is None:
+        return (a << width | b)[two], np.zeros(two.sum(), np.uint64)
+    slot = _pair_slot(a, b)
+    two &= (pairs[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    three = two & np.append(two[1:], False)
+    four = three & np.append(three[1:], False)
+    return (np.concatenate([(a << width | b)[three], (a << width | b)[four]]),
+            np.concatenate([(c << width)[three], (c << width | d)[four]]))
 
 
-def count_phrases(shards: DataFrame, known: DataFrame, least: int, bits: int, lead: int) -> DataFrame:
-    """``ids, a``: every phrase that occurs ``least`` times or more, as word numbers.
+def number_tokens(shards: DataFrame, known: DataFrame) -> DataFrame:
+    """``shards`` as stored global word numbers ``ids``; words that are not known become 0.
 
     ``known`` has for each ``shard`` its frequent words, as the local number
-    shifted by 32 bits with the global one below it. Numbers take ``bits``
-    bits; the first ``lead`` bits of a permuted phrase are its range.
+    shifted by 32 bits with the global one below it.
     """
-    def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens, known in zip(*batch.columns):
                 local = np.frombuffer(tokens.as_py(), "<i4")
                 known = known.values.to_numpy(zero_copy_only=False)
-                table = np.zeros(max(int(local.max()), int(known.max() >> 32)) + 1, np.uint64)
+                table = np.zeros(max(int(local.max()), int(known.max() >> 32)) + 1, "<u4")
                 table[known >> 32] = known & 0xFFFFFFFF
-                high, low = permute(*_phrases(table[local], bits), bits)
+                yield pa.record_batch([pa.array([table[local].tobytes()], pa.binary())], names=["ids"])
+
+    return stored(shards.select("shard", "tokens").join(known, "shard").select("tokens", "known")
+                  .mapInArrow(number, "ids binary"), "numbered-shards")
+
+
+def count_phrases(texts: DataFrame, least: int, bits: int, lead: int, pairs: np.ndarray | None = None) -> DataFrame:
+    """``ids, a``: the pairs that occur ``least`` times or more in ``texts``, or
+    with a map of frequent pairs the phrases of three and four words.
+
+    Word numbers take ``bits`` bits; the first ``lead`` bits of a permuted
+    phrase are its range.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+
+    def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids in batch.column(0):
+                ids = np.frombuffer(ids.as_py(), "<u4").astype(np.uint64)
+                high, low = permute(*_phrases(ids, bits, shared.value), bits)
                 high, low, n = tally(high, low, np.ones(len(high), np.int64), bits)
                 part, first = np.unique(high >> np.uint64(2 * bits - lead), return_index=True)
                 rows = [(p, *pack_filter(high[i:j], low[i:j], n[i:j], bits, lead))
@@ -183,14 +231,15 @@ def count_phrases(shards: DataFrame, known: DataFrame, least: int, bits: int, le
         high, low, n = tally(*(np.concatenate(x) for x in zip(*parts)), bits)
         high, low = permute(high[n >= least], low[n >= least], bits, back=True)
         width, mask = np.uint64(bits), np.uint64((1 << bits) - 1)
-        words = [(x.astype(np.int64)) for x in (high >> width, high & mask, low >> width, low & mask)]
+        words = [x.astype(np.int64) for x in (high >> width, high & mask, low >> width, low & mask)]
         return pa.table([*words, n[n >= least]], names=["w1", "w2", "w3", "w4", "a"])
 
     names = ["part", "n", "marks", "remainders", "lows", "more", "counts"]
-    merged = shards.select("shard", "tokens").join(known, "shard").select("tokens", "known").mapInArrow(
+    merged = texts.mapInArrow(
         filters, "part long, n long, marks binary, remainders binary, lows binary, more binary, counts binary") \
         .groupBy("part").applyInArrow(merge, "w1 long, w2 long, w3 long, w4 long, a long")
-    return merged.select(F.filter(F.array("w1", "w2", "w3", "w4"), lambda w: w > 0).alias("ids"), "a")
+    return stored(merged.select(F.filter(F.array("w1", "w2", "w3", "w4"), lambda w: w > 0).alias("ids"), "a"),
+                  "frequent-phrases")
 
 
 def _weakest_cuts(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -224,20 +273,23 @@ def mine_collocations(docs: DataFrame, least: int = 30, top: int = 2000, shard_w
     ``und``; null texts are empty. An empty table gives an empty result.
     """
     shards = encode_shards(docs, shard_words)
-    entries = stored(shards.select("shard", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("local", "of")).select(
+    entries = shards.select("shard", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("local", "of")).select(
         "shard", "local", F.col("of.langs").alias("lang"), F.col("of.words").cast("string").alias("word"),
-        F.col("of.counts").alias("n")).where(F.col("word") != MARK.decode()), "shard-words")
-    totals = entries.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = entries.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        F.col("of.counts").alias("n"))
+    mark = F.col("word") == MARK.decode()
+    totals = entries.where(mark).groupBy("lang").agg(F.sum("n").alias("n"))
+    frequent = entries.where(~mark).groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     words = stored(number_rows(frequent.withColumn("all", F.lit("")), "all", ["lang", "word"])
                    .select((F.col("place") + 1).alias("id"), "lang", "word", "n"), "frequent-words")
 
     size, most = words.agg(F.max("id"), F.sum("n")).first()
     bits = (size or 1).bit_length()
-    lead = min(2 * bits, ((LONGEST - 1) * (most or 0) // range_phrases).bit_length())
+    lead = min(2 * bits, ((LONGEST - 2) * (most or 0) // range_phrases).bit_length())
     known = entries.join(words, ["lang", "word"]).groupBy("shard").agg(
         F.collect_list(F.shiftleft(F.col("local").cast("long"), 32).bitwiseOR(F.col("id"))).alias("known"))
-    phrases = stored(count_phrases(shards, known, least, bits, lead), "frequent-phrases")
+    texts = number_tokens(shards, known)
+    pairs = count_phrases(texts, least, bits, lead)
+    phrases = pairs.unionByName(count_phrases(texts, least, bits, lead, pair_map(pairs)))
 
     kept = _drop_parts(_weakest_cuts(phrases, words), phrases) \
         .join(words.select(F.col("id"), "lang"), F.get("ids", F.lit(0)) == F.col("id")).drop("id")
