@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than apart.
 
-Texts are cut into shards whose words are numbered locally. Words of one
-language that are frequent enough get a global number, and every shard
-learns those of its own words by a join, so no task needs the whole
-dictionary. Phrases of two to four frequent words are then counted exactly,
+Texts are cut into shards of about half a million words, numbered within the
+shard. Words of one language that are frequent enough get a global number,
+and every shard learns those of its own words by a join, so no task needs the
+whole dictionary. Phrases of two to four frequent words are then counted exactly,
 first pairs, then longer phrases wherever each of their pairs may be frequent
 (a bit map of fixed size says so; it errs only towards counting more):
 
@@ -35,7 +35,7 @@ from ledgerflow.sources.tables import read_table, stored
 # Pieces end at these bytes; the mark that replaces them cannot be in a word.
 BREAKS, MARK = b".,;:!?\n\x0b\x0c\r", b"."
 WORD_BYTES = byte_map(set(range(256)) - set(b" \t"), BREAKS, MARK[0])
-SHARD_WORDS, RANGE_PHRASES = 1 << 20, 1 << 21
+SHARD_WORDS, RANGE_PHRASES = 1 << 19, 1 << 20
 LONGEST = 4
 PAIR_BITS = 26
 
