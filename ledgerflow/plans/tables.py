@@ -2,28 +2,23 @@
 and the current ledger merged from successive loads.
 
 Tables live under the session's shared folder and are replaced atomically
-(see :class:`ledgerflow.sources.tables.VersionedTable`).
+(see :class:`ledgerflow.sources.tables.VersionedTable` and ``PartitionedTable``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.operators import audit
-from ledgerflow.session import job_dir, source_key
-from ledgerflow.sources.tables import (
-    VersionedTable,
-    content_key,
-    layout_by,
-    materialize,
-    read_table,
-    replace_and_read,
-)
+from ledgerflow.session import job_dir
+from ledgerflow.sources.tables import PartitionedTable, layout_by, read_table, replace_and_read
+from ledgerflow.streaming.jobs import merge_ledger_stream, run_stream, table_stream
+from ledgerflow.streaming.progress import kept_state
 
 # Version of the merged ledger's stored layout, kept across runs; bump it
 # when the layout changes so a rerun starts a new table.
-MERGED_LAYOUT_VERSION = 1
+MERGED_LAYOUT_VERSION = 2
 
 LEDGER_LAYOUT = {"partition_by": ["data_referencia"], "sort_within": ["registro_ans", "descricao"]}
 
@@ -62,17 +57,24 @@ SELECT l.*, o.razao_social, o.modalidade, o.uf FROM ledger l LEFT JOIN operadora
 """
 
 
+def current_ledger(spark: SparkSession, root: str, schema: T.StructType) -> PartitionedTable:
+    """The stored ledger that loads are merged into, replaceable date by date."""
+    names = audit.LEDGER_COLUMNS
+    return PartitionedTable(spark, root, "data_referencia", T.StructType([schema[n] for n in names]), ("registro_ans",))
+
+
 def upsert_ledger_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current ledger: each account key keeps only its latest load.
 
-    Loads are merged into a table kept for the present ledger files, in
-    ``loaded_at`` order; a rerun over unchanged files merges only the loads
-    not merged yet, so a stopped run resumes. See :func:`merge_new_loads`.
+    The merged table is kept between runs. A later run reads only ledger
+    files that were added, and rewrites only the reporting dates they touch;
+    it starts over if a file that was merged is changed or gone.
     """
-    ledger = read_table(spark, data_dir, "ledger")
-    table = VersionedTable(spark, job_dir(spark, f"current_ledger-v{MERGED_LAYOUT_VERSION}",
-                                          f"{source_key(data_dir)}-{content_key(spark, data_dir, 'ledger')}"))
-    return merge_new_loads(spark, table, ledger)
+    loads = table_stream(spark, data_dir, "ledger")
+    with kept_state(spark, f"current_ledger-v{MERGED_LAYOUT_VERSION}", data_dir, "ledger") as base:
+        table = current_ledger(spark, f"{base}/ledger", loads.schema)
+        run_stream(merge_ledger_stream(spark, loads, table, f"{base}/checkpoint"))
+    return table.read()
 
 
 UPSERT_LEDGER_LOADS_SQL = """
@@ -81,41 +83,3 @@ WITH m AS (SELECT *, max(loaded_at) OVER (PARTITION BY data_referencia, registro
 SELECT DISTINCT data_referencia, registro_ans, cd_conta_contabil, descricao, saldo_inicial, saldo_final,
        source_file, loaded_at FROM m WHERE loaded_at = mx
 """
-
-
-def merge_new_loads(spark: SparkSession, table: VersionedTable, loads: DataFrame,
-                    batches: int = 1) -> DataFrame:
-    """Merge the loads not yet in ``table``, oldest first, in up to
-    ``batches`` steps, each stored as a new version of the table.
-
-    The ``loaded_at`` values merged so far are recorded in a ``_loads``
-    table after each step. After a stop, a rerun merges what is not
-    recorded; a step that was stored but not recorded is merged again,
-    which changes nothing, since a merge keeps the latest load per key and
-    collapses exact repeats.
-    """
-    from pyspark.sql import Window
-
-    done = VersionedTable(spark, f"{table.root}/_loads")
-    recorded = done.read() if done.exists() else None
-    pending = loads if recorded is None else loads.join(recorded, "loaded_at", "left_anti")
-    # One row per pending load (load metadata, not ledger rows), numbered in
-    # time order; the steps are consecutive ranges of these numbers.
-    order = Window.orderBy("loaded_at")
-    numbered = materialize(
-        pending.select("loaded_at").distinct().withColumn("_i", F.row_number().over(order) - 1))
-    n = numbered.count()
-    step = max(1, -(-n // max(1, batches)))
-    for lo in range(0, n, step):
-        group = numbered.where((F.col("_i") >= lo) & (F.col("_i") < lo + step)).select("loaded_at")
-        current = table.read() if table.exists() else None
-        batch = pending.join(group, "loaded_at", "left_semi")
-        merged = layout_by(audit.merge_loads(current, batch), "data_referencia")
-        table.replace(merged, partition_by=["data_referencia"], sort_within=["registro_ans"])
-        record = group if recorded is None else recorded.unionByName(group)
-        done.replace(record.coalesce(1))
-        recorded = done.read()
-    if not table.exists():
-        return loads.select(*audit.LEDGER_COLUMNS).limit(0)
-    schema = loads.select(*audit.LEDGER_COLUMNS).schema
-    return spark.read.schema(schema).parquet(table.current_path()).select(*audit.LEDGER_COLUMNS)

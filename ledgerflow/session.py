@@ -69,20 +69,25 @@ def ship_package(spark: SparkSession) -> str:
     zipped into the shared folder once per call and added to the session's
     Python path. Not needed where the package is installed on every node.
     """
+    import io
     import zipfile
 
+    from ledgerflow.sources.filestore import OutputFile
+
     package_root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), "ledgerflow", "python",
-                          f"ledgerflow-{os.getpid()}-{id(spark)}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_root):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_root)))
+    target = f"{shared_uri(spark)}/ledgerflow/python/ledgerflow-{run_id()}.zip"
+    out = OutputFile(target)
+    out.write(packed.getvalue())
+    out.publish()
     spark.sparkContext.addPyFile(target)
-    return target
+    return target.removeprefix("file:")
 
 
 def source_key(path: str) -> str:

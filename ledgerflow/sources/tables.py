@@ -7,6 +7,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Tables of the open-data service, one Parquet dataset each.
 TABLES = ("ledger", "operadoras", "csv_lines", "web_pages", "archives", "page_cells", "fetched_files")
@@ -30,21 +32,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def content_key(spark: SparkSession, folder: str, name: str) -> str:
-    """A short name for the present files of one table: it changes with their
-    paths, sizes or times, so state kept under it never outlives its input."""
-    import hashlib
+def table_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table: the part files of ``<name>.parquet``
+    if that is a folder, else the files named ``<name>*.parquet``."""
+    path = f"{folder}/{name}.parquet"
+    return (path, "*.parquet") if is_folder(spark, path) else (folder, f"{name}*.parquet")
 
-    _, fs, root = _fs(spark, folder)
-    waiting = [s.getPath() for s in fs.listStatus(root) if str(s.getPath().getName()).startswith(name)]
-    seen = []
-    while waiting:
-        for status in fs.listStatus(waiting.pop()):
-            if status.isDirectory():
-                waiting.append(status.getPath())
-            else:
-                seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+def list_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``path, length, modificationTime`` of a table's present files; their content is not read."""
+    where, pattern = table_location(spark, folder, name)
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(where) \
+        .select("path", "length", "modificationTime")
 
 
 def layout_by(df: DataFrame, column: str) -> DataFrame:
@@ -162,3 +161,52 @@ def replace_and_read(spark: SparkSession, root: str, df: DataFrame,
     # Reading with the written schema keeps partition columns typed as they
     # were (a date stays a date) and the column order unchanged.
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+class PartitionedTable:
+    """A table stored by the values of one column, each of which can be replaced alone.
+
+    Every write goes to a folder of its own. A small manifest, itself a
+    versioned table, names the folder that holds each value's rows now, so
+    committing the manifest switches all values of a write at once, and
+    values that it doesn't touch keep their files. Nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, column: str, schema: T.StructType,
+                 sort_within: tuple[str, ...] = ()):
+        self.spark, self.root, self.column = spark, root.rstrip("/"), column
+        self.schema, self.sort_within = schema, list(sort_within)
+        self.manifest = VersionedTable(spark, f"{self.root}/manifest")
+
+    def folders(self) -> dict[str | None, str]:
+        """The write folder that holds each value (as text) now."""
+        return {r.value: r.write for r in self.manifest.read().collect()} if self.manifest.exists() else {}
+
+    def read(self, values: set[str | None] | None = None) -> DataFrame:
+        """The whole table, or only the rows of ``values`` (as text)."""
+        held = {v: w for v, w in self.folders().items() if values is None or v in values}
+        if not held:
+            return self.spark.createDataFrame([], self.schema)
+        # The write is a partition column too, so that one table can span several writes.
+        schema = T.StructType([f for f in self.schema if f.name != self.column]
+                              + [T.StructField("_write", T.StringType()), self.schema[self.column]])
+        paths = [f"{self.root}/rows/_write={w}/{self.column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+                 for v, w in held.items()]
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/rows").parquet(*paths) \
+            .select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, values: set[str | None]) -> None:
+        """Let ``rows`` be all rows of ``values``; values without any leave the table."""
+        write = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/rows/_write={write}"
+        layout_by(rows, self.column).sortWithinPartitions(self.column, *self.sort_within) \
+            .write.partitionBy(self.column).parquet(path)
+        kept = {v: w for v, w in self.folders().items() if v not in values}
+        written = self.spark.read.schema(self.schema).parquet(path)
+        kept |= {v: write for v in distinct_values(written, self.column)}
+        self.manifest.replace(self.spark.createDataFrame(list(kept.items()), "value string, write string").coalesce(1))
+
+
+def distinct_values(df: DataFrame, column: str) -> set[str | None]:
+    """The values of a column with few of them, such as reporting dates, as text."""
+    return {r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()}

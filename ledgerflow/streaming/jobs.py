@@ -13,6 +13,9 @@ the same folders neither loses nor repeats input.
   upserts the changed totals (full values, not deltas, so replaying a batch
   after a failure writes the same table) into a replaceable table, and the
   top-ten report is recomputed from it.
+
+Jobs over a data folder go on from where their last run stopped when files
+were added (see :mod:`ledgerflow.streaming.progress`).
 """
 
 from __future__ import annotations
@@ -21,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.claims import CLAIMS_PATTERN, matches_claims
-from ledgerflow.operators import archives, csvfiles
+from ledgerflow.operators import archives, audit, csvfiles
 from ledgerflow.operators.ledger import DATE, KEY, top_k
-from ledgerflow.session import job_dir, source_key
-from ledgerflow.sources.tables import VersionedTable, content_key, is_folder, read_table
+from ledgerflow.sources.tables import PartitionedTable, VersionedTable, distinct_values, read_table, table_location
+from ledgerflow.streaming.progress import kept_state
 
 
 # Rows of the streamed ledger load, as the file sink stores them.
@@ -38,9 +41,7 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
     """A file stream over the Parquet files of ``folder``, with the schema taken
     from the files. With ``name``, the table is either the part files of the
     folder ``<name>.parquet`` or files named ``<name>*.parquet``."""
-    if name and is_folder(spark, f"{folder}/{name}.parquet"):
-        folder, name = f"{folder}/{name}.parquet", None
-    glob = f"{name}*.parquet" if name else "*.parquet"
+    folder, glob = table_location(spark, folder, name) if name else (folder, "*.parquet")
     batch = spark.read.option("pathGlobFilter", glob).parquet(folder)
     reader = spark.readStream.schema(batch.schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -48,24 +49,18 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
     return reader.parquet(folder)
 
 
-def _run(query) -> None:
+def run_stream(query) -> int:
+    """Wait for the query's end and return how many input rows it read."""
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    return sum(p["numInputRows"] for p in query.recentProgress)
 
 
 # Version of the streams' state and output layout. Checkpointed state only
 # fits the query that wrote it, so a change to a stream's plan bumps this and
 # the stream starts over in new folders.
-STATE_VERSION = 1
-
-
-def state_dir(spark: SparkSession, job: str, source: str, *tables: str) -> str:
-    """Folder for the checkpoints and outputs of one job over the present
-    files of ``tables``: a restart over unchanged files resumes where the last
-    run stopped, and changed files start over."""
-    files = [content_key(spark, source, table) for table in tables]
-    return job_dir(spark, "streams", f"{job}-v{STATE_VERSION}", "-".join([source_key(source), *files]))
+STATE_VERSION = 2
 
 
 def load_ledger_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
@@ -141,7 +136,6 @@ def top_expenses_stream(spark: SparkSession, ledger: DataFrame, registry: DataFr
     per_key = (ledger.where(F.col(DATE).isNotNull())
                .groupBy(DATE, KEY).agg(F.sum(F.when(match, F.col("saldo_final"))).alias("total_despesas"),
                                        F.count(F.when(match, F.lit(1))).alias("n_claims")))
-    reg = registry.select(KEY, "razao_social")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -149,9 +143,7 @@ def top_expenses_stream(spark: SparkSession, ledger: DataFrame, registry: DataFr
             current = _upsert(spark, state, batch, [DATE, KEY])
         finally:
             batch.unpersist()
-        latest = current.where(F.col(DATE) == current.select(F.max(DATE)).scalar())
-        ranked = top_k(latest.where(F.col("n_claims") > 0).join(reg, KEY), "total_despesas", k)
-        report.replace(ranked.select(KEY, "razao_social", "total_despesas").coalesce(1))
+        store_top_expenses(current, registry, report, k)
 
     writer = (per_key.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(apply))
@@ -159,6 +151,14 @@ def top_expenses_stream(spark: SparkSession, ledger: DataFrame, registry: DataFr
     return writer.start()
 
 
+def store_top_expenses(totals: DataFrame, registry: DataFrame, report: VersionedTable, k: int = 10) -> None:
+    """Rank the latest date of the kept ``totals`` and store it as the new report."""
+    latest = totals.where(F.col(DATE) == totals.select(F.max(DATE)).scalar())
+    ranked = top_k(latest.where(F.col("n_claims") > 0).join(registry.select(KEY, "razao_social"), KEY),
+                   "total_despesas", k)
+    report.replace(ranked.select(KEY, "razao_social", "total_despesas").coalesce(1))
+
+
 def read_report(spark: SparkSession, report: VersionedTable) -> DataFrame:
     """The latest report ordered as ranked (total descending, nulls first, then key)."""
     if not report.exists():
@@ -172,26 +172,25 @@ def read_report(spark: SparkSession, report: VersionedTable) -> DataFrame:
 
 def stream_ledger_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ledger rows loaded continuously from CSV lines (rejects under ok=false)."""
-    base = state_dir(spark, "ledger_file_loads", data_dir, "csv_lines")
-    _run(load_ledger_stream(spark, table_stream(spark, data_dir, "csv_lines"), f"{base}/out",
-                            f"{base}/checkpoint"))
+    with kept_state(spark, f"ledger_file_loads-v{STATE_VERSION}", data_dir, "csv_lines") as base:
+        run_stream(load_ledger_stream(spark, table_stream(spark, data_dir, "csv_lines"), f"{base}/out", f"{base}/checkpoint"))
     return read_loaded_lines(spark, f"{base}/out").select(
         "file_path", "line_no", *csvfiles.LEDGER_FIELDS, "ok")
 
 
 def stream_archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive members unpacked once each as downloads arrive."""
-    base = state_dir(spark, "archive_unpack", data_dir, "archives")
-    _run(unpack_stream(spark, table_stream(spark, data_dir, "archives"), f"{base}/out", f"{base}/checkpoint"))
+    with kept_state(spark, f"archive_unpack-v{STATE_VERSION}", data_dir, "archives") as base:
+        run_stream(unpack_stream(spark, table_stream(spark, data_dir, "archives"), f"{base}/out", f"{base}/checkpoint"))
     return spark.read.schema(archives.UNPACK_SCHEMA).parquet(f"{base}/out").select(
         "path", "member_index", "member", "content", "ok")
 
 
 def streaming_claims_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-insurer, per-quarter claims totals kept current from a ledger stream."""
-    base = state_dir(spark, "claims_history", data_dir, "ledger")
-    table = VersionedTable(spark, f"{base}/totals")
-    _run(claims_history_stream(spark, table_stream(spark, data_dir, "ledger"), table, f"{base}/checkpoint"))
+    with kept_state(spark, f"claims_history-v{STATE_VERSION}", data_dir, "ledger") as base:
+        table = VersionedTable(spark, f"{base}/totals")
+        run_stream(claims_history_stream(spark, table_stream(spark, data_dir, "ledger"), table, f"{base}/checkpoint"))
     if not table.exists():
         return spark.createDataFrame([], "registro_ans bigint, data_referencia date, "
                                          "total_despesas decimal(28,2), n_rows bigint")
@@ -199,11 +198,37 @@ def streaming_claims_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_top_expenses_latest_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship report kept current from a ledger stream."""
-    base = state_dir(spark, "top_expenses", data_dir, "ledger", "operadoras")
-    state = VersionedTable(spark, f"{base}/state")
-    report = VersionedTable(spark, f"{base}/report")
+    """The flagship report kept current from a ledger stream; a changed
+    registry shows in the report even if no ledger rows arrived."""
     registry = read_table(spark, data_dir, "operadoras")
-    _run(top_expenses_stream(spark, table_stream(spark, data_dir, "ledger"), registry, state, report,
-                             f"{base}/checkpoint"))
+    with kept_state(spark, f"top_expenses-v{STATE_VERSION}", data_dir, "ledger") as base:
+        state, report = VersionedTable(spark, f"{base}/state"), VersionedTable(spark, f"{base}/report")
+        read = run_stream(top_expenses_stream(spark, table_stream(spark, data_dir, "ledger"), registry, state, report,
+                                        f"{base}/checkpoint"))
+    if not read and state.exists():
+        store_top_expenses(state.read(), registry, report)
     return read_report(spark, report)
+
+
+def merge_into_dates(table: PartitionedTable, loads: DataFrame) -> None:
+    """Merge ``loads`` into the stored current ledger. Only the reporting
+    dates that they hold are read and written again."""
+    loads = loads.select(*audit.LEDGER_COLUMNS).persist()
+    try:
+        dates = distinct_values(loads, DATE)
+        if dates:
+            table.replace(audit.merge_loads(table.read(dates), loads), dates)
+    finally:
+        loads.unpersist()
+
+
+def merge_ledger_stream(spark: SparkSession, ledger: DataFrame, table: PartitionedTable, checkpoint: str,
+                        available_now: bool = True):
+    """Start merging arriving loads into the current ledger; returns the query.
+
+    A batch that is repeated after a stop changes nothing.
+    """
+    writer = ledger.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _: merge_into_dates(table, batch))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -49,9 +49,9 @@ def test_ledger_file_loads_resume(spark, tmp_out):
     watched, release = staged(tmp_out, "csv_lines")
     out, ck = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ck")
     release([0, 1])
-    jobs._run(jobs.load_ledger_stream(spark, jobs.table_stream(spark, watched, "csv_lines", 1), out, ck))
+    jobs.run_stream(jobs.load_ledger_stream(spark, jobs.table_stream(spark, watched, "csv_lines", 1), out, ck))
     release([2, 3])
-    jobs._run(jobs.load_ledger_stream(spark, jobs.table_stream(spark, watched, "csv_lines", 1), out, ck))
+    jobs.run_stream(jobs.load_ledger_stream(spark, jobs.table_stream(spark, watched, "csv_lines", 1), out, ck))
     got = jobs.read_loaded_lines(spark, out).drop("error").toPandas()
     lines = spark.read.parquet(os.path.join(data_root(), "sf0.01", "csv_lines.parquet"))
     exp = csvfiles.load_ledger_lines(lines).drop("error").toPandas()
@@ -63,9 +63,9 @@ def test_archive_unpack_resume(spark, tmp_out):
     watched, release = staged(tmp_out, "archives", "sf0.1", parts=3)
     out, ck = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ck")
     release([0])
-    jobs._run(jobs.unpack_stream(spark, jobs.table_stream(spark, watched, "archives"), out, ck))
+    jobs.run_stream(jobs.unpack_stream(spark, jobs.table_stream(spark, watched, "archives"), out, ck))
     release([1, 2])
-    jobs._run(jobs.unpack_stream(spark, jobs.table_stream(spark, watched, "archives"), out, ck))
+    jobs.run_stream(jobs.unpack_stream(spark, jobs.table_stream(spark, watched, "archives"), out, ck))
     got = spark.read.parquet(out).drop("error").toPandas()
     files = spark.read.parquet(os.path.join(data_root(), "sf0.1", "archives.parquet"))
     exp = archives.unpack(files).drop("error").toPandas()
@@ -82,8 +82,8 @@ def test_claims_history_and_top_expenses_resume(spark, tmp_out):
     ck1, ck2 = os.path.join(tmp_out, "ck1"), os.path.join(tmp_out, "ck2")
 
     def run_both():
-        jobs._run(jobs.claims_history_stream(spark, jobs.table_stream(spark, watched, "ledger", 1), hist, ck1))
-        jobs._run(jobs.top_expenses_stream(spark, jobs.table_stream(spark, watched, "ledger", 1),
+        jobs.run_stream(jobs.claims_history_stream(spark, jobs.table_stream(spark, watched, "ledger", 1), hist, ck1))
+        jobs.run_stream(jobs.top_expenses_stream(spark, jobs.table_stream(spark, watched, "ledger", 1),
                                            registry, state, report, ck2))
 
     release([0, 1])

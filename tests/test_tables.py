@@ -11,6 +11,7 @@ from conftest import data_root, duck
 from ledgerflow.operators import audit
 from ledgerflow.plans import tables
 from ledgerflow.sources.tables import VersionedTable
+from ledgerflow.streaming.jobs import merge_into_dates
 
 COLS = audit.LEDGER_COLUMNS
 
@@ -37,25 +38,34 @@ def test_upsert_one_by_one_equals_all_at_once(spark, folder, tmp_out):
     d = os.path.join(data_root(), folder)
     ledger = spark.read.parquet(os.path.join(d, "ledger.parquet"))
     expected = duck(d).execute(UPSERT_SQL).df()
-    all_at_once = tables.merge_new_loads(spark, VersionedTable(spark, f"{tmp_out}/a"), ledger)
-    assert diff(all_at_once.toPandas(), expected) is None
-    stepwise = VersionedTable(spark, f"{tmp_out}/b")
-    got = tables.merge_new_loads(spark, stepwise, ledger, batches=5)
-    assert len(stepwise.versions()) == 5
-    assert diff(got.toPandas(), expected) is None
-    # A rerun with nothing new leaves the table as it is.
-    rerun = tables.merge_new_loads(spark, stepwise, ledger)
-    assert diff(rerun.toPandas(), expected) is None
-
-
-def test_upsert_resumes_after_stop(spark, sf01, tmp_out):
-    ledger = spark.read.parquet(os.path.join(sf01, "ledger.parquet"))
+    schema = ledger.schema
+    all_at_once = tables.current_ledger(spark, f"{tmp_out}/a", schema)
+    merge_into_dates(all_at_once, ledger)
+    assert diff(all_at_once.read().toPandas(), expected) is None
+    stepwise = tables.current_ledger(spark, f"{tmp_out}/b", schema)
     times = sorted(r[0] for r in ledger.select("loaded_at").distinct().collect())
-    table = VersionedTable(spark, tmp_out)
-    early = ledger.where(ledger.loaded_at <= times[len(times) // 2])
-    tables.merge_new_loads(spark, table, early)
-    # The stop happened after storing a later step but before recording it:
-    # store the full merge without touching the _loads record.
-    table.replace(audit.merge_loads(table.read(), ledger.where(ledger.loaded_at == times[-1])))
-    resumed = tables.merge_new_loads(spark, table, ledger)
-    assert diff(resumed.toPandas(), duck(sf01).execute(UPSERT_SQL).df()) is None
+    step = -(-len(times) // 5)
+    # Newest loads first: their order doesn't matter.
+    for first in reversed(range(0, len(times), step)):
+        merge_into_dates(stepwise, ledger.where(ledger.loaded_at.isin(times[first:first + step])))
+    assert diff(stepwise.read().toPandas(), expected) is None
+    # Merging a load again leaves the table as it is.
+    merge_into_dates(stepwise, ledger.where(ledger.loaded_at == times[0]))
+    assert diff(stepwise.read().toPandas(), expected) is None
+
+
+def test_a_load_rewrites_only_its_dates(spark, sf01, tmp_out):
+    ledger = spark.read.parquet(os.path.join(sf01, "ledger.parquet"))
+    table = tables.current_ledger(spark, tmp_out, ledger.schema)
+    merge_into_dates(table, ledger)
+    before = table.folders()
+    quarter = ledger.where("data_referencia = DATE'2023-04-01'")
+    merge_into_dates(table, quarter)
+    after = table.folders()
+    assert {v for v in after if after[v] != before[v]} == {"2023-04-01"} and len(after) > 10
+    assert diff(table.read().toPandas(), duck(sf01).execute(UPSERT_SQL).df()) is None
+    # A value left without rows leaves the table; an unfinished write is not seen.
+    table.replace(quarter.limit(0), {"2023-04-01"})
+    quarter.write.partitionBy("data_referencia").parquet(f"{tmp_out}/rows/_write=unfinished")
+    assert table.folders() == {v: w for v, w in before.items() if v != "2023-04-01"}
+    assert table.read().where("data_referencia = DATE'2023-04-01'").count() == 0
