@@ -26,6 +26,9 @@ UNPACK_SCHEMA = ("path string, member_index int, member string, content binary,
 # Default cap on the bytes unpacked from one archive (4 GiB).
 DEFAULT_MAX_UNPACKED = 4 << 30
 
+# The most bytes that fit one binary cell.
+MAX_CELL = (1 << 31) - (1 << 20)
+
 
 def route(files: DataFrame) -> DataFrame:
     """Kind by file name only: ``zip`` to unpack, ``csv`` to clean, else ``other``."""
@@ -36,12 +39,11 @@ def route(files: DataFrame) -> DataFrame:
 
 def member_escapes(name: str) -> bool:
     """True when a member name would land outside the folder it is unpacked to."""
-    n = name.replace("\\", "/")
-    return n.startswith("/") or (len(n) > 1 and n[1] == ":") or ".." in n.split("/")
+    return name.startswith("/") or ".." in name.split("/")
 
 
-def unpack_zip(path: str, content: bytes, max_unpacked: int = DEFAULT_MAX_UNPACKED
-               ) -> Iterator[tuple]:
+def unpack_zip(path: str, content: bytes, max_unpacked: int = DEFAULT_MAX_UNPACKED,
+               max_cell: int = MAX_CELL) -> Iterator[tuple]:
     """Rows ``(path, member_index, member, content, ok, error)`` of one archive."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -55,6 +57,9 @@ def unpack_zip(path: str, content: bytes, max_unpacked: int = DEFAULT_MAX_UNPACK
         if member_escapes(name):
             yield (path, i, name, None, False, "member name escapes the target folder")
             continue
+        if info.file_size > max_cell:
+            yield (path, i, name, None, False, "member is too large for a cell")
+            continue
         if total + info.file_size > max_unpacked:
             yield (path, i, name, None, False, "archive exceeds the unpacked size cap")
             continue

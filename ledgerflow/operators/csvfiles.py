@@ -9,7 +9,7 @@ text writer, which streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import (
@@ -80,6 +80,39 @@ def split_file_lines(files: DataFrame, name: str, content: str) -> DataFrame:
         .withColumn("line_no", F.col("line_no").cast("long"))
 
 
+def join_quoted_lines(lines: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """CSV records of the physical lines ``(file_path, line_no, line)``.
+
+    A line break inside double quotes belongs to the value, so the lines
+    around it are one record. Gives ``file_path, record_no, line_no`` (of the
+    record's first line), ``line`` and ``closed``. A file whose last quote
+    stays open is given line by line, with ``closed`` false.
+
+    A file is worked on in chunks of lines. Whether a chunk starts inside
+    quotes follows from the number of quotes in those before it, one row each.
+    """
+    key = ["file_path", "_chunk"]
+    within, earlier = Window.partitionBy(*key).orderBy("line_no"), Window.partitionBy("file_path").orderBy("_chunk")
+    odd = (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2
+    # _open: whether the line's end is inside quotes if its chunk starts outside.
+    rows = lines.select("file_path", "line_no", "line", F.expr(f"line_no div {chunk}").alias("_chunk"), odd.alias("_odd")) \
+        .withColumn("_open", F.sum("_odd").over(within) % 2)
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy(*key).agg(F.sum("_odd").alias("_quotes"), F.count_if(F.col("_open") == 0).alias("_n0"),
+                                    F.count_if(F.col("_open") == 1).alias("_n1")) \
+        .withColumns({"_start": F.coalesce(F.sum("_quotes").over(before), F.lit(0)) % 2,
+                      "closed": F.sum("_quotes").over(Window.partitionBy("file_path")) % 2 == 0}) \
+        .withColumn("_first", F.coalesce(F.sum(F.when(F.col("_start") == 0, F.col("_n0")).otherwise(F.col("_n1")))
+                                         .over(before), F.lit(0)))
+    ends = F.count_if(F.col("_open") == F.col("_start")).over(within.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = rows.join(chunks.select(*key, "_start", "_first", "closed"), key).withColumn(
+        "record_no", F.when(F.col("closed"), F.col("_first") + F.coalesce(ends, F.lit(0))).otherwise(F.col("line_no")))
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return numbered.groupBy("file_path", "record_no", "closed").agg(parts.alias("_lines")).select(
+        "file_path", "record_no", F.get("_lines", F.lit(0))["line_no"].alias("line_no"),
+        F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("line"), "closed")
+
+
 def profile_files(lines: DataFrame) -> DataFrame:
     """Per file: lines, blank lines, UTF-8 validity, byte-order mark, CRLF
     line ends, stripped header and the greatest line number."""
@@ -206,12 +239,13 @@ def registry_key_violations(parsed: DataFrame) -> DataFrame:
 
 def load_csv(spark, path: str, glob: str = "[1-4][Tt]20*.csv") -> DataFrame:
     """Typed, validated ledger rows straight from quarterly CSV files
-    (``glob`` picks the quarter files whatever the case of ``T``)."""
+    (``glob`` picks the quarter files whatever the case of ``T``). A quoted
+    value may hold line breaks; ``line_no`` is that of a record's first line."""
     from ledgerflow.sources.readers import read_lines
 
     lines = read_lines(spark, path, glob)
     decoded = lines.select("file_path", "line_no", latin1("raw").alias("line"))
-    return parse_ledger_lines(sanitize_lines(decoded))
+    return parse_ledger_lines(sanitize_lines(join_quoted_lines(decoded)))
 
 
 def rejects_by_reason(parsed: DataFrame) -> DataFrame:

@@ -141,6 +141,21 @@ def test_unpack_made_up_archives(spark):
     assert not any(k[0] == "e.csv" for k in got)
 
 
+def test_only_slashes_lead_out_of_the_folder():
+    refused = ["/x.csv", "../x.csv", "a/../x.csv", ".."]
+    fine = ["T:2023.csv", "a\\..\\b.csv", "a..b/x.csv", "C:\\x.csv", "...", ""]
+    assert [n for n in refused + fine if archives.member_escapes(n)] == refused
+
+
+def test_a_member_too_large_for_a_cell_is_an_error_row():
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("large.csv", "x" * 1000)
+        zf.writestr("small.csv", "y")
+    large, small = archives.unpack_zip("a.zip", buf.getvalue(), max_cell=999)
+    assert large[3:] == (None, False, "member is too large for a cell") and small[3:] == (b"y", True, None)
+
+
 def test_unpack_size_cap(spark):
     # A made-up archive for the test.
     buf = io.BytesIO()

@@ -191,3 +191,28 @@ def test_page_jobs_match_sql(spark, folder, job):
     got = getattr(plans, job)(spark, d).toPandas()
     exp = duck(d).execute(getattr(plans, job.upper() + "_SQL")).df()
     assert len(got) > 0 and diff(got, exp) is None, diff(got, exp)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exported_tables_read_back_equal(spark, folder):
+    from ledgerflow.plans.annexes import load_annex_exports
+
+    d = os.path.join(data_root(), folder)
+    got = {(r.doc, r.record_no): r.cells for r in load_annex_exports(spark, d).collect()}
+    want, seen = {}, {}
+    for r in sorted(plans.tabulate_annex_tables(spark, d).collect(), key=lambda r: (r.doc, r.seq)):
+        seen[r.doc] = seen.get(r.doc, 0) + 1
+        want[r.doc, seen[r.doc]] = [c or None for c in r.cells]
+    assert got == want and want
+
+
+def test_files_with_an_open_quote_are_set_aside(spark, tmp_out):
+    from ledgerflow.plans.annexes import read_annex_files
+
+    # Made-up files for the test.
+    for name, text in (("good.csv", '﻿A\n\n"x\n""y"""\n'), ("open.csv", 'A\n"x\ny\n')):
+        with open(os.path.join(tmp_out, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    records, broken = read_annex_files(spark, tmp_out)
+    assert sorted((r.record_no, r.cells) for r in records.collect()) == [(0, ["A"]), (1, [None]), (2, ['x\n"y"'])]
+    assert [r.error for r in broken.collect()] == ["a quote is left open"]

@@ -58,6 +58,32 @@ def test_csv_lines_round_trip(spark, tmp_out):
     assert typed.where("ok").count() > 0
 
 
+def test_quoted_line_breaks_belong_to_the_value(spark, tmp_out):
+    import csv
+    import io
+    import random
+
+    # Made-up files for the test: values with line breaks, quotes and separators, at any place of a chunk.
+    rng = random.Random(3)
+    tables, lines = {}, []
+    for name in ("a", "b", "c"):
+        tables[name] = [["".join(rng.choice('x;"\n\r ') for _ in range(rng.randint(1, 6))) for _ in range(2)] for _ in range(40)]
+        out = io.StringIO()
+        csv.writer(out, delimiter=";", lineterminator="\n").writerows(tables[name])
+        lines += [(name, i, line) for i, line in enumerate(out.getvalue().split("\n")[:-1])]
+    lines += [("open", 0, "h"), ("open", 1, 'a;"b'), ("open", 2, "c")]
+    df = spark.createDataFrame(lines, "file_path string, line_no long, line string")
+    for chunk in (1, 7, 100_000):
+        rows = csvfiles.join_quoted_lines(df, chunk).withColumn("v", csvfiles.parse_csv_fields("line")).collect()
+        got = {(r.file_path, r.record_no): r.v for r in rows if r.closed}
+        assert got == {(name, i): v for name, table in tables.items() for i, v in enumerate(table)}
+        assert [r.line for r in sorted(rows, key=lambda r: r.line_no) if not r.closed] == ["h", 'a;"b', "c"]
+    with open(os.path.join(tmp_out, "1T2024.csv"), "wb") as fh:
+        fh.write(b'h\n"2024-01-01";"7";"41";"Two\nlines; one value";"1,5";"2"\n"2024-01-01";"8";"41";"x";"1";"2"\n')
+    rows = sorted((r.line_no, r.registro_ans, r.descricao, r.ok) for r in csvfiles.load_csv(spark, tmp_out).collect())
+    assert rows == [(1, 7, "Two\nlines; one value", True), (3, 8, "x", True)]
+
+
 def test_read_files(spark, tmp_out):
     with open(os.path.join(tmp_out, "x.zip"), "wb") as fh:
         fh.write(b"PK\x05\x06" + b"\0" * 18)
