@@ -8,7 +8,7 @@ gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.claims import CLAIMS_PATTERN
@@ -16,6 +16,7 @@ from ledgerflow.functions.text import collapse_space
 from ledgerflow.operators.ledger import (
     DATE, KEY, claims_by_insurer_quarter, latest_date_value,
 )
+from ledgerflow.sources.tables import materialize
 
 
 def approx_distinct_insurers(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -86,51 +87,63 @@ def predict_account_codes(ledger: DataFrame) -> DataFrame:
     return joined.select("descricao", F.coalesce("exact_code", "folded_code", overall).alias("predicted_code"))
 
 
-def forecast_next_quarter(ledger: DataFrame, history: int = 8, pattern: str = CLAIMS_PATTERN) -> DataFrame:
-    """Each insurer's claims total for the quarter after the latest date.
+def best_window(totals: DataFrame, windows: tuple[int, ...], backtest: int = 4) -> int:
+    """How many earlier totals of an insurer best predict its next one by their median.
 
-    A least-squares line over the ``history`` quarters up to the insurer's own
-    last total (time in months), fitted with the built-in regression
-    aggregates; with one point the forecast is that point. Insurers that
+    Every total of the last ``backtest`` reporting dates is compared with the
+    median of up to that many totals before it; the window with the smallest
+    median error wins. ``totals`` has ``registro_ans, data_referencia, _y``.
+    """
+    in_time = Window.partitionBy(KEY).orderBy(DATE)
+    start = F.add_months(totals.select(F.max(DATE)).scalar(), -3 * backtest)
+    errors = totals.select(DATE, *[
+        F.abs(F.col("_y") - F.percentile_approx("_y", 0.5).over(in_time.rowsBetween(-n, -1))).alias(f"e{n}") for n in windows])
+    medians = errors.where(F.col(DATE) > start).agg(*[F.percentile_approx(f"e{n}", 0.5).alias(f"e{n}") for n in windows]).first()
+    known = {n: medians[f"e{n}"] for n in windows if medians[f"e{n}"] is not None}
+    return min(known, key=known.get) if known else windows[-1]
+
+
+def forecast_next_quarter(ledger: DataFrame, windows: tuple[int, ...] = (4, 8, 12, 24),
+                          pattern: str = CLAIMS_PATTERN) -> DataFrame:
+    """Each insurer's claims total for the quarter after the latest date: the
+    median of its last totals.
+
+    How many of them is decided by how well each of ``windows`` would have
+    predicted the latest known quarters. Totals vary by orders of magnitude
+    from quarter to quarter, so a median predicts them better than a trend
+    line, and it stays within what the insurer has reported. Insurers that
     stopped reporting long ago get a forecast too.
     """
-    totals = claims_by_insurer_quarter(ledger, pattern).where(F.col("total_despesas").isNotNull())
-    d = latest_date_value(ledger)
-    t = F.months_between(F.col(DATE), F.lit("2000-01-01").cast("date")).cast("double")
-    ends = totals.groupBy(KEY).agg(F.max(DATE).alias("_last"))
-    recent = totals.withColumn("_t", t).withColumn("_y", F.col("total_despesas").cast("double")) \
-        .join(ends, KEY).where(F.col(DATE) > F.add_months("_last", -3 * history))
-    fit = recent.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n_quarters"),
-        F.regr_slope("_y", "_t").alias("slope"), F.regr_intercept("_y", "_t").alias("intercept"),
-        F.avg("_y").alias("mean"), F.max(F.struct(DATE, "_y")).alias("last"))
-    target = F.add_months(d, 3)
-    t_next = F.months_between(target, F.lit("2000-01-01").cast("date")).cast("double")
-    line = F.col("intercept") + F.col("slope") * t_next
-    return fit.select(
-        KEY, target.alias("data_referencia"),
-        F.when(F.col("slope").isNotNull(), line).otherwise(F.col("last._y")).alias("forecast"),
-        F.col("last._y").alias("last_total"), "n_quarters",
-        F.when(F.col("slope").isNotNull(), F.lit("linear_trend")).otherwise(F.lit("last_value")).alias("method"))
-
-
-def balance_outliers(ledger: DataFrame, threshold: float = 3.5, pattern: str = CLAIMS_PATTERN,
+    totals = claims_by_insurer_quarter(ledger, pattern).where(F.col("total_despesas").isNotNull()) \
+        .select(KEY, DATE, F.col("total_despesas").cast("double").alias("_y"))
+    totals = materialize(totals)
+    window = best_window(totals, windows)
+    recent = totals.withColumn("_i", F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc(DATE)))) \
+        .where(F.col("_i") <= window)
+    target = F.add_months(latest_date_value(ledger), 3)
+    return recent.groupBy(KEY).agg(
+        F.median("_y").alias("forecast"), F.max_by("_y", DATE).alias("last_total"), F.count(F.lit(1)).alias("n_quarters")) \
+        .select(KEY, target.alias("data_referencia"), "forecast", "last_total", "n_quarters",
+                F.lit(f"median of up to {window} totals").alias("method"))
+
+
+def balance_outliers(ledger: DataFrame, threshold: float = 4.0, pattern: str = CLAIMS_PATTERN,
                      accuracy: int = 10000) -> DataFrame:
     """Insurer-quarter claims totals far from the insurer's own history.
 
-    Robust z-score: 0.6745 * (x - median) / MAD, with median and median
-    absolute deviation per insurer from the approximate-percentile sketch.
-    Totals with |z| above ``threshold`` are flagged; insurers without
-    spread are never flagged.
+    Totals spread over orders of magnitude, so they are compared on a
+    logarithmic scale that also takes negative values: ``x`` is the inverse
+    hyperbolic sine of the total over the insurer's typical size. The robust
+    z-score is 0.6745 * (x - median) / MAD, with the median absolute
+    deviation at least 0.1 (about a tenth of the total), so a jump after
+    equal totals stands out too. Totals with |z| above ``threshold`` are flagged.
     """
-    totals = claims_by_insurer_quarter(ledger, pattern).where(F.col("total_despesas").isNotNull()) \
-        .withColumn("x", F.col("total_despesas").cast("double"))
-    med = totals.groupBy(KEY).agg(F.percentile_approx("x", 0.5, accuracy).alias("median"))
-    dev = totals.join(med, KEY).withColumn("absdev", F.abs(F.col("x") - F.col("median")))
-    mad = dev.groupBy(KEY).agg(F.percentile_approx("absdev", 0.5, accuracy).alias("mad"))
-    scored = dev.join(mad, KEY).withColumn(
-        "z", F.when(F.col("mad") > 0,
-                    F.lit(0.6745) * (F.col("x") - F.col("median")) / F.col("mad")))
-    return scored.select(
-        KEY, DATE, "total_despesas", "median", "mad", "z",
-        F.coalesce(F.abs("z") > threshold, F.lit(False)).alias("is_outlier"))
+    totals = claims_by_insurer_quarter(ledger, pattern).where(F.col("total_despesas").isNotNull())
+    size = totals.groupBy(KEY).agg(F.greatest(F.percentile_approx(F.abs(F.col("total_despesas").cast("double")), 0.5, accuracy),
+                                              F.lit(1.0)).alias("_size"))
+    placed = totals.join(size, KEY).withColumn("x", F.asinh(F.col("total_despesas").cast("double") / F.col("_size")))
+    med = placed.groupBy(KEY).agg(F.percentile_approx("x", 0.5, accuracy).alias("median"))
+    dev = placed.join(med, KEY).withColumn("absdev", F.abs(F.col("x") - F.col("median")))
+    mad = dev.groupBy(KEY).agg(F.greatest(F.percentile_approx("absdev", 0.5, accuracy), F.lit(0.1)).alias("mad"))
+    scored = dev.join(mad, KEY).withColumn("z", F.lit(0.6745) * (F.col("x") - F.col("median")) / F.col("mad"))
+    return scored.select(KEY, DATE, "total_despesas", "x", "median", "mad", "z", (F.abs("z") > threshold).alias("is_outlier"))
