@@ -30,7 +30,19 @@ LINK_SCHEMA = "url string, fetched_at timestamp, pos int, href string, text stri
 _CELLS = {"td", "th", "caption"}
 _HOLDERS = {"table", "object", "applet", "marquee", "template"}
 _ROWS = {"tr", "tbody", "thead", "tfoot"}
-_PLAIN_TEXT = {"textarea", "title"}
+_PLAIN_TEXT = {"textarea", "title", "iframe", "xmp", "noembed", "noframes"}
+
+# Blocks, whose start ends an open paragraph, and headings among them.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = _HEADINGS | {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+    "fieldset", "figcaption", "figure", "footer", "form", "header", "hgroup", "li", "listing", "main", "menu", "nav",
+    "ol", "p", "pre", "search", "section", "summary", "ul"}
+_ITEMS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+
+# Elements without an end, and those that say nothing about where text stands.
+_VOID = {"area", "br", "embed", "hr", "img", "input", "wbr"}
+_OUTSIDE = {"base", "body", "head", "html", "link", "meta", "param", "script", "source", "style", "track"}
 
 
 # A character reference as the HTML tokenizer sees it.
@@ -75,49 +87,123 @@ def _raw_href(starttag: str) -> str | None:
     return None
 
 
+class _Scope:
+    """The open elements of the page or of one holder or cell in it."""
+
+    def __init__(self, name: str):
+        self.name = name
+        # Each with its tag, its text parts if it is an anchor, and how many
+        # links and parts of the open anchor there were before it.
+        self.open: list[tuple[str, list[str] | None, int, int]] = []
+        # Link target (None without href) and text parts of the anchor that
+        # no </a> has ended yet, even if a block that held it has ended.
+        self.anchor: tuple[str | None, list[str]] | None = None
+
+    def last(self, tags: set[str], stop: set[str] | frozenset[str] = frozenset()) -> int | None:
+        """Place of the innermost open element among ``tags``, not looking beyond one among ``stop``."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in tags:
+                return i
+            if self.open[i][0] in stop:
+                return None
+        return None
+
+    def close(self, tags: set[str], stop: set[str] | frozenset[str] = frozenset()) -> None:
+        at = self.last(tags, stop)
+        if at is not None:
+            del self.open[at:]
+
+
 class _AnchorParser(HTMLParser):
     """Collects ``(href, text)`` for every ``<a>`` with an ``href``, in order.
 
     Follows browsers where it matters for links: tag and attribute names are
     case-insensitive, character references are decoded in text and values,
     the first of repeated attributes wins, a new ``<a>`` closes an open one.
-    A table cell is a scope of its own: its end closes the anchor opened in
-    it, and an anchor around the table stays open. Tags in a ``<textarea>``
-    or ``<title>`` are text.
+    An anchor that is still open when its block ends goes on as a further
+    anchor in what follows, and one that ends inside blocks it has opened is
+    continued by an anchor in each of them. A table cell is a scope of its
+    own: its end closes the anchor opened in it, and an anchor around the
+    table stays open. Tags in a ``<textarea>`` and its like are text.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.links: list[tuple[str, list[str]]] = []
-        # The open anchor's text parts, if any, in the page and each open holder and cell.
-        self.scopes: list[tuple[str, list[str] | None]] = [("page", None)]
+        self.scopes = [_Scope("page")]
         self.plain: str | None = None  # the open element whose tags are text
 
-    def _set_open(self, parts: list[str] | None) -> None:
-        self.scopes[-1] = (self.scopes[-1][0], parts)
-
     def _end_cell(self) -> None:
-        if self.scopes[-1][0] == "cell":
+        if self.scopes[-1].name == "cell":
             self.scopes.pop()
 
+    def _push(self, tag: str, parts: list[str] | None = None) -> None:
+        scope = self.scopes[-1]
+        scope.open.append((tag, parts, len(self.links), len(scope.anchor[1]) if scope.anchor else 0))
+
+    def _open_anchor(self, href: str | None) -> None:
+        parts: list[str] = []
+        self.scopes[-1].anchor = href, parts
+        self._push("a", parts)
+        if href is not None:
+            self.links.append((href, parts))
+
+    def _resume_anchor(self) -> None:
+        """Text and inline elements after the end of a block are in the anchor that it left open."""
+        scope = self.scopes[-1]
+        if scope.anchor and scope.last({"a"}) is None:
+            self._open_anchor(scope.anchor[0])
+
+    def _end_anchor(self) -> None:
+        scope = self.scopes[-1]
+        at, anchor, scope.anchor = scope.last({"a"}), scope.anchor, None
+        if at is None or anchor is None:
+            return
+        blocks = [e for e in scope.open[at + 1:] if e[0] in _BLOCKS]
+        if not blocks:
+            del scope.open[at:]
+            return
+        # The text in each open block moves to an anchor of its own there.
+        href, parts = anchor
+        for _, _, link, start in reversed(blocks):
+            if href is not None:
+                self.links.insert(link, (href, parts[start:]))
+            del parts[start:]
+        del scope.open[at]
+
     def handle_starttag(self, tag, attrs):
+        scope = self.scopes[-1]
         if self.plain:
             self.handle_data(self.get_starttag_text() or "")
         elif tag == "a":
+            self._end_anchor()
             href = next((v if v is not None else "" for k, v in attrs if k == "href"), None)
-            parts: list[str] = []
             if href is not None:
                 raw = _raw_href(self.get_starttag_text() or "")
-                self.links.append((href if raw is None else unescape_attribute(raw), parts))
-            self._set_open(parts)
+                href = href if raw is None else unescape_attribute(raw)
+            self._open_anchor(href)
         elif tag in _PLAIN_TEXT:
             self.plain = tag
         elif tag in _HOLDERS:
-            self.scopes.append((tag, None))
+            if tag in ("object", "applet", "marquee"):
+                self._resume_anchor()
+            self.scopes.append(_Scope(tag))
         elif tag in _CELLS:
             self._end_cell()
-            if self.scopes[-1][0] == "table":
-                self.scopes.append(("cell", None))
+            if self.scopes[-1].name == "table":
+                self.scopes.append(_Scope("cell"))
+        elif tag in _BLOCKS or tag == "hr":
+            if tag in _ITEMS:
+                scope.close(_ITEMS[tag], _BLOCKS - _ITEMS[tag] - {"address", "div", "p"})
+            scope.close({"p"})
+            if tag in _HEADINGS and scope.open and scope.open[-1][0] in _HEADINGS:
+                scope.open.pop()
+            if tag != "hr":
+                self._push(tag)
+        elif tag not in _OUTSIDE | _ROWS:
+            self._resume_anchor()
+            if tag not in _VOID:
+                self._push(tag)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -127,17 +213,24 @@ class _AnchorParser(HTMLParser):
             if tag == self.plain:
                 self.plain = None
         elif tag == "a":
-            self._set_open(None)
+            self._end_anchor()
         elif tag in _CELLS or tag in _ROWS:
             self._end_cell()
-        elif tag in _HOLDERS and any(tag == name for name, _ in self.scopes):
-            while self.scopes.pop()[0] != tag:
-                pass
+        elif tag in _HOLDERS:
+            if any(tag == scope.name for scope in self.scopes):
+                while self.scopes.pop().name != tag:
+                    pass
+        elif tag in _BLOCKS:
+            self.scopes[-1].close(_HEADINGS if tag in _HEADINGS else {tag})
+        else:
+            self.scopes[-1].close({tag}, _BLOCKS)
 
     def handle_data(self, data):
-        for _, parts in self.scopes:
-            if parts is not None:
-                parts.append(data)
+        if not self.plain:
+            self._resume_anchor()
+        for scope in self.scopes:
+            if scope.anchor and scope.last({"a"}) is not None:
+                scope.anchor[1].append(data)
 
 
 def parse_anchors(html: str | None) -> list[tuple[str, str]]:

@@ -234,3 +234,21 @@ def test_prepare_registry_with_injected_fetcher(spark, tmp_out):
     assert rejected.count() == n_seeds * expected.where("NOT ok").count()
     assert registry.count() == (0 if has_violation else n_seeds * n_ok)
     assert problems.count() == (n_seeds * csvfiles.registry_key_violations(expected).count())
+
+
+@pytest.mark.parametrize("markup, links", [
+    # Made-up markup, with the anchors that a browser's document has.
+    ("<p><a href=1>one<p>two</a>three", [("1", "one"), ("1", "two")]),
+    ("<div><a href=1>one</div>two</a>three", [("1", "one"), ("1", "two")]),
+    ("<span><a href=1>one</span>two</a>", [("1", "one"), ("1", "two")]),
+    ("<a href=1>one<div>two</a>three</div>", [("1", "one"), ("1", "two")]),
+    ("<a href=1><div>one<table><td><a href=2>in</a></table><p>two</a>", [("1", ""), ("1", "onein"), ("2", "in"), ("1", "two")]),
+    ("<ul><li><a href=1>one<li><a href=2>two</ul>three", [("1", "one"), ("2", "two"), ("2", "three")]),
+    ("<a href=1><div>one</div></a>two", [("1", "one")]),
+    ("<a href=1>one<p>two</p>three</a>", [("1", "onetwothree")]),
+    ("<h1><a href=1>one<h2>two</h2>", [("1", "onetwo")]),
+    ("<p><a name=x>one<p>two</a><a href=2>three", [("2", "three")]),
+    ("<iframe><a href=1>x</a></iframe><xmp><a href=2>x</a></xmp><a href=3>y</a>", [("3", "y")]),
+])
+def test_anchors_left_open(markup, links):
+    assert L.parse_anchors(markup) == links
