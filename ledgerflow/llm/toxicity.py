@@ -11,7 +11,7 @@ scored over its whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,8 @@ from ledgerflow.sources.tables import read_table
 BITS = 20  # features are hashed to 2 ** BITS weights; weight 0 is the base rate
 LABELLED = 20_000  # most labelled documents used for training
 EPOCHS = 2
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.5, 1.0
+# Least log loss of 30 settings in a fourfold cross-validation on labelled training documents.
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 5.0, 1.0
 THRESHOLD = 0.3
 STEMS = (4, 5)  # letters of the cut forms
 
@@ -78,7 +79,7 @@ def sigmoid(x: np.ndarray | float) -> np.ndarray | float:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35.0, 35.0)))
 
 
-def fit_weights(examples: list[tuple[np.ndarray, int]], epochs: int = EPOCHS) -> tuple[np.ndarray, np.ndarray]:
+def fit_weights(examples: Iterable[tuple[np.ndarray, int]], epochs: int = EPOCHS) -> tuple[np.ndarray, np.ndarray]:
     """Numbers and values of the non-zero weights after ``epochs`` passes over ``(features, label)``."""
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
 
@@ -112,14 +113,16 @@ def train(labelled: DataFrame, most: int = LABELLED) -> dict[int, float]:
             yield pd.DataFrame({"turn": batch["turn"], "label": batch["label"], "features": found})
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [row for batch in batches for row in zip(batch["turn"], batch["features"], batch["label"])]
-        rows.sort(key=lambda row: (row[0], len(row[1])))
-        at, values = fit_weights([(features, label) for _, features, label in rows]) if rows else ((), ())
+        at, values = fit_weights(((features, label) for batch in batches
+                                  for features, label in zip(batch["features"], batch["label"])), epochs=1)
         yield pd.DataFrame({"feature": np.asarray(at, dtype=np.int32), "weight": np.asarray(values, dtype=np.float64)})
 
-    weights = labelled.select(F.xxhash64("doc_id").alias("turn"), F.col("label").cast("int").alias("label"), "text") \
+    # Spark sorts the documents of each epoch, so the one task that learns streams through them.
+    rows = labelled.select(F.xxhash64("doc_id").alias("turn"), F.col("label").cast("int").alias("label"), "text") \
         .mapInPandas(extract, "turn long, label int, features array<int>") \
-        .repartition(1).mapInPandas(fit, "feature int, weight double")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(EPOCHS))))
+    weights = rows.repartition(1).sortWithinPartitions("epoch", "turn", F.size("features")).select("features", "label") \
+        .mapInPandas(fit, "feature int, weight double")
     return {row.feature: row.weight for row in weights.collect()}
 
 
@@ -130,7 +133,9 @@ def chosen_labels(labels: DataFrame, most: int = LABELLED) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
-    """``docs`` plus ``score`` (0 to 1) over the whole ``text``; null counts as empty."""
+    """``docs`` plus ``score`` (0 to 1) over the whole ``text``; null counts as empty.
+
+    A column ``score`` that is there already is replaced."""
     table = np.zeros(1 << BITS, dtype=np.float32)
     table[list(weights)] = list(weights.values())
     active = docs.sparkSession.sparkContext.broadcast((np.flatnonzero(table), table[table != 0]))
