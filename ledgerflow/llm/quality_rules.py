@@ -12,8 +12,9 @@ mean and covariance, and repeat while the determinant shrinks. Each step is
 one aggregation over the stored statistics (a few numbers per document), so
 a source holding a third of all rows costs no more than its share.
 
-Everything is DataFrame expressions. Groups too small for an estimate use
-that of their language, and small languages that of all documents.
+Everything is DataFrame expressions. A group's estimate is mixed with that of
+its language, and this with that of all documents. The share of the narrower
+one grows with the number of its documents, so no group size changes the rule.
 """
 
 from __future__ import annotations
@@ -40,10 +41,10 @@ POINT = {
     "p_repeats": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.15),
 }
 
-# Largest squared distance of a kept document, and the smallest group that
-# gets an estimate of its own.
+# Largest squared distance of a kept document, and how many documents a wider
+# estimate counts for when a narrower one is mixed with it.
 CUTOFF = 40.0
-LEAST_GROUP = 200
+WIDER = 200
 
 
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -116,12 +117,13 @@ def mcd_estimates(points: DataFrame, keys: list[str], names: list[str], share: f
     latest after ``steps`` concentration steps.
     """
     mid = points.groupBy(*keys).agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in names])
-    fit = mid.select(*keys, *[F.col(n)[1].alias(f"c_{n}") for n in names],
+    # Estimates are stored as they are made: of a known small size they are broadcast, and points stay where they are.
+    fit = stored(mid.select(*keys, *[F.col(n)[1].alias(f"c_{n}") for n in names],
                      *[((F.col(a)[2] - F.col(a)[0]) / 1.349 + POINT[a][1] if i == j else F.lit(0.0)).alias(f"l_{i}_{j}")
-                       for i, a in enumerate(names) for j in range(i + 1)], F.lit(None).cast("double").alias("size"))
+                       for i, a in enumerate(names) for j in range(i + 1)], F.lit(None).cast("double").alias("size")), "mcd")
     for _ in range(steps):
         placed = points.join(fit.drop("size"), keys).select(*keys, *names, _distance(names).alias("d"))
-        near = placed.groupBy(*keys).agg(F.percentile_approx("d", share, 1000).alias("limit"))
+        near = stored(placed.groupBy(*keys).agg(F.percentile_approx("d", share, 1000).alias("limit")), "mcd")
         moments = placed.join(near, keys).where("d <= limit").groupBy(*keys).agg(
             *[F.avg(n).alias(f"c_{n}") for n in names],
             *[F.avg(F.col(a) * F.col(b)).alias(f"m_{i}_{j}")
@@ -135,7 +137,24 @@ def mcd_estimates(points: DataFrame, keys: list[str], names: list[str], share: f
     return fit
 
 
-def judge_quality(counted: DataFrame, cutoff: float = CUTOFF, least_group: int = LEAST_GROUP) -> DataFrame:
+def _mixed(groups: DataFrame, fit: DataFrame, wider: int) -> DataFrame:
+    """``groups`` (``source, lang, every`` name the estimates of ``fit``) with one estimate each."""
+    numbers = [c for c in fit.columns if c not in ("_group", "size", "n")]
+    out = groups
+    for name in ("source", "lang", "every"):
+        out = out.join(fit.select(F.col("_group").alias(name), F.struct("n", *numbers).alias(f"of_{name}")), name)
+
+    def mix(number: str) -> Column:
+        value = F.col(f"of_every.{number}")
+        for name in ("lang", "source"):
+            own = F.col(f"of_{name}.n") / (F.col(f"of_{name}.n") + wider)
+            value = own * F.col(f"of_{name}.{number}") + (1 - own) * value
+        return value
+
+    return out.select("_lang", "_source", *[mix(c).alias(c) for c in numbers])
+
+
+def judge_quality(counted: DataFrame, cutoff: float = CUTOFF, wider: int = WIDER) -> DataFrame:
     """Rows of ``text_counts`` with ``base_failed``, ``distance`` and ``kept`` added.
 
     Needs the columns ``lang`` and ``source``; null ones form groups of their
@@ -150,19 +169,16 @@ def judge_quality(counted: DataFrame, cutoff: float = CUTOFF, least_group: int =
     rows = stored(rows, "counts").withColumns({name: F.expr(rule) for name, (rule, _) in POINT.items()})
     good = rows.where("NOT base_failed").select(*keys, *names)
 
-    # A group too small for its own estimate is compared with its whole language, or with all documents.
-    of_source, of_lang = F.concat_ws("\x1f", F.lit("source"), *keys), F.concat_ws("\x1f", F.lit("lang"), "_lang")
-    sizes = good.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    by_lang = sizes.groupBy("_lang").agg(F.sum("n").alias("n_lang"))
-    groups = stored(sizes.join(by_lang, "_lang").select(
-        *keys, F.when(F.col("n") >= least_group, of_source).when(F.col("n_lang") >= least_group, of_lang)
-        .otherwise("all").alias("_group")), "groups")
-    points = good.select(F.explode(F.array(of_source, of_lang, F.lit("all"))).alias("_group"), *names) \
-        .join(groups.select("_group").distinct(), "_group")
-    fit = mcd_estimates(stored(points, "points"), ["_group"], names)
+    of = {"source": F.concat_ws("\x1f", F.lit("source"), *keys), "lang": F.concat_ws("\x1f", F.lit("lang"), "_lang"),
+          "every": F.lit("all")}
+    points = stored(good.select(F.explode(F.array(*of.values())).alias("_group"), *names), "points")
+    sizes = points.groupBy("_group").agg(F.count(F.lit(1)).alias("n"))
+    fit = stored(mcd_estimates(points, ["_group"], names).join(sizes, "_group"), "estimates")
+    groups = good.select(*keys).distinct().select(*keys, *[name.alias(level) for level, name in of.items()])
+    estimates = stored(_mixed(groups, fit, wider), "mixed-estimates")
 
     distance = F.when(~F.col("base_failed"), _distance(names))
-    judged = rows.join(groups, keys, "left").join(fit, "_group", "left").withColumn("distance", distance)
+    judged = rows.join(estimates, keys, "left").withColumn("distance", distance)
     columns = [c for c in rows.columns if c not in keys + names]
     return judged.select(*columns, "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
                          .alias("kept"))
