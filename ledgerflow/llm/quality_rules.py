@@ -109,6 +109,11 @@ def _factor(moments: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
                       *[f"l_{i}_{j}" for i in range(len(names)) for j in range(i + 1)], size.alias("size"))
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """A row for each group, stored in one file, whose true size the planner sees."""
+    return stored(df.repartition(1), "estimates")
+
+
 def mcd_estimates(points: DataFrame, keys: list[str], names: list[str], share: float = 0.5,
                   steps: int = 20) -> DataFrame:
     """MCD location (``c_<name>``) and covariance factor (``l_<i>_<j>``) per group of ``keys``.
@@ -118,17 +123,17 @@ def mcd_estimates(points: DataFrame, keys: list[str], names: list[str], share: f
     """
     mid = points.groupBy(*keys).agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in names])
     # Estimates are stored as they are made: of a known small size they are broadcast, and points stay where they are.
-    fit = stored(mid.select(*keys, *[F.col(n)[1].alias(f"c_{n}") for n in names],
+    fit = _small(mid.select(*keys, *[F.col(n)[1].alias(f"c_{n}") for n in names],
                      *[((F.col(a)[2] - F.col(a)[0]) / 1.349 + POINT[a][1] if i == j else F.lit(0.0)).alias(f"l_{i}_{j}")
-                       for i, a in enumerate(names) for j in range(i + 1)], F.lit(None).cast("double").alias("size")), "mcd")
+                       for i, a in enumerate(names) for j in range(i + 1)], F.lit(None).cast("double").alias("size")))
     for _ in range(steps):
         placed = points.join(fit.drop("size"), keys).select(*keys, *names, _distance(names).alias("d"))
-        near = stored(placed.groupBy(*keys).agg(F.percentile_approx("d", share, 1000).alias("limit")), "mcd")
+        near = _small(placed.groupBy(*keys).agg(F.percentile_approx("d", share, 1000).alias("limit")))
         moments = placed.join(near, keys).where("d <= limit").groupBy(*keys).agg(
             *[F.avg(n).alias(f"c_{n}") for n in names],
             *[F.avg(F.col(a) * F.col(b)).alias(f"m_{i}_{j}")
               for i, a in enumerate(names) for j, b in enumerate(names[: i + 1])])
-        after = stored(_factor(moments, keys, names), "mcd")
+        after = _small(_factor(moments, keys, names))
         moved = after.join(fit.select(*keys, F.col("size").alias("before")), keys) \
             .where("before IS NULL OR size < 0.99 * before").limit(1).count()
         fit = after
@@ -173,9 +178,9 @@ def judge_quality(counted: DataFrame, cutoff: float = CUTOFF, wider: int = WIDER
           "every": F.lit("all")}
     points = stored(good.select(F.explode(F.array(*of.values())).alias("_group"), *names), "points")
     sizes = points.groupBy("_group").agg(F.count(F.lit(1)).alias("n"))
-    fit = stored(mcd_estimates(points, ["_group"], names).join(sizes, "_group"), "estimates")
+    fit = _small(mcd_estimates(points, ["_group"], names).join(sizes, "_group"))
     groups = good.select(*keys).distinct().select(*keys, *[name.alias(level) for level, name in of.items()])
-    estimates = stored(_mixed(groups, fit, wider), "mixed-estimates")
+    estimates = _small(_mixed(groups, fit, wider))
 
     distance = F.when(~F.col("base_failed"), _distance(names))
     judged = rows.join(estimates, keys, "left").withColumn("distance", distance)
