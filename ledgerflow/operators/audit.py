@@ -255,3 +255,33 @@ def merge_loads(current: DataFrame | None, loads: DataFrame) -> DataFrame:
     if current is not None:
         base = current.select(*LEDGER_COLUMNS).unionByName(base)
     return current_rows(base)
+
+
+def claims_development(ledger: DataFrame, pattern: str = CLAIMS_PATTERN) -> DataFrame:
+    """How each reporting date's claims total changed from load to load.
+
+    After a load, an account counts with the rows of its latest load so far.
+    So every load of an account adds what its rows hold and takes out what
+    the account's load before held; the total is the running sum of these
+    differences, and no load's state is ever built as a whole.
+    """
+    rows = ledger.where(F.col(DATE).isNotNull()).select(*LEDGER_COLUMNS).distinct()
+    claim = matches_claims("descricao", pattern) & F.col(KEY).isNotNull()
+    zero = F.lit(0).cast("decimal(28,2)")
+    per_load = rows.groupBy(*ACCOUNT_KEY, "loaded_at").agg(
+        F.coalesce(F.sum(F.when(claim, F.col(AMOUNT))), zero).alias("total"),
+        F.count(F.when(claim, F.col(AMOUNT))).alias("amounts"), F.count(F.when(claim, 1)).alias("rows"))
+    before = Window.partitionBy(*ACCOUNT_KEY).orderBy("loaded_at")
+    moves = per_load.select(DATE, KEY, "loaded_at", *[
+        (F.col(c) - F.coalesce(F.lag(c).over(before), F.lit(0))).alias(c) for c in ("total", "amounts", "rows")])
+    # An insurer counts while it has any claims rows, and so comes or goes with a load.
+    per_insurer = moves.groupBy(DATE, KEY, "loaded_at").agg(*[F.sum(c).alias(c) for c in ("total", "amounts", "rows")])
+    in_time = Window.partitionBy(DATE, KEY).orderBy("loaded_at")
+    there = per_insurer.withColumn("there", (F.sum("rows").over(in_time) > 0).cast("int"))
+    steps = there.withColumn("insurers", F.col("there") - F.coalesce(F.lag("there").over(in_time), F.lit(0))) \
+        .groupBy(DATE, "loaded_at").agg(*[F.sum(c).alias(c) for c in ("total", "amounts", "insurers")])
+    loads = Window.partitionBy(DATE).orderBy("loaded_at")
+    states = steps.select(DATE, "loaded_at", F.when(F.sum("amounts").over(loads) > 0, F.sum("total").over(loads))
+                          .cast("decimal(28,2)").alias("total_despesas"), F.sum("insurers").over(loads).alias("n_insurers"))
+    change = F.col("total_despesas") - F.lag("total_despesas").over(loads)
+    return states.withColumn("change", change.cast("decimal(29,2)"))

@@ -320,3 +320,23 @@ SELECT l.source_file, l.loaded_at, count(*) AS n_rows, count(*) - any_value(d.n_
 FROM ledger l JOIN d ON d.source_file = l.source_file AND d.loaded_at = l.loaded_at
 GROUP BY 1, 2
 """
+
+
+def claims_development_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reporting date's claims total after every load, as late filings and restatements came in."""
+    return audit.claims_development(read_table(spark, data_dir, "ledger"))
+
+
+CLAIMS_DEVELOPMENT_BY_LOAD_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ledger WHERE data_referencia IS NOT NULL),
+loads AS (SELECT DISTINCT data_referencia, loaded_at AS state FROM d),
+s AS (SELECT d.*, state, max(d.loaded_at) OVER (
+        PARTITION BY d.data_referencia, state, registro_ans, cd_conta_contabil) AS latest
+      FROM loads JOIN d ON d.data_referencia = loads.data_referencia AND d.loaded_at <= state),
+t AS (SELECT data_referencia, state AS loaded_at,
+        CAST(sum(saldo_final) FILTER (claim AND registro_ans IS NOT NULL) AS DECIMAL(28,2)) AS total_despesas,
+        count(DISTINCT registro_ans) FILTER (claim) AS n_insurers
+      FROM (SELECT *, coalesce(descricao ILIKE {_LIKE}, false) AS claim FROM s WHERE loaded_at = latest)
+      GROUP BY ALL)
+SELECT *, total_despesas - lag(total_despesas) OVER (PARTITION BY data_referencia ORDER BY loaded_at) AS change FROM t
+"""
