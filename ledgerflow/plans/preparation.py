@@ -119,13 +119,14 @@ def prepare_registry_from_listings(spark: SparkSession, data_dir: str) -> DataFr
     return replace_and_read(spark, f"{root}/registry", loaded.select("seed", *[n for n, _ in csvfiles.REGISTRY_FIELDS]))
 
 
-def registry_changes(fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Differences between successive registry exports of the same URL.
-
-    Returns ``(changes, rejected)``. An entry is a line of 20 fields that
-    starts with a registration number; of repeated numbers the last line
-    counts. Values compare as text, null like empty. Exports without any
-    entry are passed over.
+def registry_entries(fetched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Entries of all registry exports, the exports in time order, and rejected lines.
+
+    An entry is a line of 20 fields that starts with a registration number;
+    of repeated numbers the last line counts. ``fields`` has its values as
+    text, null like empty. An export is placed by ``previous_at`` and
+    ``next_at``, the neighbouring exports of its URL; those without any entry
+    are passed over.
     """
     names = [n for n, _ in csvfiles.REGISTRY_FIELDS]
     exports = fetched.where(F.col("status").between(200, 299)
@@ -145,6 +146,14 @@ def registry_changes(fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
         "url", "fetched_at", F.lag("fetched_at").over(in_time).alias("previous_at"),
         F.lead("fetched_at").over(in_time).alias("next_at"))
     placed = stored(entries.join(order, ["url", "fetched_at"]), "registry-entries")
+    return placed, order, parsed.where("registro_ans IS NULL").select("url", "fetched_at", "line_no", "line")
+
+
+def registry_changes(fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Differences between successive registry exports of the same URL, and
+    the lines that are no entries (see :func:`registry_entries`)."""
+    names = [n for n, _ in csvfiles.REGISTRY_FIELDS]
+    placed, order, rejected = registry_entries(fetched)
     later = placed.where("previous_at IS NOT NULL").select("url", "fetched_at", "registro_ans", F.col("fields").alias("new"))
     earlier = placed.where("next_at IS NOT NULL").select("url", F.col("next_at").alias("fetched_at"), "registro_ans",
                                                          F.col("fields").alias("old"))
@@ -156,8 +165,36 @@ def registry_changes(fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce(differing, F.array().cast("array<string>")).alias("changed_columns"))
     changes = both.where((F.col("change") != "changed") | (F.size("changed_columns") > 0)) \
         .join(order.select("url", "fetched_at", "previous_at"), ["url", "fetched_at"])
-    return (changes.select("url", "fetched_at", "previous_at", "registro_ans", "change", "changed_columns"),
-            parsed.where("registro_ans IS NULL").select("url", "fetched_at", "line_no", "line"))
+    return changes.select("url", "fetched_at", "previous_at", "registro_ans", "change", "changed_columns"), rejected
+
+
+def registry_versions(entries: DataFrame) -> DataFrame:
+    """Every version of each insurer's entry with the time it was valid.
+
+    A version lasts while successive exports hold the same entry:
+    ``valid_from`` is the time of the first of them, ``valid_to`` that of the
+    first export without it, null if there is none. An insurer that left and
+    came back has a new version.
+    """
+    in_time = Window.partitionBy("url", "registro_ans").orderBy("fetched_at")
+    same = (F.lag("fetched_at").over(in_time) == F.col("previous_at")) & (F.lag("fields").over(in_time) == F.col("fields"))
+    rest = F.slice("fields", 2, len(csvfiles.REGISTRY_FIELDS) - 1)
+    rows = entries.withColumn("fields", rest) \
+        .withColumn("_new", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)) \
+        .withColumn("_version", F.sum("_new").over(in_time))
+    versions = rows.groupBy("url", "registro_ans", "_version").agg(
+        F.min("fetched_at").alias("valid_from"), F.max(F.struct("fetched_at", "next_at")).alias("_last"),
+        F.first("fields").alias("fields"))
+    return versions.select("url", "registro_ans", "valid_from", F.col("_last.next_at").alias("valid_to"), *[
+        F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(n) for i, (n, _) in enumerate(csvfiles.REGISTRY_FIELDS[1:])])
+
+
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The insurer registry over time, so that insurers that left stay known; stored with the rejected lines."""
+    entries, _, rejected = registry_entries(read_table(spark, data_dir, "fetched_files"))
+    root = job_dir(spark, "registry_history")
+    replace_and_read(spark, f"{root}/rejected_lines", rejected)
+    return replace_and_read(spark, f"{root}/history", registry_versions(entries))
 
 
 def registry_changes_between_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,3 +113,33 @@ def test_annexes(spark, folder):
 def test_keys_are_unique_on_samples(spark, sample, job, key):
     got = getattr(preparation, job)(spark, os.path.join(data_root(), sample)).select(*key)
     assert 0 < got.count() == got.distinct().count()
+
+
+def test_registry_history_keeps_every_version(spark):
+    # Exports are made up for the test: a change, a number written with zeros, a leave and a return.
+    def export(*entries):
+        lines = ["REGISTRO_ANS;" + ";".join("x" * 19)]
+        lines += [f"{number};{name}" + ";" * 18 for number, name in entries]
+        return ("\n".join(lines) + "\n").encode()
+
+    at = lambda day: dt.datetime(2024, 1, day)
+    url = "http://made.up/Relatorio_cadop.csv"
+    exports = [export((1, "a"), (2, "b")), export(("01", '"a"'), (2, "c")), b"broken", export((2, "c")),
+               export((2, "c"), (1, "a")), export((1, ""), (1, "a"))]
+    rows = [(url, at(i + 1), 200, body) for i, body in enumerate(exports)] + [(url, at(9), 503, exports[0])]
+    fetched = spark.createDataFrame(rows, "url string, fetched_at timestamp, status int, content binary")
+    entries, _, _ = preparation.registry_entries(fetched)
+    got = {(r.registro_ans, r.valid_from.day, r.valid_to and r.valid_to.day, r.cnpj)
+           for r in preparation.registry_versions(entries).collect()}
+    assert got == {(1, 1, 4, "a"), (2, 1, 2, "b"), (2, 2, 6, "c"), (1, 5, None, "a")}
+
+
+def test_registry_history_gives_back_each_export(spark, sf01):
+    history = preparation.registry_history(spark, sf01).toPandas()
+    entries, order, _ = preparation.registry_entries(spark.read.parquet(f"{sf01}/fetched_files.parquet"))
+    exports = entries.toPandas()
+    assert len(history) > 0 and not history.duplicated(["url", "registro_ans", "valid_from"]).any()
+    for (url, at), export in exports.groupby(["url", "fetched_at"]):
+        valid = history[(history.url == url) & (history.valid_from <= at) & ~(history.valid_to <= at)]
+        assert sorted(zip(valid.registro_ans, valid.razao_social.fillna(""))) == sorted(
+            (n, f[2]) for n, f in zip(export.registro_ans, export.fields))
