@@ -61,14 +61,14 @@ def sum_by_key(df: DataFrame, keys: list[str], alias: str, value: str = AMOUNT,
 
 
 def join_registry(totals: DataFrame, registry: DataFrame, columns: tuple[str, ...] = ("razao_social",),
-                  how: str = "inner", key: str = KEY) -> DataFrame:
+                  how: str = "inner", key: str | list[str] = KEY) -> DataFrame:
     """Attach registry columns by key. Inner drops null and unregistered keys.
 
     No broadcast hint: the planner broadcasts the registry when its measured
     size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both
     sides otherwise.
     """
-    reg = registry.select(key, *columns)
+    reg = registry.select(*([key] if isinstance(key, str) else key), *columns)
     return totals.join(reg, on=key, how=how)
 
 
@@ -85,7 +85,7 @@ def top_k(df: DataFrame, by: str, k: int = 10, tie_break: str = KEY) -> DataFram
     return df.orderBy(F.col(by).desc_nulls_first(), F.col(tie_break).asc()).limit(k)
 
 
-def rank_within(df: DataFrame, group: str, by: str, k: int = 10, tie_break: str = KEY) -> DataFrame:
+def rank_within(df: DataFrame, group: str | list[str], by: str, k: int = 10, tie_break: str = KEY) -> DataFrame:
     """Top k per group with a 1-based ``rank``; the limit is pushed below the
     window shuffle as a partial per-partition limit."""
     w = Window.partitionBy(group).orderBy(F.col(by).desc_nulls_first(), F.col(tie_break).asc())
