@@ -42,6 +42,15 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.unpack(_files(spark, data_dir))
 
 
+def unpack_stored_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the downloaded ZIPs as files, then unpack each with several tasks."""
+    zips = _files(spark, data_dir).where(F.lower("path").endswith(".zip")) \
+        .select("path", F.concat(F.sha2("path", 256), F.lit(".zip")).alias("name"), "content")
+    out = job_dir(spark, "unpack_stored_archives", run_id())
+    saved = store_manifest(write_binary_files(zips, name="name", content="content", out_dir=out, key="path"), out)
+    return archives.unpack_stored(saved.select(F.col("key").alias("path"), F.col("path").alias("file")))
+
+
 def latest_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving copy of every member file name across all downloads."""
     files = _files(spark, data_dir)

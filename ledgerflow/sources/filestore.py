@@ -12,6 +12,7 @@ import os
 import re
 import uuid
 
+from pyarrow import NativeFile
 from pyarrow import fs as pafs
 
 
@@ -25,6 +26,12 @@ def locate(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def open_input(uri: str) -> NativeFile:
+    """The file ``uri`` for reading from any place in it."""
+    store, path = locate(uri)
+    return store.open_input_file(path)
+
+
 def publish(store: pafs.FileSystem, temporary: str, final: str) -> None:
     """Give a finished file its name; a repeated task replaces its own file."""
     store.move(temporary, final)

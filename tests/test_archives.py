@@ -8,6 +8,7 @@ import zipfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff
 from conftest import data_root, duck
@@ -156,6 +157,34 @@ def test_a_member_too_large_for_a_cell_is_an_error_row():
     assert large[3:] == (None, False, "member is too large for a cell") and small[3:] == (b"y", True, None)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stored_archives_unpack_like_cells(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    rows = lambda df: sorted((r.path, r.member_index, r.member, r.content and bytes(r.content), r.ok, r.error)
+                             for r in df.collect())
+    assert rows(downloads.unpack_stored_archives(spark, data_dir)) == rows(downloads.unpack_archives(spark, data_dir))
+
+
+def test_several_tasks_read_one_stored_archive(spark, tmp_out):
+    # A made-up archive for the test: 40 members of 1000 bytes, an unsafe name and one that is too large.
+    with zipfile.ZipFile(f"{tmp_out}/a.zip", "w", zipfile.ZIP_DEFLATED) as zf:
+        for i in range(40):
+            zf.writestr(f"{i}.csv", str(i % 10) * 1000)
+        zf.writestr("../x.csv", "x")
+        zf.writestr("large.csv", "x" * 5000)
+        zf.writestr("last.csv", "")
+    files = spark.createDataFrame([("a.zip", f"{tmp_out}/a.zip")], "path string, file string")
+    got = archives.unpack_stored(files, max_unpacked=39_500, max_cell=4000, part_bytes=4000) \
+        .withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in got}) > 1
+    by_index = {r.member_index: r for r in got}
+    assert len(got) == len(by_index) == 43
+    assert all(bytes(by_index[i].content) == str(i % 10).encode() * 1000 for i in range(39))
+    assert [by_index[i].error for i in range(39, 43)] == [
+        "archive exceeds the unpacked size cap", "member name escapes the target folder",
+        "member is too large for a cell", None]
+
+
 def test_unpack_size_cap(spark):
     # A made-up archive for the test.
     buf = io.BytesIO()
