@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import file_name
 from ledgerflow.sources.filestore import OutputFile
 
 # Fixed member timestamp for ZIPs we write, so reruns give equal bytes.
@@ -117,35 +116,6 @@ def write_text_files(df: DataFrame, key: str, order: list[str], text: str, out_d
     return prepared.mapInPandas(run, MANIFEST_SCHEMA)
 
 
-def write_csv(df: DataFrame, out_dir: str, key: str | None = None, order: list[str] | None = None,
-              sep: str = ";", bom: bool = True) -> DataFrame:
-    """Write ``df`` as semicolon CSV: a header, then one record per row in
-    ``order``; fields quoted only when they hold the separator, a quote, CR
-    or LF; nulls empty; UTF-8, optionally with a byte-order mark; LF ends.
-
-    With ``key``, one file ``<key value>.csv`` per value (the key column is
-    not written); without, a single ``data.csv``, which one task writes.
-    Returns the manifest.
-    """
-    from ledgerflow.functions.text import csv_record
-
-    columns = [c for c in df.columns if c != key]
-    order = list(order or [])
-    name = F.concat(file_name(F.col(key).cast("string")), F.lit(".csv")) if key else F.lit("data.csv")
-    group = F.col(key).cast("string") if key else F.lit("data")
-    header = csv_record(F.array(*[F.lit(c) for c in columns]), sep)
-    body = csv_record(F.array(*[F.col(c).cast("string") for c in columns]), sep)
-    rows = df.select(group.alias("_g"), name.alias("_name"), F.lit(1).alias("_part"),
-                     *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], body.alias("_rec"))
-    heads = rows.groupBy("_g", "_name").agg(F.lit(0).alias("_part")).select(
-        "_g", "_name", "_part", *[F.lit(None).cast(df.schema[c].dataType).alias(f"_o{i}")
-                                  for i, c in enumerate(order)], header.alias("_rec"))
-    records = heads.unionByName(rows)
-    manifest = write_text_files(records, key="_g", order=["_part"] + [f"_o{i}" for i in range(len(order))],
-                                text="_rec", out_dir=out_dir, name="_name", bom=bom)
-    return store_manifest(manifest, out_dir)
-
-
 def write_binary_files(df: DataFrame, name: str, content: str, out_dir: str,
                        key: str | None = None) -> DataFrame:
     """Store each row's ``content`` byte for byte as ``out_dir/<name>``.

@@ -26,6 +26,12 @@ def locate(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def mounted_path(uri: str) -> str | None:
+    """The path of ``uri`` in a mounted folder; None if another store holds it."""
+    store, path = locate(uri)
+    return path if isinstance(store, pafs.LocalFileSystem) else None
+
+
 def open_input(uri: str) -> NativeFile:
     """The file ``uri`` for reading from any place in it."""
     store, path = locate(uri)

@@ -109,7 +109,7 @@ def test_write_csv_reads_back(spark, tmp_out):
     import csv
     import io
 
-    from ledgerflow.sources.files import write_csv
+    from ledgerflow.sources.shared_files import write_csv
 
     # Made-up rows for the test: separators, quotes, newlines and nulls in values.
     rows = [("a", 2, 'x;y'), ("a", 1, 'say "hi"'), ("b", 1, None), ("a", 3, "two\nlines")]
@@ -122,3 +122,27 @@ def test_write_csv_reads_back(spark, tmp_out):
     parsed_b = list(csv.reader(io.StringIO(open(manifest["b"]["path"], encoding="utf-8-sig").read()),
                                delimiter=";"))
     assert parsed_b == [["n", "v"], ["1", ""]]
+
+
+def test_files_of_many_tasks_equal_those_of_one(spark, tmp_out):
+    from ledgerflow.sources.files import write_text_files
+    from ledgerflow.sources.shared_files import join_blocks, write_shared_text_files
+
+    # Made-up lines for the test: one file with most rows, accents, nulls, a null key and refused names.
+    name = "CASE WHEN i % 10 < 7 THEN 'a/large.txt' WHEN i % 10 < 9 THEN 'b.txt' ELSE '../c.txt' END"
+    df = spark.range(60_000).selectExpr("id AS i", "repeat('é', int(id % 50)) || id AS t").selectExpr(
+        "i", f"{name} AS n", f"nullif({name}, 'b.txt') AS k", "CASE WHEN i % 1000 > 0 THEN t END AS t")
+    want = {r.key: r for r in write_text_files(df, "k", ["i"], "t", f"{tmp_out}/one", name="n", bom=True).collect()}
+    tasks = join_blocks(df, "k", ["i"], "t", tmp_out, "n", "\n").where("key = 'a/large.txt'").select("task").distinct()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert tasks.count() > 1
+        got = {r.key: r for r in write_shared_text_files(df, "k", ["i"], "t", f"{tmp_out}/many", name="n", bom=True).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got.keys() == want.keys() == {"a/large.txt", None, "../c.txt"}
+    for key, row in want.items():
+        assert (got[key].n_records, got[key].n_bytes, got[key].error) == (row.n_records, row.n_bytes, row.error)
+        if row.path:
+            assert open(got[key].path, "rb").read() == open(row.path, "rb").read()
+    assert sorted(os.listdir(f"{tmp_out}/many")) == ["a", "b.txt"] and os.listdir(f"{tmp_out}/many/a") == ["large.txt"]
