@@ -1,29 +1,29 @@
-"""Exact deduplication by grouping, with an extendible-hash index on the shared store.
+"""Exact deduplication through an extendible-hash index whose tasks own ranges of keys.
 
 Texts are equal when they are the same bytes once every run of ASCII white
-space is one space. One entry per distinct text goes into the index: copies
-are combined before anything is shuffled, and since the text itself is part
-of the grouping key, texts whose hashes collide stay separate entries chained
-under one hash key.
-
-The index is a directory of buckets. Each bucket covers a range of hash keys
-and is written by the task that owns it. The directory doubles until no
-bucket holds more entries than its capacity; halves that fit together stay
-one bucket. Documents find their entry by a join on the text's hash, which does
-not need the directory.
+space is one space. A text's place in the index is its 64-bit hash key. The
+directory maps the leading bits of keys to buckets. It doubles until no bucket
+holds more bytes than its capacity, not counting its largest key, which more
+bits cannot split; halves that fit together stay one bucket.
+
+One task owns each bucket. It sorts the bucket by key, chains the texts that
+share a key and compares their bytes, so texts whose hashes collide stay apart.
+A bucket with a large group of copies has several pages, each with a task of
+its own. Such a task finds one text per chain, and only these are compared again
+across pages.
 """
 
 from __future__ import annotations
 
 from math import log2
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.tables import read_table, stored
 
-# Entries a bucket may hold before it is split (about 25 MB on disk).
-CAPACITY = 200_000
+# Bytes of text that a bucket may hold before it is split, and each of its pages.
+CAPACITY = 64 << 20
 
 
 def normalised(text: str | Column = "text") -> Column:
@@ -41,42 +41,49 @@ def _slot(depth: int) -> Column:
 
 
 def grow_directory(keys: DataFrame, capacity: int = CAPACITY) -> tuple[int, DataFrame]:
-    """The global depth and one row ``slot, bucket`` for each directory slot in use.
+    """The global depth and one row ``slot, bucket, pages`` for each directory slot in use.
 
-    ``keys`` has one row ``key`` per entry. A bucket over capacity is split by
-    the next bit of its keys, unless all its entries share one key. Smaller
-    directories than the first one tried have an overfull bucket in any case.
+    ``keys`` has one row ``key, size`` per key. A bucket over capacity is split
+    by the next bit of its keys until what it holds beside its largest key fits.
+    Smaller directories than the first one tried have an overfull bucket in any case.
     """
-    depth = max(1, int(log2(max(1, keys.count()) / capacity)))
+    total, largest = keys.agg(F.sum("size"), F.max("size")).first()
+    depth = max(1, int(log2(max(1, ((total or 0) - (largest or 0)) / capacity))))
     while True:
-        slots = keys.groupBy(_slot(depth).alias("slot")).agg(
-            F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
-        if depth == 64 or not slots.where((F.col("n") > capacity) & (F.col("low") < F.col("high"))).limit(1).count():
+        slots = keys.groupBy(_slot(depth).alias("slot")).agg(F.sum("size").alias("n"), F.max("size").alias("largest"))
+        if depth == 64 or not slots.where(F.col("n") - F.col("largest") > capacity).limit(1).count():
             break
         depth += 1
-    # The shallowest prefix of a slot whose entries fit names its bucket.
+    # The shallowest prefix of a slot whose texts fit names its bucket.
     prefixes = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("d")) \
         .withColumn("prefix", F.expr(f"shiftrightunsigned(slot, {depth} - d)"))
     fits = prefixes.groupBy("d", "prefix").agg(F.sum("n").alias("total")) \
         .where((F.col("total") <= capacity) | (F.col("d") == depth))
     return depth, prefixes.join(fits, ["d", "prefix"]).groupBy("slot").agg(
-        F.min(F.struct("d", "prefix")).alias("at")).select(
-        "slot", F.format_string("%02d-%d", "at.d", "at.prefix").alias("bucket"))
+        F.min(F.struct("d", "prefix", "total")).alias("at")).select(
+        "slot", F.format_string("%02d-%d", "at.d", "at.prefix").alias("bucket"),
+        F.greatest(F.lit(1), F.ceil(F.col("at.total") / capacity)).cast("int").alias("pages"))
 
 
-def build_index(docs: DataFrame, capacity: int = CAPACITY, key=hash_key) -> DataFrame:
-    """One stored entry per distinct text: ``key, text_sha256, keep_id, group_size, bucket``.
+def chain_texts(docs: DataFrame, capacity: int = CAPACITY, key=hash_key) -> DataFrame:
+    """The rows of ``docs`` at their places in the index, chained by the tasks that own them.
 
-    ``keep_id`` is the smallest doc_id among the copies (null only if all are).
+    Gives ``_row`` (the whole row), ``doc_id, body, key, bucket, pages, page`` and
+    ``heads``, true for the first row of each text in its page, which has the
+    smallest doc_id there.
     """
-    body = docs.select("doc_id", normalised().alias("body"))
-    entries = stored(
-        body.groupBy(key(F.col("body")).alias("key"), "body")
-        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"), "entries")
-    depth, directory = grow_directory(entries.select("key"), capacity)
-    owned = entries.withColumn("slot", _slot(depth)).join(directory, "slot").drop("slot")
-    return stored(owned.repartition("bucket").sortWithinPartitions("bucket", "key"), "index")
+    body = normalised()
+    sizes = stored(docs.select(key(body).alias("key"), (F.octet_length(body) + 1).cast("long").alias("size"))
+                   .groupBy("key").agg(F.sum("size").alias("size")), "keys")
+    depth, directory = grow_directory(sizes, capacity)
+    # In one file its size is known, so that it is broadcast while it is small.
+    directory = stored(directory.coalesce(1), "directory")
+    placed = docs.select(F.struct("*").alias("_row"), F.col("doc_id"), key(body).alias("key")) \
+        .withColumn("slot", _slot(depth)).join(directory, "slot").drop("slot") \
+        .withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages"))
+    owned = placed.repartition("bucket", "page").withColumn("body", normalised("_row.text"))
+    before = F.lag("body").over(Window.partitionBy("bucket", "page", "key").orderBy("body", F.col("doc_id").asc_nulls_last()))
+    return owned.withColumn("heads", before.isNull() | (before != F.col("body")))
 
 
 def find_copies(docs: DataFrame, capacity: int = CAPACITY, key=hash_key) -> DataFrame:
@@ -87,21 +94,32 @@ def find_copies(docs: DataFrame, capacity: int = CAPACITY, key=hash_key) -> Data
     both that id and the text are marked alike. Null and empty texts are
     equal to each other. An empty table gives an empty result.
     """
-    index = build_index(docs, capacity, key)
-    body = docs.select("doc_id", normalised().alias("body"))
-    rows = body.select("doc_id", key(F.col("body")).alias("key"), F.sha2("body", 256).alias("text_sha256"))
-    return rows.join(index, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    in_chain = Window.partitionBy("bucket", "page", "key").orderBy("body", F.col("doc_id").asc_nulls_last())
+    chained = chain_texts(docs.select("doc_id", "text"), capacity, key).withColumn(
+        "chain", F.sum(F.col("heads").cast("int")).over(in_chain.rowsBetween(Window.unboundedPreceding, 0)))
+    place = ["bucket", "page", "key", "chain"]
+    # Only texts that must be compared across pages are stored.
+    index = stored(chained.select(
+        *place, "pages", "doc_id", F.sha2("body", 256).alias("text_sha256"),
+        F.when(F.col("heads") & (F.col("pages") > 1), F.col("body")).alias("body"))
+        .withColumn("keep_id", F.min("doc_id").over(Window.partitionBy(*place)))
+        .withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy(*place))), "index")
+    same = Window.partitionBy("key", "body")
+    across = index.where("body IS NOT NULL").select(
+        *place, F.min("keep_id").over(same).alias("keep_id"), F.sum("group_size").over(same).alias("group_size"))
+    split = index.where("pages > 1").drop("keep_id", "group_size").join(across, place)
+    return index.where("pages = 1").select("doc_id", "keep_id", "group_size", "text_sha256") \
+        .unionByName(split.select("doc_id", "keep_id", "group_size", "text_sha256")) \
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, that of the smallest doc_id."""
-    index = build_index(docs.select("doc_id", "text"))
-    whole = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"),
-                        F.sha2(normalised(), 256).alias("text_sha256"))
-    first = whole.join(index.select("text_sha256", "keep_id"), "text_sha256") \
-        .where(F.col("_id").eqNullSafe(F.col("keep_id")))
-    return first.dropDuplicates(["text_sha256"]).select("_row.*")
+    firsts = stored(chain_texts(docs).where("heads").select(
+        "_row", "doc_id", "key", "pages", F.when(F.col("pages") > 1, F.col("body")).alias("body")), "first-copies")
+    first = F.row_number().over(Window.partitionBy("key", "body").orderBy(F.col("doc_id").asc_nulls_last()))
+    across = firsts.where("pages > 1").withColumn("_n", first).where("_n = 1")
+    return firsts.where("pages = 1").select("_row.*").unionByName(across.select("_row.*"))
 
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,15 @@ def test_exact_copies_match_brute_force(spark):
 
 
 def test_directory_splits_overfull_buckets(spark):
-    keys = spark.range(4000).select(F.xxhash64("id").alias("key"))
+    # One key holds a third of all bytes; only pages can split it.
+    keys = spark.range(4000).select(F.xxhash64("id").alias("key"), F.when(F.col("id") == 7, 2000).otherwise(1).alias("size"))
     depth, directory = exact_dedup.grow_directory(keys, 300)
-    slots = keys.select(F.shiftrightunsigned("key", 64 - depth).alias("slot")).join(directory, "slot")
-    sizes = [r["count"] for r in slots.groupBy("bucket").count().collect()]
-    assert sum(sizes) == 4000 and max(sizes) <= 300
+    slots = keys.select(F.shiftrightunsigned("key", 64 - depth).alias("slot"), "size").join(directory, "slot")
+    buckets = slots.groupBy("bucket").agg(F.sum("size").alias("n"), F.max("size").alias("largest"), F.max("pages").alias("pages"))
+    rows = buckets.collect()
+    assert sum(r.n for r in rows) == 5999 and all(r.n - r.largest <= 300 for r in rows if r.largest > 1)
+    assert all(r.n <= 300 * r.pages for r in rows) and sorted(r.pages for r in rows)[-2:] == [1, max(r.pages for r in rows)]
+    assert max(r.pages for r in rows) in (7, 8)
 
 
 def test_dropping_copies_keeps_clashing_columns_and_one_row_each(spark):
