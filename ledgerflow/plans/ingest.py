@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import basename
 from ledgerflow.operators import csvfiles
 from ledgerflow.session import job_dir, run_id
-from ledgerflow.sources.files import store_manifest
-from ledgerflow.sources.shared_files import write_shared_text_files
+from ledgerflow.sources.files import store_manifest, write_text_files
 from ledgerflow.sources.tables import layout_by, materialize, read_table, replace_and_read
 
 def decode_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,8 @@ def clean_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_clean_ledger_files(clean: DataFrame, out_dir: str) -> DataFrame:
     """Write each cleaned file, lines in ``line_no`` order, LF-terminated."""
-    manifest = write_shared_text_files(clean, key="file_path", order=["line_no"], text="line", out_dir=out_dir)
+    manifest = write_text_files(clean, key="file_path", order=["line_no"], text="line",
+                                out_dir=out_dir)
     return store_manifest(manifest, out_dir)
 
 
