@@ -5,8 +5,9 @@ shingles' hashes do. Two fingerprints link when they differ in at most three
 bits. They are cut into a ring of four segments: if two differ in three bits
 or fewer, then from some segment on every run of 1, 2, 3 or 4 segments stays
 within its share of the budget (0, 1, 2, 3 bits). So that segment is equal
-and the next differs in at most one bit, which makes a join key of 32 bits;
-pairs found by it must pass the whole ring of runs and then the full count.
+and the next differs in at most one bit, which leaves one of its halves equal:
+a join key of 24 bits. Pairs found by it must pass the whole ring of runs and
+then the full count.
 
 Copies share a fingerprint and are one row before any join. Links are
 contracted to components on the cluster.
@@ -59,24 +60,30 @@ def _segment(number: Column, i: int) -> Column:
     return F.shiftrightunsigned(number, WIDTH * (i % SEGMENTS)).bitwiseAND(F.lit((1 << WIDTH) - 1).cast("long"))
 
 
+def _keys(number: Column) -> Column:
+    """The join keys of a fingerprint: for each segment, it and either half of the next one.
+
+    A key starts with its place, twice the segment's number plus that of the half.
+    """
+    half = WIDTH // 2
+    return F.array(*[
+        F.lit((2 * i + h) << (WIDTH + half)).cast("long") + F.shiftleft(_segment(number, i), half)
+        + F.shiftright(_segment(number, i + 1), half * h).bitwiseAND(F.lit((1 << half) - 1))
+        for i in range(SEGMENTS) for h in range(2)])
+
+
 def near_pairs(prints: DataFrame, most: int = 3) -> DataFrame:
     """Pairs ``a, b`` of the distinct ``fingerprint`` values that differ in at most ``most`` bits.
 
-    ``most`` may be 0 to 3; a pair can appear up to four times.
+    ``most`` may be 0 to 3; a pair can appear up to eight times.
     """
     if not 0 <= most < SEGMENTS:
         raise ValueError("the join keys hold for up to three differing bits")
     one = F.col("fingerprint")
-    flips = F.lit([0] + [1 << i for i in range(WIDTH)])
-    exact = prints.select(one.alias("a"), F.explode(F.array(*[
-        F.struct(F.lit(i).alias("start"), _segment(one, i).alias("first"), _segment(one, i + 1).alias("second"))
-        for i in range(SEGMENTS)])).alias("key"))
-    close = prints.select(one.alias("b"), F.explode(F.array(*[
-        F.struct(F.lit(i).alias("start"), _segment(one, i).alias("first"), _segment(one, i + 1).alias("second"))
-        for i in range(SEGMENTS)])).alias("key"), F.explode(flips).alias("flip"))
-    pairs = exact.select("a", "key.*").join(
-        close.select("b", "key.start", "key.first", F.expr("key.second ^ flip").alias("second")),
-        ["start", "first", "second"]).where("a < b").select("a", "b", "start", F.expr("a ^ b").alias("differs"))
+    keyed = prints.select(one.alias("a"), F.explode(_keys(one)).alias("key"))
+    # The planner takes a table for as small as before its keys were listed, and would broadcast them.
+    pairs = keyed.hint("merge").join(keyed.withColumnRenamed("a", "b"), "key").where("a < b").select(
+        "a", "b", F.shiftright("key", WIDTH + WIDTH // 2 + 1).alias("start"), F.expr("a ^ b").alias("differs"))
     runs = F.lit(True)
     total = F.lit(0)
     for length in range(1, SEGMENTS + 1):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -84,6 +85,14 @@ def test_pairs_at_every_distance(spark):
     assert got == sum(a < b and (a ^ b).bit_count() <= 3 for a in numbers for b in numbers)
 
 
+def test_keys_of_pairs_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(0,), (1,), (1 << 40,)], "fingerprint long")
+    path = tempfile.mkdtemp(prefix="ledgerflow-prints-") + "/prints"
+    prints.write.parquet(path)  # from a file, whose small size the planner knows
+    plan = simhash.near_pairs(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortMergeJoin" in plan
+
+
 def test_one_of_each_near_group_stays(spark):
     docs = spark.createDataFrame([(2, "a b c d"), (1, "a b c d"), (None, "w x y z"), (5, "q r s t u"), (5, "q r s t u")], DOCS)
     assert sorted(str(r.doc_id) for r in simhash.keep_one_each(docs).collect()) == ["1", "5", "None"]
