@@ -119,10 +119,12 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     """
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
     groups = near_groups(docs.select(name.alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id.text_key").alias("key"),
-                                                        F.col("doc_id.doc_id").alias("id"))
-    rows = docs.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("_key"), F.col("doc_id").alias("_id"))
-    return rows.join(first, F.expr("_key = key AND _id <=> id"), "left_semi").dropDuplicates(["_key"]).select("_row.*")
+    # Equal texts share a group, so the text's key alone finds them, and texts are shuffled once for both steps.
+    first = groups.where("doc_id = component_id").select(F.col("doc_id.text_key").alias("key"))
+    rows = docs.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("_key"))
+    place = F.struct(F.col("_row.doc_id").isNull(), "_row.doc_id")
+    return rows.join(first, F.expr("_key = key"), "left_semi").groupBy("_key") \
+        .agg(F.min_by("_row", place).alias("_row")).select("_row.*")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
