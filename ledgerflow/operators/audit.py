@@ -16,6 +16,7 @@ from ledgerflow.operators.ledger import (
     AMOUNT, DATE, KEY, claims_by_insurer_quarter, claims_rows, join_registry, latest_date_value,
     latest_period, latest_year,
 )
+from ledgerflow.sources.tables import dealt_by
 
 LEDGER_COLUMNS = ["data_referencia", "registro_ans", "cd_conta_contabil", "descricao",
                   "saldo_inicial", "saldo_final", "source_file", "loaded_at"]
@@ -265,7 +266,7 @@ def claims_development(ledger: DataFrame, pattern: str = CLAIMS_PATTERN) -> Data
     the account's load before held; the total is the running sum of these
     differences, and no load's state is ever built as a whole.
     """
-    rows = ledger.where(F.col(DATE).isNotNull()).select(*LEDGER_COLUMNS).distinct()
+    rows = dealt_by(ledger.where(F.col(DATE).isNotNull()).select(*LEDGER_COLUMNS), *ACCOUNT_KEY).distinct()
     claim = matches_claims("descricao", pattern) & F.col(KEY).isNotNull()
     zero = F.lit(0).cast("decimal(28,2)")
     per_load = rows.groupBy(*ACCOUNT_KEY, "loaded_at").agg(

@@ -60,6 +60,17 @@ def layout_by(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
+def dealt_by(df: DataFrame, *columns: str, most: int = 250_000) -> DataFrame:
+    """The rows with equal values of ``columns`` in one task each, about ``most`` rows a task.
+
+    Grouping whole rows needs memory for nearly every row that a task reads,
+    and a task that scans a well compressed file reads millions. Grouped by
+    ``columns`` or more after this, rows are not shuffled again.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // most))
+    return df.repartition(tasks, *columns)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
