@@ -213,9 +213,9 @@ def ledger_quality_by_file(ledger: DataFrame, pattern: str = CLAIMS_PATTERN) ->
 
     Exact repeats are found by grouping on all eight columns first; that
     level spreads well even when one file dominates, and the second level
-    then works on the much smaller set of distinct rows.
+    then works on the distinct rows, with a small sum per file in each task.
     """
-    distinct_rows = ledger.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    distinct_rows = dealt_by(ledger, *LEDGER_COLUMNS).groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
 
     def nulls(col: str):
         return F.sum(F.when(F.col(col).isNull(), F.col("c")).otherwise(0))

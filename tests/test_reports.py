@@ -9,7 +9,9 @@ import pytest
 
 from compare import diff
 from conftest import data_root, duck
+from ledgerflow.operators import audit
 from ledgerflow.plans import reports
+from ledgerflow.sources.tables import dealt_by
 
 REPORT_SQL = sorted(n for n in dir(reports) if n.endswith("_SQL"))
 
@@ -80,3 +82,12 @@ def test_missing_reports_need_a_latest_date(spark):
         .selectExpr("cast(d as date) AS data_referencia", "registro_ans")
     rows = [tuple(r) for r in missing_reports_latest_quarter(dated, registry).collect()]
     assert [(k, n, str(d)) for k, n, d in rows] == [(2, "N2", "2024-07-01")]
+
+
+def test_whole_ledger_rows_are_dealt_out_before_they_are_grouped(spark, sf01):
+    ledger = spark.read.parquet(f"{sf01}/ledger.parquet")
+    for job in (audit.ledger_quality_by_file, audit.claims_development):
+        plan = job(ledger)._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in plan.split("REPARTITION_BY_NUM")[1]
+    dealt = dealt_by(spark.range(1000), "id", most=20)
+    assert dealt.rdd.getNumPartitions() == 50 and dealt.distinct().count() == 1000
