@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import csv_record, file_name
@@ -24,6 +25,19 @@ from ledgerflow.sources.tables import stored
 
 BLOCKS = "key string, path string, task int, block int, data binary, n_records long, error string"
 BOM = "\ufeff".encode()
+BLOCKS_AT_ONCE = 8
+
+
+@contextmanager
+def rows_at_once(spark: SparkSession, most: int) -> Iterator[None]:
+    """Jobs run inside pass at most ``most`` rows at once to Python, for rows as large as blocks of a file."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def join_blocks(df: DataFrame, key: str, order: list[str], text: str, out_dir: str, name: str,
@@ -80,8 +94,9 @@ def write_shared_text_files(df: DataFrame, key: str, order: list[str], text: str
                     file.write(data)
             yield batch[["path"]].assign(n_bytes=[len(data) for data in batch["data"]])
 
-    written = stored(blocks.join(starts, ["task", "block"]).select("path", "start", "data")
-                     .mapInPandas(write, "path string, n_bytes long"), "written-blocks")
+    with rows_at_once(df.sparkSession, BLOCKS_AT_ONCE):
+        written = stored(blocks.join(starts, ["task", "block"]).select("path", "start", "data")
+                         .mapInPandas(write, "path string, n_bytes long"), "written-blocks")
     sizes = written.groupBy("path").agg((F.sum("n_bytes") + len(head)).alias("n_bytes"))
     files = blocks.groupBy("key", "path", "error").agg(F.sum("n_records").alias("n_records")).join(sizes, "path", "left")
 
