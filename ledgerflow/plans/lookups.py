@@ -33,11 +33,17 @@ def z_order(df: DataFrame, columns: list[str], bits: int = 8) -> Column:
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     number = {c: (F.unix_date(c) if dict(df.dtypes)[c] == "date" else F.col(c)).cast("double") for c in columns}
     cuts = df.select(*[F.percentile_approx(number[c], shares).alias(c) for c in columns]).first()
-    position = []
-    for i, c in enumerate(columns):
-        step = F.size(F.filter(F.lit(cuts[c] or [0.0]), lambda cut: cut < number[c]))
-        step = F.when(F.col(c).isNull(), 0).otherwise(step)
-        position += [F.shiftleft(F.shiftright(step, b).bitwiseAND(F.lit(1)), b * len(columns) + i) for b in range(bits)]
+    halves = F.lit([1 << b for b in reversed(range(bits))])
+
+    def step_bits(i: int, c: str) -> Column:
+        """The bits of the number of cuts below the value, found by halving, at their places on the curve."""
+        below = F.lit(cuts[c] or [0.0] * len(shares))
+        return F.aggregate(
+            halves, F.lit(0), lambda step, half: step + F.when(F.get(below, step + half - 1) < number[c], half).otherwise(0),
+            lambda step: reduce(Column.bitwiseOR, [F.shiftleft(F.shiftright(step, b).bitwiseAND(F.lit(1)), b * len(columns) + i)
+                                                   for b in range(bits)]))
+
+    position = [F.when(F.col(c).isNull(), 0).otherwise(step_bits(i, c)) for i, c in enumerate(columns)]
     return reduce(Column.bitwiseOR, position)
 
 
