@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from html.entities import html5 as html5_entities
 from html.parser import HTMLParser, attrfind_tolerant
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from ledgerflow.functions.text import contains_any, ends_with_any_ci, resolve_ur
 from ledgerflow.sources.tables import materialize
 
 LINK_SCHEMA = "url string, fetched_at timestamp, pos int, href string, text string"
+LINKS_AT_ONCE = 10_000
 
 # Table cells and other elements that hold anchors of their own, the ends of
 # table parts that end a cell, and elements whose tags are text.
@@ -245,18 +247,21 @@ def parse_anchors(html: str | None) -> list[tuple[str, str]]:
     return [(href, "".join(parts)) for href, parts in parser.links]
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
-    """One row per anchor with an href of every page row, in document order."""
+def link_frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The links of fetched pages, at most ``LINKS_AT_ONCE`` in a frame.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for url, ts, html in zip(batch["url"], batch["fetched_at"], batch["html"]):
-                for pos, (href, text) in enumerate(parse_anchors(html)):
-                    rows.append((url, ts, pos, href, text))
+    A batch of pages can hold far more links than should be in memory at once.
+    """
+    for batch in batches:
+        found = ((url, ts, pos, href, text) for url, ts, html in zip(batch["url"], batch["fetched_at"], batch["html"])
+                 for pos, (href, text) in enumerate(parse_anchors(html)))
+        while rows := list(islice(found, LINKS_AT_ONCE)):
             yield pd.DataFrame(rows, columns=["url", "fetched_at", "pos", "href", "text"])
 
-    return pages.select("url", "fetched_at", "html").mapInPandas(run, LINK_SCHEMA)
+
+def extract_links(pages: DataFrame) -> DataFrame:
+    """One row per anchor with an href of every page row, in document order."""
+    return pages.select("url", "fetched_at", "html").mapInPandas(link_frames, LINK_SCHEMA)
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:

@@ -252,3 +252,12 @@ def test_prepare_registry_with_injected_fetcher(spark, tmp_out):
 ])
 def test_anchors_left_open(markup, links):
     assert L.parse_anchors(markup) == links
+
+
+def test_links_leave_in_frames_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(L, "LINKS_AT_ONCE", 10)
+    html = "".join(f'<a href="{i}">x</a>' for i in range(25))
+    pages = pd.DataFrame({"url": ["u", "v"], "fetched_at": [None, None], "html": [html, html]})
+    frames = list(L.link_frames(iter([pages])))
+    assert [len(f) for f in frames] == [10, 10, 10, 10, 10]
+    assert [h for f in frames for h in f["href"]] == [str(i) for i in range(25)] * 2
