@@ -47,6 +47,23 @@ def z_order(df: DataFrame, columns: list[str], bits: int = 8) -> Column:
     return reduce(Column.bitwiseOR, position)
 
 
+def place_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` plus ``_place``, their ``z_order`` position over ``columns``.
+
+    A value's bits are worked out once, not again for each row that has it.
+    """
+    position, out = z_order(rows, columns), rows
+    for c in columns:
+        # A null sets no bits, so with nulls in the other columns these are the bits of this one alone.
+        others = {o: F.lit(None).cast(rows.schema[o].dataType) for o in columns if o != c}
+        number = F.unix_date(c) if dict(rows.dtypes)[c] == "date" else F.col(c)
+        bits = stored(rows.select(c).where(F.col(c).isNotNull()).distinct().withColumns(others)
+                      .select(number.alias("_value"), position.alias(f"_of_{c}")), "places")
+        out = out.join(bits, number == F.col("_value"), "left").drop("_value")
+    parts = [f"_of_{c}" for c in columns]
+    return out.withColumn("_place", reduce(Column.bitwiseOR, [F.coalesce(p, F.lit(0)) for p in parts])).drop(*parts)
+
+
 class LookupLedger:
     """The stored rows, their zone map and the dictionary of descriptions."""
 
@@ -61,10 +78,10 @@ class LookupLedger:
         counted.withColumn("description", F.monotonically_increasing_id()).write.parquet(f"{root}/descriptions")
         texts = spark.read.parquet(f"{root}/descriptions").select(F.col("descricao").alias("_text"), "description")
         # A text on many rows makes a large join partition, which adaptive execution splits.
-        rows = ledger.join(texts, F.col("descricao").eqNullSafe(F.col("_text"))).drop("descricao", "_text")
-        order = [z_order(ledger, ZONES), *map(F.col, [*ZONES, "cd_conta_contabil"])]
+        rows = place_rows(ledger, ZONES).join(texts, F.col("descricao").eqNullSafe(F.col("_text"))).drop("descricao", "_text")
+        order = ["_place", *ZONES, "cd_conta_contabil"]
         dealt = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
-        dealt.sortWithinPartitions(*ZONES).write.parquet(f"{root}/rows")
+        dealt.drop("_place").sortWithinPartitions(*ZONES).write.parquet(f"{root}/rows")
         written = spark.read.parquet(f"{root}/rows")
         written.groupBy(F.col("_metadata.file_path").alias("file")).agg(
             *[f(c).alias(f"{name}_{c}") for c in ZONES for name, f in (("min", F.min), ("max", F.max))],
