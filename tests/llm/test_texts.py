@@ -189,3 +189,19 @@ def test_copies_do_not_crowd_out_other_labelled_findings(spark):
     got = secrets.judge_findings(spark.createDataFrame(findings, "value string, before string, features array<double>"),
                                  spark.createDataFrame(labelled, "features array<double>, label double"), most=20)
     assert {r.value[:4]: r.is_secret for r in got.collect()} == {"a": True, "b": False, "AKIA": True}
+
+
+def test_only_texts_that_may_hold_secrets_are_shuffled_to_be_masked(spark):
+    # Credentials made up for the test.
+    texts = ["password = hunter2", "toKen :\n 'abc'", "ſecret\"]\x1c=>x1", "APİ : zz9", "see a1b2c3d4e5f6g7 there",
+             "Pwd =  `long words here`", "bearer" + " " * 24 + "= abc"]
+    plain = ["A note: nothing here = nothing", "", "key points follow", "call 555 1234", None]
+    docs = spark.createDataFrame([(i, t, "notes.txt", 0) for i, t in enumerate(texts + plain)],
+                                 "doc_id long, text string, source string, n_chars long")
+    assert all(secrets.candidates(t) for t in texts) and not any(secrets.candidates(t or "") for t in plain)
+    held = {r.doc_id: r.held for r in docs.select("doc_id", secrets.may_hold_candidates().alias("held")).collect()}
+    assert held == {i: i < len(texts) for i in held}
+    masked = secrets.remove_secrets(docs)
+    joined = masked._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1].split("Aggregate")[0]
+    assert "RLIKE" in joined
+    assert {r.doc_id: r.text for r in masked.collect() if r.doc_id >= len(texts)} == dict(enumerate(plain, len(texts)))
