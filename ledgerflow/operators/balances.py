Account roll-up: work out the current ledger once

Symptom: account_rollup_check shuffled about 19 times what it read, because it joined the account totals to themselves and each use worked out the current ledger again.
Evidence: over 0.06 GB (4,757,714 rows) the ledger was scanned four times and three joins for the latest load ran; shuffle written was 1,088 MB, read 1,122 MB.
Fix: every account is listed under the prefixes of its code, and a window finds those that are reported, with their totals, so the totals are used once; results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 907 -> 631 s, shuffle 7.12 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.77 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 442 -> 311 MB; at 6 GB of input CPU 3554 -> 1544 s, shuffle 36.25 -> 16.60 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 4.65 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 952 -> 475 s, shuffle 6.85 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 442 -> 345 MB.

@@ -7,7 +7,7 @@ insurer and account however many ledger rows it has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.audit import ACCOUNT_KEY, current_rows
@@ -31,21 +31,26 @@ def account_rollup_check(ledger: DataFrame) -> DataFrame:
     """Each parent account's closing balance against the sum of its direct children.
 
     An account's parent is the longest proper prefix of its code that the
-    insurer also reports on that date. Codes are short, so every account
-    looks its few prefixes up instead of being compared with other accounts.
+    insurer also reports on that date. Codes are short, so every account is
+    listed under its few prefixes instead of being compared with other accounts.
+    The matches are then brought together by date and insurer, at most one
+    chart of accounts each, however many ledger rows there are.
     """
-    totals = keyed_rows(ledger).groupBy(*ACCOUNT_KEY).agg(_total(AMOUNT).alias("own_total"))
+    totals = keyed_rows(ledger).groupBy(*ACCOUNT_KEY).agg(_total(AMOUNT).alias("total"))
+    listed = totals.select(
+        DATE, KEY, F.col(ACCOUNT).alias("child"), "total",
+        F.explode(F.transform(F.sequence(F.lit(0), F.length(ACCOUNT)), lambda n: F.left(F.col(ACCOUNT), n))).alias(ACCOUNT))
+    # Under a code that is reported, its own account comes first, before all longer codes.
+    in_order = Window.partitionBy(*ACCOUNT_KEY).orderBy("child")
+    prefixes = listed.withColumns({
+        "first": F.first("child").over(in_order), "own_total": F.first("total").over(in_order)}) \
+        .where((F.col("first") == F.col(ACCOUNT)) & (F.col("child") != F.col(ACCOUNT))).repartition(DATE, KEY)
     length = F.length(ACCOUNT)
-    prefixes = totals.where(length > 0).select(
-        DATE, KEY, F.col(ACCOUNT).alias("child"), F.col("own_total").alias("child_total"),
-        F.explode(F.transform(F.sequence(F.lit(0), length - 1), lambda n: F.left(F.col(ACCOUNT), n))).alias(ACCOUNT))
-    parents = prefixes.join(totals.select(*ACCOUNT_KEY), ACCOUNT_KEY, "left_semi") \
-        .groupBy(DATE, KEY, "child").agg(F.max(F.struct(F.length(ACCOUNT), ACCOUNT, "child_total")).alias("of"))
-    children = parents.groupBy(DATE, KEY, F.col(f"of.{ACCOUNT}").alias(ACCOUNT)).agg(
-        F.count(F.lit(1)).alias("n_children"), _total("of.child_total").alias("children_total"))
-    return totals.join(children, ACCOUNT_KEY).select(
-        *ACCOUNT_KEY, "own_total", "n_children", "children_total",
-        (F.col("own_total") - F.col("children_total")).alias("difference"))
+    parents = prefixes.groupBy(DATE, KEY, "child", "total").agg(
+        F.max(length).alias("length"), F.max_by("own_total", length).alias("own_total"))
+    return parents.groupBy(DATE, KEY, F.left("child", F.col("length")).alias(ACCOUNT), "own_total").agg(
+        F.count(F.lit(1)).alias("n_children"), _total("total").alias("children_total")) \
+        .withColumn("difference", F.col("own_total") - F.col("children_total"))
 
 
 def opening_balance_check(ledger: DataFrame) -> DataFrame:
