Opening balances: look back in time without joining the totals to themselves

Symptom: opening_balance_check shuffled about 16 times what it read, because the totals were joined to themselves and each side worked out the current ledger again.
Evidence: over 0.06 GB (4,757,714 rows) two joins for the latest load ran and each side shuffled the kept rows again; shuffle written was 882 MB, read 899 MB.
Fix: the amounts of an insurer's account are brought together once, summed there by date, and a window of exactly three months back finds the earlier total; results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 628 -> 433 s, shuffle 6.18 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 311 -> 311 MB; at 6 GB of input CPU 2236 -> 1397 s, shuffle 31.63 -> 16.46 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 4.65 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 602 -> 463 s, shuffle 5.96 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.77 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 345 -> 345 MB.

@@ -54,13 +54,21 @@ def account_rollup_check(ledger: DataFrame) -> DataFrame:
 
 
 def opening_balance_check(ledger: DataFrame) -> DataFrame:
-    """Each account's opening balance against its closing balance three months earlier."""
-    totals = keyed_rows(ledger).groupBy(*ACCOUNT_KEY).agg(
+    """Each account's opening balance against its closing balance three months earlier.
+
+    The amounts of an insurer's account are brought together once. They are
+    summed there by date, and the earlier total is looked up among those dates.
+    """
+    amounts = keyed_rows(ledger).select(*ACCOUNT_KEY, "saldo_inicial", AMOUNT).repartition(KEY, ACCOUNT)
+    totals = amounts.groupBy(*ACCOUNT_KEY).agg(
         _total("saldo_inicial").alias("opening"), _total(AMOUNT).alias("closing"))
-    earlier = totals.select(KEY, ACCOUNT, F.col(DATE).alias("_before"), F.col("closing").alias("previous_closing"))
-    return totals.withColumn("_before", F.add_months(DATE, -3)).join(earlier, [KEY, ACCOUNT, "_before"]).select(
-        KEY, ACCOUNT, DATE, "opening", "previous_closing",
-        (F.col("opening") - F.col("previous_closing")).alias("difference"))
+    earlier = f"""OVER (PARTITION BY {KEY}, {ACCOUNT} ORDER BY {DATE}
+                        RANGE BETWEEN INTERVAL 3 MONTHS PRECEDING AND INTERVAL 3 MONTHS PRECEDING)"""
+    return totals.withColumns({
+        "reported": F.expr(f"count(*) {earlier}"), "previous_closing": F.expr(f"max(closing) {earlier}")}) \
+        .where("reported > 0").select(
+            KEY, ACCOUNT, DATE, "opening", "previous_closing",
+            (F.col("opening") - F.col("previous_closing")).alias("difference"))
 
 
 def loss_ratio_by_insurer_quarter(ledger: DataFrame, claims: str = CLAIMS_ACCOUNT,
