@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 # Tables of the open-data service, one Parquet dataset each.
 TABLES = ("ledger", "operadoras", "csv_lines", "web_pages", "archives", "page_cells", "fetched_files")
 
+# How Spark names the folder of rows whose partition column is null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir`` (``<data_dir>/<name>.parquet``)."""
@@ -201,11 +204,18 @@ class PartitionedTable:
         # The write is a partition column too, so that one table can span several writes.
         schema = T.StructType([f for f in self.schema if f.name != self.column]
                               + [T.StructField("_write", T.StringType()), self.schema[self.column]])
-        paths = [f"{self.root}/rows/_write={w}/{self.column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+        paths = [f"{self.root}/rows/_write={w}/{self.column}={NULL_FOLDER if v is None else v}"
                  for v, w in held.items()]
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/rows").parquet(*paths) \
             .select(*self.schema.names)
 
+    def written_values(self, path: str) -> set[str | None]:
+        """The values (as text) that a write holds, told by its folders; no row is read."""
+        _, fs, hpath = _fs(self.spark, path)
+        names = [str(status.getPath().getName()) for status in fs.listStatus(hpath)]
+        values = {name.partition("=")[2] for name in names if name.startswith(f"{self.column}=")}
+        return {None if v == NULL_FOLDER else v for v in values}
+
     def replace(self, rows: DataFrame, values: set[str | None]) -> None:
         """Let ``rows`` be all rows of ``values``; values without any leave the table."""
         write = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -213,8 +223,7 @@ class PartitionedTable:
         layout_by(rows, self.column).sortWithinPartitions(self.column, *self.sort_within) \
             .write.partitionBy(self.column).parquet(path)
         kept = {v: w for v, w in self.folders().items() if v not in values}
-        written = self.spark.read.schema(self.schema).parquet(path)
-        kept |= {v: write for v in distinct_values(written, self.column)}
+        kept |= {v: write for v in self.written_values(path)}
         self.manifest.replace(self.spark.createDataFrame(list(kept.items()), "value string, write string").coalesce(1))
 
 

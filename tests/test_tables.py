@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from compare import diff
 from conftest import data_root, duck
 from ledgerflow.operators import audit
 from ledgerflow.plans import tables
-from ledgerflow.sources.tables import VersionedTable
+from ledgerflow.sources.tables import PartitionedTable, VersionedTable
 from ledgerflow.streaming.jobs import merge_into_dates
 
 COLS = audit.LEDGER_COLUMNS
@@ -69,3 +70,25 @@ def test_a_load_rewrites_only_its_dates(spark, sf01, tmp_out):
     quarter.write.partitionBy("data_referencia").parquet(f"{tmp_out}/rows/_write=unfinished")
     assert table.folders() == {v: w for v, w in before.items() if v != "2023-04-01"}
     assert table.read().where("data_referencia = DATE'2023-04-01'").count() == 0
+
+
+def test_written_dates_are_told_without_reading_rows(spark, tmp_out):
+    # Made up for the test: files that no reader could open.
+    for folder in ("day=2024-01-01", "day=__HIVE_DEFAULT_PARTITION__", "_temporary"):
+        os.makedirs(f"{tmp_out}/{folder}")
+        with open(f"{tmp_out}/{folder}/part-0.parquet", "w") as f:
+            f.write("not Parquet")
+    table = PartitionedTable(spark, tmp_out, "day", spark.createDataFrame([], "n int, day date").schema)
+    assert table.written_values(tmp_out) == {"2024-01-01", None}
+
+
+def test_only_replaced_dates_change(spark, tmp_out):
+    def rows(*pairs):
+        return spark.createDataFrame([(n, day and dt.date(2024, 1, day)) for n, day in pairs], "n int, day date")
+
+    table = PartitionedTable(spark, tmp_out, "day", rows().schema)
+    table.replace(rows((1, 1), (2, 2), (3, None), (3, None)), {"2024-01-01", "2024-01-02", None})
+    table.replace(rows((4, 1)), {"2024-01-01", "2024-01-02"})
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, rows((4, 1), (3, None), (3, None)).collect()))
+    table.replace(rows(), {"2024-01-01", None})
+    assert table.folders() == {} and table.read().collect() == []
