@@ -212,12 +212,15 @@ def streaming_top_expenses_latest_quarter(spark: SparkSession, data_dir: str) ->
 
 def merge_into_dates(table: PartitionedTable, loads: DataFrame) -> None:
     """Merge ``loads`` into the stored current ledger. Only the reporting
-    dates that they hold are read and written again."""
+    dates that they hold are read and written again. Loads of new dates, such
+    as the next quarter's, are merged with nothing: joining even an empty ledger
+    to them would find the latest load of each account twice."""
     loads = loads.select(*audit.LEDGER_COLUMNS).persist()
     try:
         dates = distinct_values(loads, DATE)
         if dates:
-            table.replace(audit.merge_loads(table.read(dates), loads), dates)
+            held = dates & table.folders().keys()
+            table.replace(audit.merge_loads(table.read(held) if held else None, loads), dates)
     finally:
         loads.unpersist()
 

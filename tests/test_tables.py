@@ -92,3 +92,21 @@ def test_only_replaced_dates_change(spark, tmp_out):
     assert sorted(map(str, table.read().collect())) == sorted(map(str, rows((4, 1), (3, None), (3, None)).collect()))
     table.replace(rows(), {"2024-01-01", None})
     assert table.folders() == {} and table.read().collect() == []
+
+
+def test_new_dates_are_merged_with_nothing(spark, sf001, tmp_out, monkeypatch):
+    merged_with = []
+
+    def noted(current, loads, merge=audit.merge_loads):
+        merged_with.append(current and {str(r[0]) for r in current.select("data_referencia").distinct().collect()})
+        return merge(current, loads)
+
+    monkeypatch.setattr(audit, "merge_loads", noted)
+    ledger = spark.read.parquet(os.path.join(sf001, "ledger.parquet"))
+    table = tables.current_ledger(spark, tmp_out, ledger.schema)
+    first, second = (str(r[0]) for r in ledger.select("data_referencia").dropna().distinct().limit(2).collect())
+    for dates in ([first], [second], [first]):
+        merge_into_dates(table, ledger.where(ledger.data_referencia.isin(dates)))
+    assert merged_with == [None, None, {first}]
+    expected = audit.current_rows(ledger.where(ledger.data_referencia.isin(first, second)))
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, expected.collect()))
